@@ -47,10 +47,12 @@ def logistic(reg_param: float = 0.4, elastic_net: float = 0.0, threshold: float
 def random_forest(max_bins: int = 10, max_depth: int = 10, num_trees: int = 10, seed: int = 20,
                   threshold: float = 0.5, features: str = "features") -> RandomForestClassifier:
     """Seeded forest: gini, sqrt features per split, 80% subsample, node id cache."""
-    return RandomForestClassifier(featuresCol=features, labelCol=CLASS_COL, maxBins=int(max_bins),
-                                  maxDepth=int(max_depth), numTrees=int(num_trees), seed=seed,
-                                  impurity="gini", featureSubsetStrategy="sqrt", subsamplingRate=0.8,
-                                  cacheNodeIds=True, thresholds=[1.0 - threshold, threshold])
+    forest = RandomForestClassifier(featuresCol=features, labelCol=CLASS_COL, maxBins=int(max_bins),
+                                    maxDepth=int(max_depth), numTrees=int(num_trees), seed=seed,
+                                    impurity="gini", featureSubsetStrategy="sqrt", subsamplingRate=0.8,
+                                    cacheNodeIds=True)
+    # The constructor does not accept thresholds; the setter does.
+    return forest.setThresholds([1.0 - threshold, threshold])
 
 
 def family_of(model) -> str:

@@ -131,6 +131,19 @@ def idf_weights(model: PipelineModel) -> dict[str, list[float]]:
     return {s.getOutputCol(): list(s.idf.toArray()) for s in _flat_stages(model) if isinstance(s, IDFModel)}
 
 
+def _shifter(offset: int):
+    def shift(e):
+        return F.struct((e.getField("idx") + F.lit(offset)).cast("int").alias("idx"), e.getField("value").alias("value"))
+    return shift
+
+
+def _namer(name: str, name_col: str):
+    def tag(e):
+        return F.struct(F.lit(name).alias(name_col), e.getField("idx").cast("int").alias("idx"),
+                        e.getField("value").alias("value"))
+    return tag
+
+
 def recipe_entries(featured: DataFrame, recipe: Recipe, widths: list[int], keys: list[str]) -> DataFrame:
     """Long form of the assembled vector, built per block so stored zeros survive.
 
@@ -139,8 +152,7 @@ def recipe_entries(featured: DataFrame, recipe: Recipe, widths: list[int], keys:
     """
     parts, offset = [], 0
     for b, w in zip(recipe.blocks, widths):
-        parts.append(F.transform(vector_entries(b.output), lambda e, o=offset: F.struct(
-            (e.getField("idx") + F.lit(o)).cast("int").alias("idx"), e.getField("value").alias("value"))))
+        parts.append(F.transform(vector_entries(b.output), _shifter(offset)))
         offset += w
     return (featured.select(*keys, F.explode(F.concat(*parts)).alias("e"))
             .select(*keys, "e.idx", "e.value"))
@@ -148,9 +160,7 @@ def recipe_entries(featured: DataFrame, recipe: Recipe, widths: list[int], keys:
 
 def block_entries(featured: DataFrame, blocks: list[Block], keys: list[str], name_col: str = "block") -> DataFrame:
     """Per-block long form: ``keys``, block name, index within the block and value."""
-    parts = [F.transform(vector_entries(b.output), lambda e, n=b.name: F.struct(
-        F.lit(n).alias(name_col), e.getField("idx").cast("int").alias("idx"), e.getField("value").alias("value")))
-        for b in blocks]
+    parts = [F.transform(vector_entries(b.output), _namer(b.name, name_col)) for b in blocks]
     return (featured.select(*keys, F.explode(F.concat(*parts)).alias("e"))
             .select(*keys, f"e.{name_col}", "e.idx", "e.value"))
 

@@ -20,29 +20,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def term_stats(df: DataFrame, blocks: dict[str, Column | str]) -> DataFrame:
-    """(block, term, occurrences, doc_freq) over all rows of ``df``; NULL terms ignored."""
+def _tagger(block: str, occ: int, doc: int):
+    def tag(t):
+        return F.struct(F.lit(block).alias("block"), t.alias("term"), F.lit(occ).alias("occ"),
+                        F.lit(doc).alias("doc"))
+    return tag
+
+
+def term_stats(df: DataFrame, blocks: dict[str, Column | str], by: list[str] | None = None) -> DataFrame:
+    """(by..., block, term, occurrences, doc_freq) over all rows of ``df``; NULL terms ignored."""
+    by = by or []
     parts = []
     for name, c in blocks.items():
         arr = F.filter(F.col(c) if isinstance(c, str) else c, lambda t: t.isNotNull())
-        parts.append(F.transform(arr, lambda t, b=name: F.struct(
-            F.lit(b).alias("block"), t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))))
-        parts.append(F.transform(F.array_distinct(arr), lambda t, b=name: F.struct(
-            F.lit(b).alias("block"), t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))))
-    exploded = df.select(F.explode(F.concat(*parts)).alias("e")).select("e.*")
-    return (exploded.groupBy("block", "term")
+        parts.append(F.transform(arr, _tagger(name, 1, 0)))
+        parts.append(F.transform(F.array_distinct(arr), _tagger(name, 0, 1)))
+    exploded = df.select(*by, F.explode(F.concat(*parts)).alias("e")).select(*by, "e.*")
+    return (exploded.groupBy(*by, "block", "term")
             .agg(F.sum("occ").cast("bigint").alias("occurrences"),
                  F.sum("doc").cast("bigint").alias("doc_freq")))
 
 
-def top_terms(stats: DataFrame, sizes: dict[str, int], min_df: int = 2) -> DataFrame:
-    """(block, term, rank, occurrences, doc_freq): the ``sizes[block]`` most frequent terms."""
+def top_terms(stats: DataFrame, sizes: dict[str, int], min_df: int = 2, by: list[str] | None = None) -> DataFrame:
+    """(by..., block, term, rank, occurrences, doc_freq): the ``sizes[block]`` most frequent terms."""
+    by = by or []
     size_col = F.create_map(*[x for b, s in sizes.items() for x in (F.lit(b), F.lit(int(s)))])
-    w = Window.partitionBy("block").orderBy(F.desc("occurrences"), F.asc("term"))
+    w = Window.partitionBy(*by, "block").orderBy(F.desc("occurrences"), F.asc("term"))
     ranked = (stats.where(F.col("doc_freq") >= min_df)
               .withColumn("rank", (F.row_number().over(w) - 1).cast("int")))
     return (ranked.where(F.col("rank") < size_col[F.col("block")])
-            .select("block", "term", "rank", "occurrences", "doc_freq"))
+            .select(*by, "block", "term", "rank", "occurrences", "doc_freq"))
 
 
 def fit_vocabulary(df: DataFrame, blocks: dict[str, Column | str], sizes: dict[str, int],
