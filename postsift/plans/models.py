@@ -111,8 +111,9 @@ def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LIVE_SCORES_CTE = f"""{NAIVE_BAYES_CTE},
-live AS (SELECT row_number() OVER () AS rid, id_str AS id, received_at, {S.terms("text")} AS text_terms FROM posts_live),
-live_scores AS (SELECT l.id, l.received_at, s.log_odds, 1.0 / (1.0 + exp(-s.log_odds)) AS probability
+live AS (SELECT row_number() OVER () AS rid, id_str AS id, received_at, lang, text, {S.hashtags()} AS hashtags,
+                 {S.terms("text")} AS text_terms FROM posts_live),
+live_scores AS (SELECT l.rid, l.id, l.received_at, l.lang, s.log_odds, 1.0 / (1.0 + exp(-s.log_odds)) AS probability
                 FROM live l JOIN {_nb_log_odds_sql("live", "text_terms")} s USING (rid))"""
 
 LIVE_SCORES_SQL = f"""WITH {LIVE_SCORES_CTE}
