@@ -66,8 +66,8 @@ def family_of(model) -> str:
     raise ValueError(f"unsupported model {name}")
 
 
-def classifier_of(model: PipelineModel):
-    return model.stages[-1]
+def classifier_of(model):
+    return model.stages[-1] if isinstance(model, PipelineModel) else model
 
 
 def score_columns(family: str, threshold: float) -> dict[str, Column]:
@@ -84,8 +84,8 @@ def score_columns(family: str, threshold: float) -> dict[str, Column]:
     return {"log_odds": log_odds, "probability": prob}
 
 
-def score(model: PipelineModel, df: DataFrame, threshold: float, keep: list[str]) -> DataFrame:
-    """Apply a fitted pipeline; return ``keep`` plus log_odds, probability, prediction."""
+def score(model, df: DataFrame, threshold: float, keep: list[str]) -> DataFrame:
+    """Apply a fitted pipeline or model; return ``keep`` plus log_odds, probability, prediction."""
     cols = score_columns(family_of(classifier_of(model)), threshold)
     out = model.transform(df).select(*keep, cols["log_odds"].alias("log_odds"),
                                      cols["probability"].alias("probability"))
