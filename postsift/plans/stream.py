@@ -19,7 +19,7 @@ from postsift.plans.models import LIVE_SCORES_CTE, THRESHOLD, naive_bayes_pipeli
 from postsift.schemas import POST_COLUMNS
 from postsift.session import new_run_dir, read_table
 from postsift.streaming import classify as C
-from postsift.streaming.dedupe import first_deliveries, with_raw_counts
+from postsift.streaming.dedupe import best_deliveries, first_delivery_writer, read_first_deliveries, with_raw_counts
 from postsift.streaming.notify import FileSender, payloads
 from postsift.streaming.runner import run_available
 
@@ -94,8 +94,9 @@ def dedupe_stream_posts(spark: SparkSession, data_dir: str, retention: str | Non
     posts = P.normalize_unlabelled(raw, keep=["created_at", "received_at", "raw_favorite_count",
                                               "raw_retweet_count"])
     out = new_run_dir(spark, "dedupe")
-    run_available(first_deliveries(posts, retention), f"{out}/checkpoint", sink_path=f"{out}/posts")
-    return spark.read.parquet(f"{out}/posts")
+    run_available(best_deliveries(posts, retention), f"{out}/checkpoint", output_mode="update",
+                  foreach_batch=first_delivery_writer(out), stateful=True)
+    return read_first_deliveries(spark, out)
 
 
 def saved_naive_bayes(spark: SparkSession, data_dir: str, out: str) -> PipelineModel:

@@ -35,9 +35,22 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than cores.
+
+    A file stored as one row group scans as one partition, which would run
+    all text work in a single task. Large inputs already split into many
+    partitions pass through untouched, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    """Read one Parquet table ``<data_dir>/<name>.parquet``, spread over the cores."""
+    return balanced(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
 
 
 def local_path(path: str) -> str:

@@ -32,6 +32,7 @@ from postsift.operators import models as M
 from postsift.operators import posts as P
 from postsift.operators.track import track_matches
 from postsift.schemas import POST_COLUMNS
+from postsift.session import balanced
 from postsift.streaming.notify import deliver, payloads
 
 
@@ -95,7 +96,7 @@ def batch_writer(model: PipelineModel, cfg: ClassifyConfig, terms: DataFrame | N
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         epoch = F.lit(int(epoch_id)).cast("bigint")
-        flagged = flagged_posts(batch, cfg).persist()
+        flagged = flagged_posts(balanced(batch), cfg).persist()
         scored = scored_rows(flagged, model, cfg, terms).persist()
         _write(scored.withColumn("epoch", epoch), f"{cfg.out}/scored", ["epoch"])
         positives = scored.where(F.col("probability") > F.lit(cfg.threshold))

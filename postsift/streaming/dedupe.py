@@ -1,64 +1,78 @@
 """Keep the first delivery of each post in a stream of possibly redelivered posts.
 
-State per post id remembers that the id was emitted, so later deliveries are
-dropped across micro-batches and across restarts (the state lives in the
-checkpoint). Within a micro-batch the earliest ``received_at`` wins, then the
-greatest ``favorite_count`` and ``retweet_count`` as delivered (NULL lowest).
-By default state is kept for every id, which makes the result exact however
-late a redelivery comes; ``retention`` bounds state by dropping ids whose
-first delivery is older than the watermark by that much.
+A streaming aggregation keyed by ``(id, created_at)`` (a redelivery repeats
+both) keeps, in the state store, the best delivery seen so far: the earliest
+``received_at``, then the greatest ``favorite_count`` and ``retweet_count`` as
+delivered (NULL lowest). It runs in the JVM and emits, per micro-batch, the
+ids that received rows.
+
+The stream arrives in ``received_at`` order, so an id is new in a micro-batch
+exactly when its first delivery is later than everything processed before.
+Each micro-batch therefore writes only those ids (to ``posts/epoch=<e>``) and
+records its own latest ``received_at`` (in ``progress/epoch=<e>``). Both are
+keyed by the micro-batch, so a replay after a restart rewrites the same rows
+and no id is ever written twice.
+
+By default the state keeps every id, which is exact however late a
+redelivery comes; ``retention`` sets a watermark on ``created_at`` that
+drops ids older than that (and rows arriving later than that).
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-OUTPUT_DDL = ("id string, created_at timestamp, received_at timestamp, text string, lang string, "
-              "hashtags array<string>, favorite_count bigint, retweet_count bigint")
-STATE_DDL = "emitted boolean, first_received timestamp"
-
-
-def _pick_first(key, frames, state):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf.sort_values(["received_at", "raw_favorite_count", "raw_retweet_count"],
-                          ascending=[True, False, False], na_position="last", kind="mergesort")
-    first = pdf.iloc[[0]]
-    state.update((True, first["received_at"].iloc[0].to_pydatetime()))
-    yield first[["id", "created_at", "received_at", "text", "lang", "hashtags",
-                 "favorite_count", "retweet_count"]]
-
-
-def first_deliveries(posts: DataFrame, retention: str | None = None) -> DataFrame:
-    """``posts``: flattened live posts with created_at, received_at and raw counts."""
-    rows = posts.select("id", "created_at", "received_at", "text", "lang", "hashtags", "favorite_count",
-                        "retweet_count", "raw_favorite_count", "raw_retweet_count")
-    timeout = GroupStateTimeout.NoTimeout
+
+OUTPUT_COLUMNS = ["id", "created_at", "received_at", "text", "lang", "hashtags", "favorite_count", "retweet_count"]
+
+
+def _lowest_first(c: str):
+    """Order key where larger counts come first and NULL comes last."""
+    return F.coalesce(-F.col(c).cast("double"), F.lit(float("inf")))
+
+
+def best_deliveries(posts: DataFrame, retention: str | None = None) -> DataFrame:
+    """Streaming aggregation: per (id, created_at) the best delivery and the first receive time."""
+    rows = posts.select(*OUTPUT_COLUMNS, F.struct(
+        F.col("received_at"), _lowest_first("raw_favorite_count").alias("fav"),
+        _lowest_first("raw_retweet_count").alias("ret")).alias("order_key"))
     if retention:
-        rows = rows.withWatermark("received_at", retention)
-        timeout = GroupStateTimeout.EventTimeTimeout
-    return rows.groupBy("id").applyInPandasWithState(
-        _pick_first if not retention else _with_expiry(retention), OUTPUT_DDL, STATE_DDL, "append", timeout)
-
-
-def _with_expiry(retention: str):
-    def pick(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if not state.exists:
-            state.setTimeoutTimestamp(state.getCurrentWatermarkMs(), retention)
-        yield from _pick_first(key, frames, state)
-    return pick
+        rows = rows.withWatermark("created_at", retention)
+    return rows.groupBy("id", "created_at").agg(
+        F.min_by(F.struct(*[c for c in OUTPUT_COLUMNS if c not in ("id", "created_at")]), "order_key").alias("best"),
+        F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
+
+
+def first_delivery_writer(out: str):
+    """foreachBatch function writing the ids first delivered in each micro-batch.
+
+    The micro-batch is computed once: its new ids are written, and the
+    progress marker is the latest delivery among them, read back from the
+    partition just written. Every older id's first delivery is at or before
+    some earlier marker, so later redeliveries of it are never new.
+    """
+    def write(updates: DataFrame, epoch_id: int) -> None:
+        spark = updates.sparkSession
+        try:
+            progress = spark.read.parquet(f"{out}/progress").where(F.col("epoch") < epoch_id)
+            previous = progress.agg(F.max("max_received")).first()[0]
+        except Exception:
+            previous = None
+        fresh = updates if previous is None else updates.where(F.col("first_received") > F.lit(previous))
+        rows = fresh.select("id", "created_at", *[F.col(f"best.{c}").alias(c) for c in OUTPUT_COLUMNS[2:]],
+                            "last_received")
+        epoch = F.lit(int(epoch_id)).cast("bigint")
+        (rows.withColumn("epoch", epoch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch").parquet(f"{out}/posts"))
+        written = spark.read.parquet(f"{out}/posts").where(F.col("epoch") == epoch_id)
+        (written.agg(F.max("last_received").alias("max_received")).where(F.col("max_received").isNotNull())
+         .withColumn("epoch", epoch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch").parquet(f"{out}/progress"))
+    return write
+
+
+def read_first_deliveries(spark, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/posts").select(*OUTPUT_COLUMNS)
 
 
 def with_raw_counts(raw: DataFrame) -> DataFrame:

@@ -5,15 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark) -> None:
+    """Use the RocksDB state store unless the session chose a provider.
+
+    It keeps large state on local disk with incremental checkpoints instead of
+    in executor memory. A query records its provider in its checkpoint, so a
+    restarted query keeps the one it started with.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, DEFAULT_PROVIDER) == DEFAULT_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def run_available(writer_df: DataFrame, checkpoint: str, foreach_batch=None, sink_path: str | None = None,
                   output_mode: str = "append", partition_by: list[str] | None = None,
-                  processing_time: str | None = None):
+                  processing_time: str | None = None, stateful: bool = False):
     """Start a stream with ``availableNow`` (or a processing-time trigger) and wait for it.
 
     ``availableNow`` processes all input present at start in bounded
     micro-batches and then stops, which is how a scheduled job or a test drives
     a stream; a long-running service passes ``processing_time`` instead.
     """
+    if stateful:
+        prefer_rocksdb_state(writer_df.sparkSession)
     w = writer_df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
     if foreach_batch is not None:

@@ -14,7 +14,7 @@ from postsift.operators import models as M
 from postsift.operators import recipes as R
 from postsift.schemas import ENTITIES_DDL, USER_DDL
 from postsift.streaming import classify as C
-from postsift.streaming.dedupe import first_deliveries, with_raw_counts
+from postsift.streaming.dedupe import best_deliveries, first_delivery_writer, read_first_deliveries, with_raw_counts
 from postsift.streaming.notify import FileSender
 from postsift.streaming.runner import run_available
 from postsift.operators import posts as P
@@ -108,8 +108,9 @@ def test_dedupe_keeps_first_delivery_across_restarts(spark, tmp_path):
     def run():
         raw = with_raw_counts(spark.readStream.schema(LIVE_SCHEMA).option("maxFilesPerTrigger", 1).json(src))
         flat = P.normalize_unlabelled(raw, keep=["created_at", "received_at", "raw_favorite_count", "raw_retweet_count"])
-        run_available(first_deliveries(flat), f"{out}/checkpoint", sink_path=f"{out}/posts")
-        return {r.id: r for r in spark.read.parquet(f"{out}/posts").collect()}
+        run_available(best_deliveries(flat), f"{out}/checkpoint", output_mode="update",
+                      foreach_batch=first_delivery_writer(out), stateful=True)
+        return {r.id: r for r in read_first_deliveries(spark, out).collect()}
 
     put("1.json", [("x", 0, 1), ("x", 0, 5), ("y", 1, None)])
     got = run()
@@ -117,4 +118,6 @@ def test_dedupe_keeps_first_delivery_across_restarts(spark, tmp_path):
     put("2.json", [("x", 7, 9), ("z", 8, 0)])
     got = run()
     assert set(got) == {"x", "y", "z"} and got["x"].received_at.minute == 0
-    assert spark.read.parquet(f"{out}/posts").count() == 3
+    assert read_first_deliveries(spark, out).count() == 3
+    put("3.json", [("y", 9, 50)])
+    assert len(run()) == 3 and read_first_deliveries(spark, out).count() == 3
