@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import urllib.request
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +59,13 @@ class HttpSender:
 
 
 def deliver(messages: DataFrame, sender) -> None:
-    """Send each (batch_id, payload) row from the executors."""
+    """Send each (batch_id, payload) row from the executors.
+
+    This module is shipped to the executors by value, so senders defined here
+    work even where the package is not installed on the workers.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     def send_partition(rows):
         for r in rows:
             sender(int(r["batch_id"]), r["payload"], CONTENT_TYPE)
