@@ -81,3 +81,26 @@ def ingest_post_stream(spark: SparkSession, data_dir: str, out: str | None = Non
     lines = feed.stream_lines(feed_line_stream(spark, data_dir))
     run_available(lines, f"{out}/checkpoint", foreach_batch=ingest_batch_writer(f"{out}/posts", f"{out}/quarantine"))
     return spark.read.parquet(f"{out}/posts").drop("epoch")
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad feed lines per source file and reason, to spot a broken exporter.
+
+    Reasons: ``byte_order_mark``, ``not_json`` (unparseable or trailing
+    text), ``not_an_object`` (null, a scalar, or an array where posts must
+    be objects) and ``bad_post`` (an object failing the post schema).
+    """
+    lines = read_table(spark, data_dir, "feed_lines")
+    parts = []
+    for subset, arrays in ((feed.labelled_lines(lines), True), (feed.stream_lines(lines), False)):
+        classified = feed.classify_lines(subset, allow_arrays=arrays)
+        parts.append(classified.where(~F.col("blank") & ~F.col("good")))
+    bad = parts[0].unionByName(parts[1])
+    parsed = F.try_parse_json("value")
+    whole = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1, F.lit(False))
+    reason = (F.when(F.col("value").startswith("\ufeff"), "byte_order_mark")
+              .when(parsed.isNull() | ~whole, "not_json")
+              .when(F.col("posts").isNull(), "not_an_object")
+              .otherwise("bad_post"))
+    return (bad.select("source_file", reason.alias("reason"))
+            .groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("lines")))

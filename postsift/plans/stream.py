@@ -183,3 +183,21 @@ SELECT batch_id, count(*) AS received, count(*) FILTER (WHERE english) AS englis
   count(*) FILTER (WHERE tracked) AS tracked, count(*) FILTER (WHERE tracked AND probability > 0.67) AS positive,
   least(20, count(DISTINCT id) FILTER (WHERE tracked AND probability > 0.67)) AS notified
 FROM flags GROUP BY batch_id"""
+
+
+def stream_latency_report(spark: SparkSession, data_dir: str, late_seconds: int = 60) -> DataFrame:
+    """Per 60-second batch, how late posts arrive (received_at minus created_at).
+
+    Median and 95th percentile come from mergeable quantile sketches, so the
+    report needs one pass and no per-batch sort; it sizes watermarks and the
+    state retention of the stream jobs.
+    """
+    live = read_table(spark, data_dir, "posts_live")
+    lag = (F.unix_micros("received_at") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
+    rows = live.select(P.minute_batch("received_at").alias("batch_id"), lag.alias("lag"))
+    return rows.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.percentile_approx("lag", 0.5, 10000).alias("median_lag_s"),
+        F.percentile_approx("lag", 0.95, 10000).alias("p95_lag_s"),
+        F.max("lag").alias("max_lag_s"),
+        F.count_if(F.col("lag") > late_seconds).alias("late_posts"))
