@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postsift.session import work_dir
+
 
 def _tagger(block: str, occ: int, doc: int):
     def tag(t):
@@ -42,14 +44,38 @@ def term_stats(df: DataFrame, blocks: dict[str, Column | str], by: list[str] | N
 
 
 def top_terms(stats: DataFrame, sizes: dict[str, int], min_df: int = 2, by: list[str] | None = None) -> DataFrame:
-    """(by..., block, term, rank, occurrences, doc_freq): the ``sizes[block]`` most frequent terms."""
+    """(by..., block, term, rank, occurrences, doc_freq): the ``sizes[block]`` most frequent terms.
+
+    Without ``by``, each block is cut with ``orderBy(...).limit(size)``: every
+    partition keeps its own top ``size`` terms and only those are merged, so no
+    task ever sorts a block's whole vocabulary. The statistics are
+    materialized once (``checkpoint`` in the shared folder) and read per block.
+    With ``by`` (small per-group reports), a ``row_number`` filter is used,
+    which Spark limits per partition before the exchange for small sizes.
+    """
     by = by or []
-    size_col = F.create_map(*[x for b, s in sizes.items() for x in (F.lit(b), F.lit(int(s)))])
-    w = Window.partitionBy(*by, "block").orderBy(F.desc("occurrences"), F.asc("term"))
-    ranked = (stats.where(F.col("doc_freq") >= min_df)
-              .withColumn("rank", (F.row_number().over(w) - 1).cast("int")))
-    return (ranked.where(F.col("rank") < size_col[F.col("block")])
-            .select(*by, "block", "term", "rank", "occurrences", "doc_freq"))
+    order = [F.desc("occurrences"), F.asc("term")]
+    kept = stats.where(F.col("doc_freq") >= min_df)
+    if by:
+        bound = max(int(v) for v in sizes.values())
+        size_col = F.create_map(*[x for b, s in sizes.items() for x in (F.lit(b), F.lit(int(s)))])
+        w = Window.partitionBy(*by, "block").orderBy(*order)
+        ranked = kept.withColumn("rn", F.row_number().over(w))
+        ranked = ranked.where((F.col("rn") <= F.lit(bound)) & (F.col("rn") <= size_col[F.col("block")]))
+        return ranked.select(*by, "block", "term", (F.col("rn") - 1).cast("int").alias("rank"),
+                             "occurrences", "doc_freq")
+    work_dir(kept.sparkSession)
+    kept = kept.checkpoint(eager=True)
+    parts = []
+    for block, size in sizes.items():
+        top = kept.where(F.col("block") == block).orderBy(*order).limit(int(size))
+        # At most ``size`` rows remain, so numbering them in one task is cheap.
+        rank = F.row_number().over(Window.orderBy(*order)) - 1
+        parts.append(top.select("block", "term", rank.cast("int").alias("rank"), "occurrences", "doc_freq"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def fit_vocabulary(df: DataFrame, blocks: dict[str, Column | str], sizes: dict[str, int],
