@@ -58,14 +58,18 @@ class Recipe:
 
 
 def _term_stages(recipe: Recipe) -> list:
+    """Term stages: each field is cleaned once; its n-grams are built from its terms."""
     stages, seen = [], set()
-    for b in recipe.blocks:
+    for b in sorted(recipe.blocks, key=lambda b: b.n):
+        unigrams = recipe.term_col(Block(b.name, b.source, b.encoder, b.size, n=1))
+        if unigrams not in seen:
+            seen.add(unigrams)
+            cleaning = "none" if b.source == HASHTAGS else recipe.cleaning
+            stages.append(PostTerms(inputCol=b.source, outputCol=unigrams, cleaning=cleaning, n=1))
         col = recipe.term_col(b)
-        if col in seen:
-            continue
-        seen.add(col)
-        cleaning = "none" if b.source == HASHTAGS else recipe.cleaning
-        stages.append(PostTerms(inputCol=b.source, outputCol=col, cleaning=cleaning, n=b.n))
+        if col not in seen:
+            seen.add(col)
+            stages.append(PostTerms(inputCol=unigrams, outputCol=col, cleaning="none", n=b.n))
     return stages
 
 
