@@ -48,12 +48,8 @@ def class_counts(scored: DataFrame, label: str = "label") -> tuple[int, int]:
     return int(r["p"]), int(r["n"])
 
 
-def roc_auc(scored: DataFrame, score_col: str = "log_odds", label: str = "label", bins: int = 0) -> DataFrame:
-    """Area under the ROC curve; ``bins=0`` is exact (tied scores count one half).
-
-    With ``bins > 0`` the curve is built from at most that many groups of
-    consecutive scores, which bounds the work on the sorted scores at scale.
-    """
+def roc_auc_value(scored: DataFrame, score_col: str = "log_odds", label: str = "label", bins: int = 0):
+    """(positives, negatives, auc) as numbers; auc is None when a class is absent."""
     rows = scored.where(F.col(label).isin(0, 1)).select(
         F.col(score_col).cast("double").alias("score"), F.col(label).cast("double").alias("y"))
     pos, neg = class_counts(rows, "y")
@@ -61,5 +57,20 @@ def roc_auc(scored: DataFrame, score_col: str = "log_odds", label: str = "label"
     if pos and neg:
         auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="y",
                                             metricName="areaUnderROC", numBins=bins).evaluate(rows)
+    return pos, neg, auc
+
+
+def with_auc(df: DataFrame, auc, name: str = "auc") -> DataFrame:
+    """Attach a computed ROC area to a one-row report."""
+    return df.withColumn(name, F.lit(auc).cast("double"))
+
+
+def roc_auc(scored: DataFrame, score_col: str = "log_odds", label: str = "label", bins: int = 0) -> DataFrame:
+    """Area under the ROC curve; ``bins=0`` is exact (tied scores count one half).
+
+    With ``bins > 0`` the curve is built from at most that many groups of
+    consecutive scores, which bounds the work on the sorted scores at scale.
+    """
+    pos, neg, auc = roc_auc_value(scored, score_col, label, bins)
     spark = scored.sparkSession
     return spark.createDataFrame([(pos, neg, auc)], "positives bigint, negatives bigint, auc double")

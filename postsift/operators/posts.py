@@ -59,7 +59,7 @@ def with_split(df: DataFrame, key: str = "id", seed: int = 20, train_fraction: f
 
 
 def labelled(df: DataFrame, label: str = "label") -> DataFrame:
-    """Rows a model may learn from or be judged on: label 0 or 1."""
+    """Rows a model may learn from or be evaluated on: label 0 or 1."""
     return df.where(F.col(label).isin(0, 1))
 
 

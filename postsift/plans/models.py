@@ -222,8 +222,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "holdout-evaluation")
     model.write().overwrite().save(f"{out}/model")
     scored = M.score(model, P.holdout_rows(posts), THRESHOLD, ["id", "label"]).cache()
-    report = with_metrics(E.confusion_matrix(scored, THRESHOLD)).crossJoin(
-        E.roc_auc(scored, "log_odds").select("auc"))
+    report = E.with_auc(with_metrics(E.confusion_matrix(scored, THRESHOLD)), E.roc_auc_value(scored)[2])
     report.write.mode("overwrite").parquet(f"{out}/report")
     scored.unpersist()
     return spark.read.parquet(f"{out}/report").select(
@@ -259,7 +258,7 @@ def compare_models_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
         model = with_classifier(features, train, clf)
         scored = M.score(model, holdout, THRESHOLD, ["id", "label"]).cache()
         cm = with_metrics(E.confusion_matrix(scored, THRESHOLD), ["f1"])
-        row = cm.crossJoin(E.roc_auc(scored, "log_odds").select("auc")).select(
+        row = E.with_auc(cm, E.roc_auc_value(scored)[2]).select(
             F.lit(family).alias("family"), "tp", "fp", "tn", "fn", "f1", "auc")
         out = row if out is None else out.unionByName(row)
     return out

@@ -43,7 +43,7 @@ def test_counts_recipe_offsets_and_empty_block(spark):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86_32, written out for the check."""
+    """Plain-Python MurmurHash3 x86_32, written out for the check."""
     c1, c2, h = 0xCC9E2D51, 0x1B873593, seed
     n = len(data) // 4
     for i in range(n):
