@@ -66,7 +66,7 @@ def read_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good stream lines parsed with the fixed schema, written by a checkpointed stream."""
     lines = feed.stream_lines(feed_line_stream(spark, data_dir))
     classified = feed.classify_lines(lines, allow_arrays=False)
-    good = feed.good_posts(classified, ["source_file", "line_no", "arrived_at"], with_element=False)
+    good = feed.good_posts(classified, ["source_file", "line_no", "arrived_at"], with_element=False).drop("label")
     out = new_run_dir(spark, "post-stream")
     run_available(good, f"{out}/checkpoint", sink_path=f"{out}/posts")
     return spark.read.parquet(f"{out}/posts")
