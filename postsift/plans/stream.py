@@ -24,9 +24,14 @@ from postsift.streaming.notify import FileSender, payloads
 from postsift.streaming.runner import run_available
 
 
-def live_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = read_table(spark, data_dir, "posts_live").schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", "posts_live.parquet").parquet(data_dir)
+def live_post_stream(spark: SparkSession, data_dir: str, file_pattern: str = "posts_live.parquet") -> DataFrame:
+    """Live posts as a stream: each new Parquet file matching ``file_pattern`` in ``data_dir`` is an arrival.
+
+    Point ``data_dir`` at a landing folder and use ``file_pattern="*.parquet"``
+    to follow files as they land; files are taken in modification-time order.
+    """
+    schema = spark.read.option("pathGlobFilter", file_pattern).parquet(data_dir).schema
+    return spark.readStream.schema(schema).option("pathGlobFilter", file_pattern).parquet(data_dir)
 
 
 def filter_track(spark: SparkSession, data_dir: str) -> DataFrame:
