@@ -49,12 +49,12 @@ class ClassifyConfig:
 
 def top_per_batch(positives: DataFrame, cap: int) -> DataFrame:
     """At most ``cap`` rows per batch: distinct ids by log-odds descending, ties by id."""
+    # Scalar aggregates keep the reduction on the hash-aggregate path with map-side combining.
     best = positives.groupBy("batch_id", "id").agg(
-        F.max_by(F.struct("log_odds", "probability"), "log_odds").alias("s"))
-    w = Window.partitionBy("batch_id").orderBy(F.desc("s.log_odds"), F.asc("id"))
+        F.max("log_odds").alias("log_odds"), F.max_by("probability", "log_odds").alias("probability"))
+    w = Window.partitionBy("batch_id").orderBy(F.desc("log_odds"), F.asc("id"))
     ranked = best.withColumn("position", F.row_number().over(w)).where(F.col("position") <= cap)
-    return ranked.select("batch_id", "id", F.col("s.probability").alias("probability"),
-                         F.col("s.log_odds").alias("log_odds"), F.col("position").cast("int").alias("position"))
+    return ranked.select("batch_id", "id", "probability", "log_odds", F.col("position").cast("int").alias("position"))
 
 
 def flagged_posts(raw: DataFrame, cfg: ClassifyConfig) -> DataFrame:
