@@ -1,10 +1,9 @@
 """Keep the first delivery of each post in a stream of possibly redelivered posts.
 
-A streaming aggregation keyed by ``(id, created_at)`` (a redelivery repeats
-both) keeps, in the state store, the best delivery seen so far: the earliest
-``received_at``, then the greatest ``favorite_count`` and ``retweet_count`` as
-delivered (NULL lowest). It runs in the JVM and emits, per micro-batch, the
-ids that received rows.
+A streaming aggregation keyed by ``id`` keeps, in the state store, the best
+delivery seen so far: the earliest ``received_at``, then the greatest
+``favorite_count`` and ``retweet_count`` as delivered (NULL lowest). It runs
+in the JVM and emits, per micro-batch, the ids that received rows.
 
 The stream arrives in ``received_at`` order, so an id is new in a micro-batch
 exactly when its first delivery is later than everything processed before.
@@ -14,8 +13,10 @@ keyed by the micro-batch, so a replay after a restart rewrites the same rows
 and no id is ever written twice.
 
 By default the state keeps every id, which is exact however late a
-redelivery comes; ``retention`` sets a watermark on ``created_at`` that
-drops ids older than that (and rows arriving later than that).
+redelivery comes. ``retention`` bounds the state instead: the key becomes
+``(id, created_at)`` with a watermark on ``created_at``, so ids older than the
+retention are dropped. That relies on a redelivery repeating ``created_at``,
+and rows later than the retention are dropped too.
 """
 
 from __future__ import annotations
@@ -36,10 +37,13 @@ def best_deliveries(posts: DataFrame, retention: str | None = None) -> DataFrame
     rows = posts.select(*OUTPUT_COLUMNS, F.struct(
         F.col("received_at"), _lowest_first("raw_favorite_count").alias("fav"),
         _lowest_first("raw_retweet_count").alias("ret")).alias("order_key"))
+    keys = ["id"]
     if retention:
         rows = rows.withWatermark("created_at", retention)
-    return rows.groupBy("id", "created_at").agg(
-        F.min_by(F.struct(*[c for c in OUTPUT_COLUMNS if c not in ("id", "created_at")]), "order_key").alias("best"),
+        keys = ["id", "created_at"]
+    values = [c for c in OUTPUT_COLUMNS if c not in keys]
+    return rows.groupBy(*keys).agg(
+        F.min_by(F.struct(*values), "order_key").alias("best"),
         F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
 
 
@@ -59,8 +63,8 @@ def first_delivery_writer(out: str):
         except Exception:
             previous = None
         fresh = updates if previous is None else updates.where(F.col("first_received") > F.lit(previous))
-        rows = fresh.select("id", "created_at", *[F.col(f"best.{c}").alias(c) for c in OUTPUT_COLUMNS[2:]],
-                            "last_received")
+        rows = fresh.select(*[F.col(c) if c in updates.columns else F.col(f"best.{c}").alias(c)
+                              for c in OUTPUT_COLUMNS], "last_received")
         epoch = F.lit(int(epoch_id)).cast("bigint")
         (rows.withColumn("epoch", epoch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(f"{out}/posts"))

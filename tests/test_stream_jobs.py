@@ -26,3 +26,26 @@ def test_classifier_restart_keeps_outbox(spark, sf_small):
     assert before == after
     per_batch = C.read_outbox(spark, out).groupBy("batch_id").count().agg(F.max("count")).first()[0]
     assert per_batch is None or per_batch <= 20
+
+
+def test_dedupe_matches_brute_force_on_odd_rows(spark, odd_dir):
+    import os
+
+    import pytest
+
+    from tests.oracle import duckdb_rows
+    if not os.path.exists(os.path.join(odd_dir, "posts_live.parquet")):
+        pytest.skip("no odd tables")
+    got = {r.id: r for r in stream.dedupe_stream_posts(spark, odd_dir).collect()}
+    _, rows = duckdb_rows("""
+        WITH ranked AS (
+          SELECT id_str, received_at, created_at,
+                 rank() OVER (PARTITION BY id_str ORDER BY received_at, favorite_count DESC NULLS LAST,
+                                                       retweet_count DESC NULLS LAST) AS r
+          FROM posts_live)
+        SELECT id_str, received_at, list(created_at) FROM ranked WHERE r = 1 GROUP BY id_str, received_at""", odd_dir)
+    assert len(got) == len(rows)
+    for id_str, received_at, created in rows:
+        r = got[id_str]
+        assert r.received_at == received_at.replace(tzinfo=None)
+        assert r.created_at in [c.replace(tzinfo=None) for c in created]
