@@ -61,7 +61,7 @@ def _local_terms(terms: DataFrame, limit: int) -> list[tuple] | None:
         norm = re.sub(r"[ \t\n\x0b\f\r]+", " ", r["term"].strip(" \t\n\x0b\f\r")).lower()
         if r["kind"] == "hashtag":
             out.append((int(r["term_id"]), "hashtag", norm[1:] if norm.startswith("#") else norm))
-        else:
+        elif r["kind"] == "keyword":
             pat = f"(?<!{_EDGE})" + f"{_WS}+".join(_java_quote(w) for w in norm.split(" ")) + f"(?!{_EDGE})"
             out.append((int(r["term_id"]), "keyword", pat))
     return out
