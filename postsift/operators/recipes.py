@@ -57,7 +57,7 @@ class Recipe:
         return f"terms_{block.source}_{block.n}"
 
 
-def _term_stages(recipe: Recipe) -> list:
+def term_stages(recipe: Recipe) -> list:
     """Term stages: each field is cleaned once; its n-grams are built from its terms."""
     stages, seen = [], set()
     for b in sorted(recipe.blocks, key=lambda b: b.n):
@@ -75,7 +75,7 @@ def _term_stages(recipe: Recipe) -> list:
 
 def feature_pipeline(recipe: Recipe, classifier=None) -> Pipeline:
     """Unfitted pipeline: terms, per-block encoders, assembler, then the optional classifier."""
-    stages = _term_stages(recipe)
+    stages = term_stages(recipe)
     counted = [b for b in recipe.blocks if b.encoder in ("counts", "counts_idf")]
     if counted:
         stages.append(TopTermsVectorizer(
@@ -103,6 +103,16 @@ def feature_pipeline(recipe: Recipe, classifier=None) -> Pipeline:
     return Pipeline(stages=stages)
 
 
+def fixed_pipeline(recipe: Recipe) -> PipelineModel:
+    """A recipe with nothing to fit (hashed counts only) as a ready model."""
+    if any(b.encoder not in ("hashed",) for b in recipe.blocks):
+        raise ValueError("recipe needs fitting")
+    stages = term_stages(recipe) + [HashingTF(inputCol=recipe.term_col(b), outputCol=b.output, numFeatures=b.size)
+                                    for b in recipe.blocks]
+    return PipelineModel(stages + [VectorAssembler(inputCols=[b.output for b in recipe.blocks],
+                                                   outputCol=recipe.features_col)])
+
+
 def _flat_stages(model: PipelineModel) -> list:
     out = []
     for s in model.stages:

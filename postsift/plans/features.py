@@ -9,6 +9,7 @@ Vector outputs are reported in long form, one row per stored entry.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,8 +134,7 @@ def _hashed_recipe() -> R.Recipe:
 def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row and block, term counts hashed into a fixed width (no fitting)."""
     recipe = _hashed_recipe()
-    featured = R.feature_pipeline(recipe).fit(labelled_posts(spark, data_dir).limit(0)).transform(
-        labelled_posts(spark, data_dir))
+    featured = R.fixed_pipeline(recipe).transform(labelled_posts(spark, data_dir))
     out = R.block_entries(featured, recipe.blocks, ["id"])
     return out.select("id", "block", "idx", F.col("value").alias("count"))
 
@@ -142,35 +142,39 @@ def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed text, description and hashtag blocks concatenated in that order."""
     recipe = _hashed_recipe()
-    posts = labelled_posts(spark, data_dir)
-    featured = R.feature_pipeline(recipe).fit(posts.limit(0)).transform(posts)
+    featured = R.fixed_pipeline(recipe).transform(labelled_posts(spark, data_dir))
     return R.recipe_entries(featured, recipe, [b.size for b in recipe.blocks], ["id"])
 
 
 def features_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary counts of text, description and hashtags (strip-first cleaning), one vector per post."""
     return recipe_features(spark, data_dir, R.counts_recipe())
 
 
 def features_ngram_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed counts of text, description, hashtags, text bigrams and description bigrams; no fitting."""
     recipe = R.ngram_hashed_recipe()
-    posts = labelled_posts(spark, data_dir)
-    featured = R.feature_pipeline(recipe).fit(posts.limit(0)).transform(posts)
+    featured = R.fixed_pipeline(recipe).transform(labelled_posts(spark, data_dir))
     return R.recipe_entries(featured, recipe, [b.size for b in recipe.blocks], ["id"])
 
 
 def features_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary counts of text, description, hashtags and both fields' bigrams, fitted on training rows."""
     return recipe_features(spark, data_dir, R.ngram_counts_recipe())
 
 
 def features_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed TF-IDF of text and of description, then hashed hashtag counts without IDF."""
     return recipe_features(spark, data_dir, R.tfidf_recipe())
 
 
 def features_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word vectors of text and of description (minimum count 3), then hashed hashtag counts."""
     return recipe_features(spark, data_dir, R.word2vec_recipe())
 
 
 def features_ngram_text_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bigram and term counts of text and description (lower-first cleaning); no hashtags."""
     return recipe_features(spark, data_dir, R.ngram_text_only_recipe())
 
 
@@ -208,7 +212,6 @@ def word2vec(spark: SparkSession, data_dir: str, vector_size: int = 100, min_cou
     """Word vectors trained on the training rows' text terms; each post is the mean of its words."""
     recipe = R.Recipe([R.Block("text", R.TEXT, "word2vec", vector_size, min_count=min_count)], cleaning="lower_first")
     _, featured = fitted_recipe(spark, data_dir, recipe)
-    from pyspark.ml.functions import vector_to_array
     return featured.select("id", vector_to_array(recipe.blocks[0].output).alias("vector"))
 
 
