@@ -43,3 +43,17 @@ def run_available(writer_df: DataFrame, checkpoint: str, foreach_batch=None, sin
     if processing_time is None:
         q.awaitTermination()
     return q
+
+
+def stop_gracefully(query, poll_seconds: float = 0.5, timeout_seconds: float = 600.0) -> None:
+    """Stop a running stream between micro-batches, never in the middle of one.
+
+    The next start from the same checkpoint resumes exactly after the last
+    committed micro-batch.
+    """
+    import time
+
+    deadline = time.monotonic() + timeout_seconds
+    while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < deadline:
+        time.sleep(poll_seconds)
+    query.stop()

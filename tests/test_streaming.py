@@ -121,3 +121,21 @@ def test_dedupe_keeps_first_delivery_across_restarts(spark, tmp_path):
     assert read_first_deliveries(spark, out).count() == 3
     put("3.json", [("y", 9, 50)])
     assert len(run()) == 3 and read_first_deliveries(spark, out).count() == 3
+
+
+def test_service_stops_between_batches_and_resumes(spark, tmp_path):
+    from postsift.streaming.runner import stop_gracefully
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    model = _model(spark)
+    _write(src, "f1.json", [("1", "cluster nodes", "en"), ("2", "gin olive", "en")], 0)
+    cfg = C.ClassifyConfig(out=out, threshold=0.67, cap=20, english_only=True, tracked_only=False)
+    stream = spark.readStream.schema(LIVE_SCHEMA).json(src)
+    query = run_available(stream, f"{out}/checkpoint", foreach_batch=C.batch_writer(model, cfg, None),
+                          processing_time="1 second")
+    query.processAllAvailable()
+    stop_gracefully(query)
+    assert not query.isActive
+    assert [r.id for r in C.read_outbox(spark, out).collect()] == ["1"]
+    _write(src, "f2.json", [("3", "cluster replica", "en")], 1)
+    _run(spark, src, out, model)
+    assert sorted(r.id for r in C.read_outbox(spark, out).collect()) == ["1", "3"]
