@@ -318,3 +318,45 @@ def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model.write().overwrite().save(path)
     loaded = PipelineModel.load(path)
     return M.score(loaded, live_posts(spark, data_dir), THRESHOLD, ["id", "received_at"])
+
+
+# Out-of-fold naive Bayes in SQL: per fold f, vocabulary and weights from the
+# training rows outside f, scores for the rows inside f, pooled and swept.
+OUT_OF_FOLD_THRESHOLD_SQL = f"""WITH {S.LABELLED_CTE},
+train AS (SELECT *, bucket % 8 AS fold FROM posts WHERE split = 'train' AND label IN (0, 1)),
+folds AS (SELECT unnest(range(8)) AS f),
+fit_rows AS (SELECT fo.f, t.rid, t.label, t.text_terms FROM folds fo JOIN train t ON t.fold <> fo.f),
+fit_terms AS (SELECT f, rid, label, unnest(text_terms) AS term FROM fit_rows),
+stats AS (SELECT f, term, count(*) AS occ, count(DISTINCT rid) AS df FROM fit_terms GROUP BY f, term),
+vocab AS (SELECT f, term FROM (SELECT *, row_number() OVER (PARTITION BY f ORDER BY occ DESC, term) AS rn
+                               FROM stats WHERE df >= 2) WHERE rn <= 3500),
+v_size AS (SELECT fo.f, (SELECT count(*) FROM vocab v WHERE v.f = fo.f) AS v FROM folds fo),
+class_rows AS (SELECT fo.f, c.label, (SELECT count(*) FROM fit_rows r WHERE r.f = fo.f AND r.label = c.label) AS n,
+                      (SELECT count(*) FROM fit_rows r WHERE r.f = fo.f) AS total
+               FROM folds fo, (VALUES (0), (1)) c(label)),
+term_counts AS (SELECT t.f, t.label, t.term, count(*) AS n_ct FROM fit_terms t JOIN vocab v USING (f, term)
+                GROUP BY t.f, t.label, t.term),
+class_totals AS (SELECT cr.f, cr.label, coalesce((SELECT sum(n_ct) FROM term_counts tc
+                   WHERE tc.f = cr.f AND tc.label = cr.label), 0) AS n_c FROM class_rows cr),
+diffs AS (SELECT v.f, v.term,
+            ln((coalesce(t1.n_ct, 0) + 1.0) / (c1.n_c + vs.v)) - ln((coalesce(t0.n_ct, 0) + 1.0) / (c0.n_c + vs.v)) AS d
+          FROM vocab v JOIN v_size vs USING (f)
+          JOIN class_totals c1 ON c1.f = v.f AND c1.label = 1 JOIN class_totals c0 ON c0.f = v.f AND c0.label = 0
+          LEFT JOIN term_counts t1 ON t1.f = v.f AND t1.label = 1 AND t1.term = v.term
+          LEFT JOIN term_counts t0 ON t0.f = v.f AND t0.label = 0 AND t0.term = v.term),
+priors AS (SELECT c1.f, ln((c1.n + 1.0) / (c1.total + 2.0)) - ln((c0.n + 1.0) / (c0.total + 2.0)) AS d
+           FROM class_rows c1 JOIN class_rows c0 ON c0.f = c1.f AND c0.label = 0 WHERE c1.label = 1),
+held_terms AS (SELECT rid, fold AS f, unnest(text_terms) AS term FROM train),
+scores AS (SELECT t.rid, t.label, p.d + coalesce((SELECT sum(x.d) FROM held_terms h JOIN diffs x ON x.f = h.f AND x.term = h.term
+                                                   WHERE h.rid = t.rid), 0) AS log_odds
+           FROM train t JOIN priors p ON p.f = t.fold),
+grid AS (SELECT unnest([0.5, 0.55, 0.6, 0.65, 0.7, 0.75, 0.8, 0.85]::DOUBLE[]) AS threshold),
+counts AS (SELECT threshold,
+  count(*) FILTER (WHERE label = 1 AND 1 / (1 + exp(-log_odds)) > threshold) AS tp,
+  count(*) FILTER (WHERE label = 0 AND 1 / (1 + exp(-log_odds)) > threshold) AS fp,
+  count(*) FILTER (WHERE label = 0 AND NOT 1 / (1 + exp(-log_odds)) > threshold) AS tn,
+  count(*) FILTER (WHERE label = 1 AND NOT 1 / (1 + exp(-log_odds)) > threshold) AS fn
+  FROM grid, scores GROUP BY threshold),
+rated AS (SELECT *, CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn)::DOUBLE END AS f1 FROM counts)
+SELECT threshold, tp, fp, tn, fn, f1,
+  row_number() OVER (ORDER BY f1 DESC NULLS LAST, threshold) = 1 AS chosen FROM rated"""
