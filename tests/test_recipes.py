@@ -97,3 +97,21 @@ def test_quarantine_summary_accounts_for_every_bad_line(spark, sf_small):
     assert summary == ingest.quarantine_bad_posts(spark, sf_small).count()
     cols, rows = duckdb_rows("SELECT count(*) FROM feed_lines", sf_small)
     assert summary < rows[0][0]
+
+
+def test_feature_search_prefixes_equal_direct_fits(spark, sf_small):
+    from postsift.operators.vocabulary import fit_vocabulary
+    from postsift.plans.search import feature_and_model_search
+    posts = corpus.labelled_posts(spark, sf_small)
+    report, pipeline = feature_and_model_search(posts, text_vocabs=(20, 60), thresholds=(0.5, 0.67))
+    rows = report.collect()
+    assert len(rows) == 4 and sum(r.is_best for r in rows) == 1
+    best = next(r for r in rows if r.is_best)
+    assert all(r.f1 is None or best.f1 >= r.f1 for r in rows)
+    train = R.term_stages(R.Recipe([R.Block("text", R.TEXT, "counts", 20)]))
+    from pyspark.ml import PipelineModel
+    terms = PipelineModel(train).transform(P.training_rows(posts))
+    direct = [r.term for r in fit_vocabulary(terms, {"t": "terms_text_1"}, {"t": 20}).orderBy("rank").collect()]
+    larger = [r.term for r in fit_vocabulary(terms, {"t": "terms_text_1"}, {"t": 60}).orderBy("rank").collect()]
+    assert direct == larger[:20]
+    assert pipeline.transform(posts).select("prediction").count() == posts.count()
