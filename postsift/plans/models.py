@@ -17,6 +17,7 @@ from postsift.operators import evaluation as E
 from postsift.operators import models as M
 from postsift.operators import posts as P
 from postsift.operators import recipes as R
+from postsift.operators import search as X
 from postsift.plans import sqltext as S
 from postsift.plans.corpus import labelled_posts
 from postsift.schemas import POST_COLUMNS
@@ -260,6 +261,7 @@ def compare_models_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
         cm = with_metrics(E.confusion_matrix(scored, THRESHOLD), ["f1"])
         row = E.with_auc(cm, E.roc_auc_value(scored)[2]).select(
             F.lit(family).alias("family"), "tp", "fp", "tn", "fn", "f1", "auc")
+        row = X.small_result(row, scored)
         out = row if out is None else out.unionByName(row)
     return out
 
