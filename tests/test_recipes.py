@@ -115,3 +115,16 @@ def test_feature_search_prefixes_equal_direct_fits(spark, sf_small):
     larger = [r.term for r in fit_vocabulary(terms, {"t": "terms_text_1"}, {"t": 60}).orderBy("rank").collect()]
     assert direct == larger[:20]
     assert pipeline.transform(posts).select("prediction").count() == posts.count()
+
+
+def test_search_report_rerun_overwrites_its_partition(spark, sf_small):
+    from postsift.plans.search import write_search_report
+    from postsift.session import new_run_dir
+    out = new_run_dir(spark, "report")
+    first_df = write_search_report(spark, sf_small, out=out)
+    other = spark.createDataFrame(first_df.collect(), first_df.schema).withColumn("feature_set", F.lit("other"))
+    other.limit(1).write.mode("append").partitionBy("feature_set").parquet(out)
+    first = first_df.where("feature_set = 'text_counts'").count()
+    second = write_search_report(spark, sf_small, out=out).where("feature_set = 'text_counts'").count()
+    assert first == second == 8
+    assert spark.read.parquet(out).where("feature_set = 'other'").count() == 1
