@@ -128,3 +128,22 @@ def test_search_report_rerun_overwrites_its_partition(spark, sf_small):
     second = write_search_report(spark, sf_small, out=out).where("feature_set = 'text_counts'").count()
     assert first == second == 8
     assert spark.read.parquet(out).where("feature_set = 'other'").count() == 1
+
+
+def test_cross_validation_picks_by_auc_and_thresholds_out_of_fold(spark, sf_small, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from postsift.operators import evaluation as E
+    from postsift.plans.search import cross_validation
+    posts = corpus.labelled_posts(spark, sf_small)
+    report, model, threshold = cross_validation(posts, k=3, reg_params=(0.1, 0.4), parallelism=2)
+    rows = report.orderBy("candidate_id").collect()
+    assert len(rows) == 2 and sum(r.best for r in rows) == 1
+    best = next(r for r in rows if r.best)
+    assert best.mean_auc == max(r.mean_auc for r in rows)
+    assert threshold in E.DEFAULT_THRESHOLDS and best.threshold == threshold
+    assert best.tp + best.fp + best.tn + best.fn == P.holdout_rows(posts).count()
+    path = str(tmp_path / "cv-model")
+    model.write().overwrite().save(path)
+    again = PipelineModel.load(path).transform(P.holdout_rows(posts)).select("prediction").count()
+    assert again == P.holdout_rows(posts).count()
