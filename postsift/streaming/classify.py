@@ -101,7 +101,7 @@ def batch_writer(model: PipelineModel, cfg: ClassifyConfig, terms: DataFrame | N
         _write(scored.withColumn("epoch", epoch), f"{cfg.out}/scored", ["epoch"])
         positives = scored.where(F.col("probability") > F.lit(cfg.threshold))
         _write(batch_counts(flagged, scored, cfg).withColumn("epoch", epoch), f"{cfg.out}/counts", ["epoch"])
-        top = top_per_batch(positives, cfg.cap).withColumn("epoch", F.lit(int(epoch_id)).cast("bigint"))
+        top = top_per_batch(positives, cfg.cap).withColumn("epoch", epoch)
         top = top.persist()
         # Distinct batch ids of one micro-batch: a few minutes of event time.
         touched = sorted(r["batch_id"] for r in top.select("batch_id").distinct().collect())
