@@ -117,3 +117,14 @@ def test_array_file_layout(spark, tmp_path):
     assert flat.count() == 6
     with pytest.raises(ValueError):
         feed.read_feed_files(spark, str(tmp_path), layout="xml")
+
+
+def test_labelled_ingest_writes_every_good_post_once(spark, sf_small):
+    from postsift.plans import ingest
+    written = ingest.ingest_labelled_posts(spark, sf_small)
+    assert written.columns == ["source_file", "line_no", "element", "id", "text", "favorite_count", "hashtags",
+                               "urls", "retweet_count", "user_followers", "user_friends_count", "user_description",
+                               "label", "lang"]
+    keys = [(r.source_file, r.line_no, r.element) for r in written.select("source_file", "line_no", "element").collect()]
+    assert len(keys) == len(set(keys)) == ingest.read_posts(spark, sf_small).count()
+    assert written.where("label IS NULL OR favorite_count IS NULL OR hashtags IS NULL").count() == 0
