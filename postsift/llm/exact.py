@@ -79,7 +79,8 @@ def _merge_equal(rows: pa.Table) -> pa.Table:
     copies = np.bincount(codes, rows["_copies"].to_numpy()).astype(np.int64)
     kept = order[last]
     merged = rows.take(pa.array(kept))
-    return merged.set_column(merged.column_names.index("_copies"), "_copies", pa.array(copies[codes[kept]]))
+    place = merged.column_names.index("_copies")
+    return merged.set_column(place, merged.schema.field(place), pa.array(copies[codes[kept]]))
 
 
 def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
