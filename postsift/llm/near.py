@@ -27,13 +27,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsift.llm import texts
 from postsift.llm.groups import components
 from postsift.llm.tables import stored
-from postsift.llm.windows import LAST_ID, keyed
+from postsift.llm.windows import LAST_ID
 
 SHINGLE = 5
 BANDS, ROWS = 20, 4
@@ -191,9 +191,15 @@ def _confirmed_links(percent: int):
     return confirm
 
 
+def _row_key() -> Column:
+    """Tells rows apart, also where a ``doc_id`` is null or repeated."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Per document ``_key, doc_id, n_shingles, component_id, kept``; texts are linked from ``percent`` % similarity on."""
-    rows = keyed(documents)
+    text = F.coalesce("text", F.lit(""))
+    rows = documents.select(_row_key().alias("_key"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("_id"), text.alias("text"))
     profile = stored(rows.select("_key", "_id", "text").mapInArrow(
         _profile, "_key long, _id long, n_shingles long, digest binary, bands array<long>, sketch binary, samples long"), "near-profiles")
     full = profile.where("n_shingles > 0")
@@ -227,5 +233,4 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
 def distinct_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, with its own columns."""
     kept = near_duplicate_groups(documents, percent).where("kept").select(F.col("_key").alias("_kept_key"))
-    key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
-    return documents.join(kept, key == F.col("_kept_key"), "left_semi")
+    return documents.join(kept, _row_key() == F.col("_kept_key"), "left_semi")

@@ -58,7 +58,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
         for batch in batches:
             for piece in texts.pieces(batch, "text"):
                 bounds, _, pack = reader.read(piece.column("text"))
-                gone = windows.covered_items(piece.column("starts").to_pylist(), piece.column("counts").to_pylist(), bounds, length)
+                gone = windows.covered_items(piece, bounds, length)
                 sums = np.append(0, np.cumsum(gone))
                 removed = sums[bounds[1:]] - sums[bounds[:-1]]
                 words = pack(np.flatnonzero(~gone), np.ones(int((~gone).sum()), np.int64))

@@ -68,7 +68,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
         for batch in batches:
             for piece in texts.pieces(batch, "text"):
                 data, bounds = texts.utf8(piece.column("text"))
-                gone = windows.covered_items(piece.column("starts").to_pylist(), piece.column("counts").to_pylist(), bounds, length)
+                gone = windows.covered_items(piece, bounds, length)
                 before = np.append(False, gone[:-1])
                 before[bounds[:-1][bounds[:-1] < len(gone)]] = False
                 sums, spans = np.append(0, np.cumsum(gone)), np.append(0, np.cumsum(gone & ~before))

@@ -29,6 +29,8 @@ from postsift.llm import texts
 
 STEP = 1 << 17
 LAST_ID = 2**63 - 1
+KINDS = {"minimisers": np.uint64, "ids": np.int64, "known": np.int8, "checks": np.int32, "starts": np.int64, "counts": np.int64, "sizes": np.int64}
+_CODEC = pa.Codec("zstd", 1)
 
 
 def window_runs(size: int, bounds: np.ndarray, length: int, gram: int,
@@ -98,150 +100,160 @@ class Reader:
         raise NotImplementedError
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes first, which brings the high bytes of small numbers together."""
+    return _CODEC.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).data, asbytes=True)
+
+
 def _packed(owner: np.ndarray, owners: int, columns: dict[str, np.ndarray], strings: pa.Array | None = None) -> pa.RecordBatch:
-    """One row per owner, with the owner's share of every column as bytes."""
+    """One row per owner: its number of entries, and its share of every column as compressed bytes."""
     order = np.argsort(owner, kind="stable")
     cuts = np.searchsorted(owner[order], np.arange(owners + 1))
     filled = np.flatnonzero(np.diff(cuts))
-    arrays = {name: values[order] for name, values in columns.items()}
-    fields = [pa.array(filled.astype(np.int32))]
-    names = ["owner", *columns]
-    for values in arrays.values():
-        fields.append(pa.array([values[cuts[k]:cuts[k + 1]].tobytes() for k in filled], pa.binary()))
+    fields, names = [pa.array(filled.astype(np.int32)), pa.array(np.diff(cuts)[filled])], ["owner", "entries", *columns]
+    for name, values in columns.items():
+        ordered = values.astype(KINDS[name])[order]
+        fields.append(pa.array([_squeezed(ordered[cuts[k]:cuts[k + 1]]) for k in filled], pa.binary()))
     if strings is not None:
         data, bounds = texts.utf8(strings)
         sizes = np.diff(bounds)[order]
         body, ends = data[texts.ranges(bounds[:-1][order], sizes)], np.append(0, np.cumsum(sizes))
-        fields += [pa.array([sizes[cuts[k]:cuts[k + 1]].tobytes() for k in filled], pa.binary()),
-                   pa.array([body[ends[cuts[k]]:ends[cuts[k + 1]]].tobytes() for k in filled], pa.binary())]
+        fields += [pa.array([_squeezed(sizes[cuts[k]:cuts[k + 1]]) for k in filled], pa.binary()),
+                   pa.array([_CODEC.compress(body[ends[cuts[k]]:ends[cuts[k + 1]]].data, asbytes=True) for k in filled], pa.binary())]
         names += ["sizes", "strings"]
     return pa.record_batch(fields, names)
 
 
-def _by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, bytes]]:
-    """Join the packed columns of each owner's rows, which arrive sorted by owner."""
+def _by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """The unpacked columns of each owner, whose rows arrive sorted by owner."""
     held, current = {}, None
     for batch in batches:
         for row in batch.to_pylist():
             if row["owner"] != current and current is not None:
-                yield {name: b"".join(parts) for name, parts in held.items()}
+                yield {name: np.concatenate(parts) for name, parts in held.items()}
                 held = {}
-            current = row.pop("owner")
-            for name, value in row.items():
-                held.setdefault(name, []).append(value)
+            current, entries = row.pop("owner"), row.pop("entries")
+            for name, kind in KINDS.items():
+                if name in row:
+                    size = np.dtype(kind).itemsize
+                    planes = np.frombuffer(_CODEC.decompress(row[name], entries * size), np.uint8).reshape(size, entries)
+                    held.setdefault(name, []).append(np.ascontiguousarray(planes.T).view(kind).ravel())
+            if "strings" in row:
+                held.setdefault("strings", []).append(np.frombuffer(_CODEC.decompress(row["strings"], int(held["sizes"][-1].sum())), np.uint8))
     if current is not None:
-        yield {name: b"".join(parts) for name, parts in held.items()}
+        yield {name: np.concatenate(parts) for name, parts in held.items()}
 
 
-def _by_document(keys: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """One row per document key, with its share of every column as bytes."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    offsets = np.append(starts, len(keys))
+def _by_document(ids: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """One row per document id, with its share of every column as bytes."""
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else np.zeros(0, np.int64)
+    offsets = np.append(starts, len(ids))
     packed = [pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer((offsets * values.itemsize).astype(np.int64)), pa.py_buffer(values[order])])
               .cast(pa.binary()) for values in columns.values()]
-    yield pa.record_batch([pa.array(keys[starts].astype(np.int64)), *packed], ["_key", *columns])
+    yield pa.record_batch([pa.array(ids[starts]), *packed], ["_id", *columns])
 
 
 def earlier_windows(documents: DataFrame, reader: Reader) -> DataFrame:
-    """``documents`` (``_key, _id, text``) with ``starts`` and ``counts``, packed lists of int64, or null.
+    """``documents`` (``_id, _check, text``) with ``checks, starts, counts``, lists of packed numbers, or null.
 
-    They list the windows that also start in a document with a smaller ``_id``. ``_key`` identifies a row.
+    They list the windows that also start in a document with a smaller ``_id``. Where several texts
+    have one ``_id``, a text's own windows are those whose check equals its ``_check``.
     """
     owners = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def runs(piece: pa.RecordBatch):
+        bounds, hash_grams, pack = reader.read(piece.column("text"))
+        starts, counts, minimisers = window_runs(int(bounds[-1]), bounds, reader.length, reader.gram, hash_grams)
+        return bounds, pack, starts, counts, minimisers >> np.uint64(16), np.searchsorted(bounds, starts, side="right") - 1
+
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
             for piece in texts.pieces(batch, "text"):
-                bounds, hash_grams, _ = reader.read(piece.column("text"))
-                starts, _, minimisers = window_runs(int(bounds[-1]), bounds, reader.length, reader.gram, hash_grams)
-                found.append((minimisers, piece.column("_key").to_numpy()[np.searchsorted(bounds, starts, side="right") - 1]))
-            minimisers, keys = (np.concatenate([f[k] for f in found]) for k in (0, 1)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-            order = np.lexsort((keys, minimisers))
-            minimisers, keys = minimisers[order], keys[order]
-            new = np.ones(len(keys), bool)
-            new[1:] = (minimisers[1:] != minimisers[:-1]) | (keys[1:] != keys[:-1])
-            minimisers, keys = minimisers[new], keys[new]
-            first = np.ones(len(keys), bool)
+                *_, minimisers, document = runs(piece)
+                found.append((minimisers, piece.column("_id").to_numpy()[document]))
+            minimisers, ids = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+            order = np.lexsort((ids, minimisers))
+            minimisers, ids = minimisers[order], ids[order]
+            new = np.ones(len(ids), bool)
+            new[1:] = (minimisers[1:] != minimisers[:-1]) | (ids[1:] != ids[:-1])
+            minimisers, ids = minimisers[new], ids[new]
+            first = np.ones(len(ids), bool)
             first[1:] = minimisers[1:] != minimisers[:-1]
             alone = first & np.append(first[1:], True)
-            # Where documents of this batch share a minimiser, one entry without a document asks for the others.
-            asks = np.flatnonzero(first)
+            # Where documents of this batch share a minimiser, one entry tells the others of it and needs no answer.
+            asks, answered = np.flatnonzero(first), np.flatnonzero(~alone)
             yield _packed((minimisers[asks] % np.uint64(owners)).astype(np.int64), owners,
-                          {"minimisers": minimisers[asks], "keys": np.where(alone[asks], keys[asks], 0), "known": alone[asks].astype(np.int8)})
-            answered = np.flatnonzero(~alone)
-            yield _packed(keys[answered] % owners, owners, {"minimisers": minimisers[answered], "keys": keys[answered],
-                                                            "known": np.full(len(answered), 2, np.int8)})
+                          {"minimisers": minimisers[asks], "ids": np.where(alone[asks], ids[asks], 0), "known": alone[asks]})
+            yield _packed(ids[answered] % owners, owners, {"minimisers": minimisers[answered], "ids": ids[answered], "known": np.full(len(answered), 2)})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for share in _by_owner(batches):
-            minimisers, keys, known = (np.frombuffer(share[name], kind) for name, kind in (("minimisers", np.uint64), ("keys", np.int64), ("known", np.int8)))
+            minimisers, ids, known = share["minimisers"], share["ids"], share["known"]
             settled = known == 2
             order = np.argsort(minimisers[~settled], kind="stable")
-            asked, asking, single = minimisers[~settled][order], keys[~settled][order], known[~settled][order] == 1
+            asked, asking, single = minimisers[~settled][order], ids[~settled][order], known[~settled][order] == 1
             same = asked[1:] == asked[:-1]
             shared = single & (np.append(False, same) | np.append(same, False)) if len(asked) else single
-            yield from _by_document(np.append(keys[settled], asking[shared]), {"shared": np.append(minimisers[settled], asked[shared])})
+            # The low half tells a batch's shared minimisers from nearly all others; a mistaken one is only compared in vain.
+            yield from _by_document(np.append(ids[settled], asking[shared]), {"shared": np.append(minimisers[settled], asked[shared]).astype(np.uint32)})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = np.unique(np.frombuffer(b"".join(part for parts in batch.column("shared").to_pylist() for part in parts), np.uint64))
+            wanted = np.unique(np.frombuffer(b"".join(part for parts in batch.column("shared").to_pylist() for part in parts), np.uint32))
             for piece in texts.pieces(batch, "text"):
-                bounds, hash_grams, pack = reader.read(piece.column("text"))
-                starts, counts, minimisers = window_runs(int(bounds[-1]), bounds, reader.length, reader.gram, hash_grams)
-                at = np.minimum(np.searchsorted(wanted, minimisers), len(wanted) - 1)
-                kept = np.flatnonzero(wanted[at] == minimisers)
-                starts, counts, minimisers = starts[kept], counts[kept], minimisers[kept]
-                document = np.searchsorted(bounds, starts, side="right") - 1
-                ids, keys = piece.column("_id").to_numpy()[document], piece.column("_key").to_numpy()[document]
+                bounds, pack, starts, counts, minimisers, document = runs(piece)
+                low = minimisers.astype(np.uint32)
+                kept = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, low), len(wanted) - 1)] == low)
+                starts, counts, minimisers, document = starts[kept], counts[kept], minimisers[kept], document[kept]
+                ids = piece.column("_id").to_numpy()[document]
                 strings = pack(starts, counts + reader.length - 1)
-                entries = {"ids": ids, "keys": keys, "starts": starts - bounds[document], "counts": counts}
-                earliest, behind = _earliest(strings, ids)
+                entries = {"ids": ids, "checks": piece.column("_check").to_numpy()[document], "starts": starts - bounds[document], "counts": counts}
+                front = _earliest(strings, ids)
+                earliest, settled = np.flatnonzero(front), np.flatnonzero(~front)
                 yield _packed((minimisers[earliest] % np.uint64(owners)).astype(np.int64), owners,
                               {name: values[earliest] for name, values in entries.items()}, strings.take(pa.array(earliest)))
                 # An equal string of an earlier document is in this very batch: nothing is left to compare.
-                settled = np.flatnonzero(behind)
                 entries["counts"] = -counts
-                yield _packed(keys[settled] % owners, owners, {name: values[settled] for name, values in entries.items()},
+                yield _packed(ids[settled] % owners, owners, {name: values[settled] for name, values in entries.items()},
                               pa.array([b""] * len(settled), pa.large_binary()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for share in _by_owner(batches):
-            ids, keys, starts, counts, sizes = (np.frombuffer(share[name], np.int64) for name in ("ids", "keys", "starts", "counts", "sizes"))
-            offsets = np.append(0, np.cumsum(sizes))
-            strings = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(share["strings"])])
+            ids, checks, starts, counts = (share[name] for name in ("ids", "checks", "starts", "counts"))
+            offsets = np.append(0, np.cumsum(share["sizes"]))
+            strings = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(share["strings"])])
             settled = counts < 0
             open_rows = np.flatnonzero(~settled)
-            earliest, behind = _earliest(strings.take(pa.array(open_rows)), ids[open_rows])
-            whole = np.append(np.flatnonzero(settled), open_rows[behind])
-            row, start, count = _earlier_parts(reader, strings, ids, counts, open_rows[earliest])
-            yield from _by_document(np.append(keys[whole], keys[row]), {"starts": np.append(starts[whole], starts[row] + start),
-                                                                       "counts": np.append(np.abs(counts[whole]), count)})
+            front = _earliest(strings.take(pa.array(open_rows)), ids[open_rows])
+            whole = np.append(np.flatnonzero(settled), open_rows[~front])
+            row, start, count = _earlier_parts(reader, strings, ids, counts, open_rows[front])
+            rows = np.append(whole, row)
+            yield from _by_document(ids[rows], {"checks": checks[rows], "starts": np.append(starts[whole], starts[row] + start).astype(np.uint32),
+                                                "counts": np.append(np.abs(counts[whole]), count).astype(np.uint32)})
 
     def owned(sent: DataFrame) -> DataFrame:
         return sent.repartition("owner").sortWithinPartitions("owner")
 
-    shared = (owned(documents.select("_key", "text").mapInArrow(report, "owner int, minimisers binary, keys binary, known binary"))
-              .mapInArrow(answer, "_key long, shared binary").groupBy("_key").agg(F.collect_list("shared").alias("shared")))
-    sent = documents.join(shared, "_key").mapInArrow(
-        send, "owner int, ids binary, keys binary, starts binary, counts binary, sizes binary, strings binary")
-    covered = (owned(sent).mapInArrow(compare, "_key long, starts binary, counts binary").groupBy("_key")
-               .agg(F.collect_list("starts").alias("starts"), F.collect_list("counts").alias("counts")))
-    return documents.join(covered, "_key", "left")
+    shared = (owned(documents.select("_id", "_check", "text").mapInArrow(report, "owner int, entries long, minimisers binary, ids binary, known binary"))
+              .mapInArrow(answer, "_id long, shared binary").groupBy("_id").agg(F.collect_list("shared").alias("shared")))
+    sent = documents.join(shared, "_id").mapInArrow(
+        send, "owner int, entries long, ids binary, checks binary, starts binary, counts binary, sizes binary, strings binary")
+    covered = (owned(sent).mapInArrow(compare, "_id long, checks binary, starts binary, counts binary").groupBy("_id")
+               .agg(*[F.collect_list(name).alias(name) for name in ("checks", "starts", "counts")]))
+    return documents.join(covered, "_id", "left")
 
 
-def _earliest(strings: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of equal strings, the row with the smallest id; and for every row whether its string has a smaller id elsewhere."""
+def _earliest(strings: pa.Array, ids: np.ndarray) -> np.ndarray:
+    """For every row, whether it has the smallest id among the rows with an equal string; one document can have several."""
     if not len(ids):
-        return np.zeros(0, np.int64), np.zeros(0, bool)
+        return np.zeros(0, bool)
     codes = strings.dictionary_encode().indices.to_numpy()
-    order = np.lexsort((ids, codes))
-    first = np.flatnonzero(np.append(True, codes[order][1:] != codes[order][:-1]))
-    smallest = np.empty(len(first), np.int64)
-    smallest[codes[order[first]]] = ids[order[first]]
-    return order[first], ids > smallest[codes]
+    smallest = np.full(int(codes.max()) + 1, LAST_ID)
+    np.minimum.at(smallest, codes, ids)
+    return ids == smallest[codes]
 
 
 def _earlier_parts(reader: Reader, strings: pa.Array, ids: np.ndarray, counts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -264,19 +276,21 @@ def _earlier_parts(reader: Reader, strings: pa.Array, ids: np.ndarray, counts: n
     return rows[owner[begin]], positions[begin] - bounds[:-1][owner[begin]], np.diff(np.append(first, len(earlier)))
 
 
-def covered_items(starts: list[list[bytes]], counts: list[list[bytes]], bounds: np.ndarray, length: int) -> np.ndarray:
-    """Mark every item under the listed windows of each text; ``bounds`` are the texts' offsets in items."""
+def covered_items(piece: pa.RecordBatch, bounds: np.ndarray, length: int) -> np.ndarray:
+    """Mark every item under the windows that ``earlier_windows`` lists; ``bounds`` are the texts' offsets in items."""
     changes = np.zeros(int(bounds[-1]) + 1, np.int32)
-    for offset, begins, sizes in zip(bounds[:-1].tolist(), starts, counts, strict=True):
-        if begins:
-            begin = np.frombuffer(b"".join(begins), np.int64) + offset
+    lists = [piece.column(name).to_pylist() for name in ("_check", "checks", "starts", "counts")]
+    for offset, check, checks, starts, counts in zip(bounds[:-1].tolist(), *lists, strict=True):
+        if checks:
+            own = np.frombuffer(b"".join(checks), np.int32) == check
+            begin = np.frombuffer(b"".join(starts), np.uint32)[own].astype(np.int64) + offset
             np.add.at(changes, begin, 1)
-            np.add.at(changes, begin + np.frombuffer(b"".join(sizes), np.int64) + length - 1, -1)
+            np.add.at(changes, begin + np.frombuffer(b"".join(counts), np.uint32)[own] + length - 1, -1)
     return np.cumsum(changes[:-1]) > 0
 
 
 def keyed(documents: DataFrame) -> DataFrame:
-    """``_key, _id, doc_id, text``: a null text is empty, and a null id comes after all others."""
+    """``_id, _check, doc_id, text``: a null text is empty, and a null id comes after all others."""
     text = F.coalesce("text", F.lit(""))
-    return documents.select(F.xxhash64("doc_id", text).alias("_key"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("_id"),
+    return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("_id"), F.hash(text).alias("_check"),
                             "doc_id", text.alias("text"))
