@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsift.llm.tables import stored
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node, label`` for every node of ``links`` (``a, b``); nodes share a label if links connect them.
 
     In each round every node joins its lowest neighbour in a random order, which at least halves the
-    nodes left on average, so a chain of n nodes takes some log n rounds. Links never leave the executors.
+    nodes left on average, so a chain of n nodes takes some log n rounds. Links never leave the executors. Every
+    round is written to the work folder, which keeps plans short.
     """
-    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).where("a <> b").distinct().checkpoint()
+    both = stored(links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).where("a <> b").distinct(), "links")
     labels = both.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct()
     while not both.isEmpty():
         order = F.struct(F.xxhash64("b"), F.col("b"))
-        moves = (both.groupBy("a").agg(F.min(order).alias("lowest"))
-                 .where(F.col("lowest") < F.struct(F.xxhash64("a"), F.col("a"))).select("a", F.col("lowest.b").alias("to")).checkpoint())
+        moves = stored(both.groupBy("a").agg(F.min(order).alias("lowest"))
+                       .where(F.col("lowest") < F.struct(F.xxhash64("a"), F.col("a"))).select(F.col("a").alias("from"), F.col("lowest.b").alias("to")), "moves")
         for end in ("a", "b"):
-            step = moves.select(F.col("a").alias("from"), "to")
-            both = both.join(step, F.col(end) == F.col("from"), "left").withColumn(end, F.coalesce("to", end)).select("a", "b")
-        both = both.where("a <> b").distinct().checkpoint()
-        labels = (labels.join(moves, F.col("label") == F.col("a"), "left")
-                  .select("node", F.coalesce("to", "label").alias("label")).checkpoint())
+            both = both.join(moves, F.col(end) == F.col("from"), "left").withColumn(end, F.coalesce("to", end)).select("a", "b")
+        both = stored(both.where("a <> b").distinct(), "links")
+        labels = stored(labels.join(moves, F.col("label") == F.col("from"), "left")
+                        .select("node", F.coalesce("to", "label").alias("label")), "labels")
     return labels
