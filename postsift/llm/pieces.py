@@ -23,7 +23,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +34,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from postsift.llm.texts import ranges
+
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 
 
 class Pieces:
@@ -52,7 +56,7 @@ class Pieces:
         self.entries = {piece[:k]: (-math.inf, -1) for piece in self.ids for k in range(1, len(piece))}
         self.entries |= {piece: (self.scores[number], number) for piece, number in self.ids.items()}
         self.crosses = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        self.remembered: dict[str, list[int]] = {}
+        self.words = _Words(self._ids)
 
     @classmethod
     def load(cls, model_file: str) -> Pieces:
@@ -115,50 +119,73 @@ class Pieces:
             open_ends.add(starts[latest - done])
         return open_ends.pop()
 
-    def _ids(self, marked: str) -> list[int]:
-        result = []
+    def _ids(self, marked: str) -> Iterator[int]:
         for start, end, number in self.segment(marked):
             if number >= 0:
-                result.append(number)
+                yield number
             else:
-                result += [self.byte_ids[value] for value in marked[start:end].replace(SPACE, " ").encode("utf-8", "surrogatepass")]
-        return result
+                yield from (self.byte_ids[value] for value in marked[start:end].replace(SPACE, " ").encode("utf-8", "surrogatepass"))
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text; a space is added before it, as the vocabulary's first words have one."""
         if not text:
-            return []
-        result: list[int] = []
-        remembered = self.remembered
+            return np.zeros(0, np.int32)
+        literal = np.array([self.byte_ids[value] for value in SPACE.encode()], np.int32)
+        parts = []
         for k, plain in enumerate(text.split(SPACE)):
-            if k:
-                result += [self.byte_ids[value] for value in SPACE.encode()]
             marked = (SPACE if not k else "") + plain.replace(" ", SPACE)
-            for word in (marked,) if self.crosses else _WORD.findall(marked):
-                ids = remembered.get(word)
-                if ids is None:
-                    ids = self._ids(word)
-                    if len(word) <= 64:
-                        if len(remembered) >= REMEMBERED_WORDS:
-                            remembered.clear()
-                        remembered[word] = ids
-                result += ids
-        return result
-
-    def decode(self, ids: list[int]) -> str:
-        """The text that ``encode`` turned into these ids."""
-        texts = self.decoded_pieces
-        return b"".join([texts[number] for number in ids])[1:].decode("utf-8", "surrogatepass")
+            if k:
+                parts.append(literal)
+            if self.crosses:
+                parts.append(np.fromiter(self._ids(marked), np.int32))
+            else:
+                parts.append(self.words.ids(_WORD.findall(marked)))
+        return np.concatenate(parts)
 
-    @property
-    def decoded_pieces(self) -> list[bytes]:
-        """The bytes that each id stands for."""
-        if not hasattr(self, "_decoded"):
-            decoded = [piece.replace(SPACE, " ").encode("utf-8", "surrogatepass") for piece in self.texts]
-            for value, number in enumerate(self.byte_ids):
-                decoded[number] = bytes([value])
-            self._decoded = decoded
-        return self._decoded
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that ``encode`` turned into these ids."""
+        return self.decode_all(ids, np.array([0, len(ids)]))[0]
+
+    def decode_all(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The texts behind several runs of ids; ``bounds`` are the runs' offsets."""
+        data, offsets = self.piece_bytes
+        lengths = np.diff(offsets)[ids]
+        ends = np.append(0, np.cumsum(lengths))[bounds]
+        joined = data[ranges(offsets[ids], lengths)].tobytes()
+        # The first byte of a text is the space that encode() put before it.
+        return [joined[a + 1:b].decode("utf-8", "surrogatepass") for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+
+    @cached_property
+    def piece_bytes(self) -> tuple[np.ndarray, np.ndarray]:
+        """All ids' bytes in one array, and their offsets."""
+        decoded = [piece.replace(SPACE, " ").encode("utf-8", "surrogatepass") for piece in self.texts]
+        for value, number in enumerate(self.byte_ids):
+            decoded[number] = bytes([value])
+        return np.frombuffer(b"".join(decoded), np.uint8), np.append(0, np.cumsum([len(piece) for piece in decoded]))
+
+
+class _Words(dict):
+    """Remembers the ids of words; a missing word is segmented when it is first asked for."""
+
+    def __init__(self, segment: Callable[[str], Iterable[int]]):
+        super().__init__()
+        self.segment, self.flat, self.ends = segment, array("i"), array("q", [0])
+
+    def __missing__(self, word: str) -> int:
+        self.flat.extend(self.segment(word))
+        self.ends.append(len(self.flat))
+        self[word] = number = len(self.ends) - 2
+        return number
+
+    def ids(self, words: list[str]) -> np.ndarray:
+        """The ids of several words, joined."""
+        if len(self) > REMEMBERED_WORDS or len(self.flat) > 8 * REMEMBERED_WORDS:
+            self.clear()
+            self.flat, self.ends = array("i"), array("q", [0])
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        ends = np.frombuffer(self.ends, np.int64)
+        found = np.frombuffer(self.flat, np.int32)[ranges(ends[numbers], ends[numbers + 1] - ends[numbers])] if self.flat else np.zeros(0, np.int32)
+        return found
 
 
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
@@ -186,7 +213,7 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
-                lists = [None if text is None else np.array(vocabulary.encode(text), np.int32) for text in part.column("text").to_pylist()]
+                lists = [None if text is None else vocabulary.encode(text) for text in part.column("text").to_pylist()]
                 yield pa.record_batch([part.column("doc_id"), pa.array(lists, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     rows = documents.select("doc_id", "text")
@@ -198,14 +225,14 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     name = _ship(encoded, model_file)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _vocabulary(name).decoded_pieces
+        vocabulary = _vocabulary(name)
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
                 lists = part.column("ids")
-                numbers, bounds = lists.flatten().to_pylist(), np.cumsum(np.append(0, np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)))).astype(int)
-                joined = [None if not valid else b"".join([pieces[i] for i in numbers[a:b]])[1:].decode("utf-8", "surrogatepass")
-                          for valid, a, b in zip(lists.is_valid().to_pylist(), bounds[:-1], bounds[1:], strict=True)]
-                yield pa.record_batch([*part.columns, pa.array(joined, pa.string())], [*part.schema.names, "text"])
+                sizes = lists.value_lengths().fill_null(0).to_numpy()
+                decoded = vocabulary.decode_all(lists.flatten().to_numpy(), np.append(0, np.cumsum(sizes)))
+                texts = pa.array(decoded, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+                yield pa.record_batch([*part.columns, texts], [*part.schema.names, "text"])
 
     return encoded.mapInArrow(decode_batches, StructType([*encoded.schema.fields, StructField("text", StringType())]))
