@@ -210,7 +210,7 @@ def earlier_windows(documents: DataFrame, reader: Reader) -> DataFrame:
                 starts, counts, minimisers, document = starts[kept], counts[kept], minimisers[kept], document[kept]
                 ids = piece.column("_id").to_numpy()[document]
                 strings = pack(starts, counts + reader.length - 1)
-                entries = {"ids": ids, "checks": piece.column("_check").to_numpy()[document], "starts": starts - bounds[document], "counts": counts}
+                entries = {"minimisers": minimisers, "ids": ids, "checks": piece.column("_check").to_numpy()[document], "starts": starts - bounds[document], "counts": counts}
                 front = _earliest(strings, ids)
                 earliest, settled = np.flatnonzero(front), np.flatnonzero(~front)
                 yield _packed((minimisers[earliest] % np.uint64(owners)).astype(np.int64), owners,
@@ -229,7 +229,11 @@ def earlier_windows(documents: DataFrame, reader: Reader) -> DataFrame:
             open_rows = np.flatnonzero(~settled)
             front = _earliest(strings.take(pa.array(open_rows)), ids[open_rows])
             whole = np.append(np.flatnonzero(settled), open_rows[~front])
-            row, start, count = _earlier_parts(reader, strings, ids, counts, open_rows[front])
+            # Only strings whose minimiser another string has too can share a part of their windows.
+            rest = open_rows[front]
+            rest = rest[np.argsort(share["minimisers"][rest], kind="stable")]
+            same = share["minimisers"][rest][1:] == share["minimisers"][rest][:-1]
+            row, start, count = _earlier_parts(reader, strings, ids, counts, rest[np.append(False, same) | np.append(same, False)] if len(rest) else rest)
             rows = np.append(whole, row)
             yield from _by_document(ids[rows], {"checks": checks[rows], "starts": np.append(starts[whole], starts[row] + start).astype(np.uint32),
                                                 "counts": np.append(np.abs(counts[whole]), count).astype(np.uint32)})
@@ -240,7 +244,7 @@ def earlier_windows(documents: DataFrame, reader: Reader) -> DataFrame:
     shared = (owned(documents.select("_id", "_check", "text").mapInArrow(report, "owner int, entries long, minimisers binary, ids binary, known binary"))
               .mapInArrow(answer, "_id long, shared binary").groupBy("_id").agg(F.collect_list("shared").alias("shared")))
     sent = documents.join(shared, "_id").mapInArrow(
-        send, "owner int, entries long, ids binary, checks binary, starts binary, counts binary, sizes binary, strings binary")
+        send, "owner int, entries long, minimisers binary, ids binary, checks binary, starts binary, counts binary, sizes binary, strings binary")
     covered = (owned(sent).mapInArrow(compare, "_id long, checks binary, starts binary, counts binary").groupBy("_id")
                .agg(*[F.collect_list(name).alias(name) for name in ("checks", "starts", "counts")]))
     return documents.join(covered, "_id", "left")
