@@ -15,6 +15,8 @@ def components(links: DataFrame) -> DataFrame:
     nodes left on average, so a chain of n nodes takes some log n rounds. Links never leave the executors. Every
     round is written to the work folder, which keeps plans short.
     """
+    # The links are written once first: computed twice, they could differ, and every link must have its reverse.
+    links = stored(links.select("a", "b"), "links")
     both = stored(links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).where("a <> b").distinct(), "links")
     labels = both.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct()
     while not both.isEmpty():

@@ -85,8 +85,9 @@ def plan_copies(documents: DataFrame, seed: int = 20, **shares) -> DataFrame:
         part = F.col("_part")
         chance = part + F.least(part, 1 - part) * (F.col("_short") - F.col("_mean_short"))
         odds = (F.col("_random") / (1 - F.col("_random"))) * (1 - chance) / chance
+        fits = (F.col("size") > 0) & (F.col("size") <= part * F.col("source_size"))
         return (rows.join(plans, _same(F.col("source"), F.col("_source")))
-                .withColumn("_rank", F.when((chance > 0) & (F.col("size") > 0), F.floor(odds / (1 + odds) * 2.0**RANK_BITS))))
+                .withColumn("_rank", F.when((chance > 0) & fits, F.floor(odds / (1 + odds) * 2.0**RANK_BITS))))
 
     cuts = _cuts(ranked(slim), plans).checkpoint()
     # The place at the cut goes to the untaken document whose size comes closest to the room left.

@@ -207,8 +207,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     classes = profile.select("_key", "_id", "n_shingles", "digest").join(first, F.col("digest") == F.col("same_digest"), "left") \
         .select("_key", "_id", "n_shingles", F.coalesce(F.when(F.col("n_shingles") > 0, F.col("same_as")), "_key").alias("same_as"))
     sets = full.join(first.select("same_as"), F.col("_key") == F.col("same_as"), "left_semi").dropDuplicates(["_key"])
-    buckets = (sets.select("_key", "sketch", "samples", F.explode("bands").alias("band")).repartition("band").sortWithinPartitions("band"))
-    likely = buckets.mapInArrow(_bucket_links(percent / 100 - MARGIN), "a long, b long").distinct()
+    buckets = (sets.select("_key", "sketch", "samples", F.explode("bands").alias("band")).repartition("band").sortWithinPartitions("band", "_key"))
+    likely = buckets.mapInArrow(_bucket_links(percent / 100 - MARGIN), "a long, b long")
     candidates = components(likely)
 
     # Groups up to the block size have one part; larger ones get a part for each pair of blocks.
@@ -219,7 +219,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
              .select("node", F.xxhash64("label", F.least("block", "other"), F.greatest("block", "other")).alias("part")))
     compared = rows.select("_key", "text") \
         .join(parts, F.col("_key") == F.col("node")).select("part", "_key", "text").mapInArrow(_sets, "part long, _key long, shingles binary")
-    confirmed = compared.repartition("part").sortWithinPartitions("part").mapInArrow(_confirmed_links(percent), "a long, b long")
+    confirmed = compared.repartition("part").sortWithinPartitions("part", "_key").mapInArrow(_confirmed_links(percent), "a long, b long")
     groups = components(confirmed)
 
     labelled = classes.join(groups, F.col("same_as") == F.col("node"), "left").select("_key", "_id", "n_shingles", F.coalesce("label", "same_as").alias("label"))
