@@ -32,7 +32,7 @@ NOISE_PATTERN = (
 # Every run of non-letters becomes one space.
 NON_LETTER_RUN = r"[^a-zA-Z]+"
 # Characters at or below U+0020 at either end.
-EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _as_col(c: Column | str) -> Column:
