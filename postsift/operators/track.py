@@ -6,16 +6,9 @@ include ``x`` exactly. A keyword matches when the lower-cased text holds its
 words in a row, separated by white space, with no letter or digit right
 before or after.
 
-Two plans give the same rows:
-
-* inline (few terms): the active terms are read once on the driver (their
-  number is checked against ``inline_limit``) and become literal expressions,
-  one compiled pattern per keyword; every post is tested in place, with no
-  join and no shuffle.
-* join (many terms): post hashtags and post words are exploded and
-  equi-joined with the terms on the tag or on the keyword's first word; only
-  those candidates are tested with the keyword's pattern. No pair of post and
-  term is formed unless they share a word.
+The active terms are a small table, kept by hand. They are read once on the
+driver and become literal expressions, one compiled pattern per keyword; every
+post is tested in place, with no join and no shuffle, however many terms there are.
 """
 
 from __future__ import annotations
@@ -25,37 +18,16 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INLINE_LIMIT = 1000
 _WS = r"[ \t\n\x0B\f\r]"
 _EDGE = r"[\p{L}\p{N}]"
 
 
-def normalize_term(c: Column | str) -> Column:
-    t = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(F.regexp_replace(t, rf"^{_WS}+|{_WS}+$", ""), rf"{_WS}+", " "))
-
-
-def active_terms(terms: DataFrame) -> DataFrame:
-    """(term_id, kind, tag, words, pattern) of active terms."""
-    norm = normalize_term("term")
-    words = F.split(norm, " ")
-    quoted = F.transform(words, lambda w: F.concat(F.lit(r"\Q"), w, F.lit(r"\E")))
-    pattern = F.concat(F.lit(f"(?<!{_EDGE})"), F.array_join(quoted, f"{_WS}+"), F.lit(f"(?!{_EDGE})"))
-    return (terms.where(F.col("active"))
-            .select("term_id", "kind",
-                    F.when(F.col("kind") == "hashtag", F.regexp_replace(norm, "^#", "")).alias("tag"),
-                    F.when(F.col("kind") == "keyword", words).alias("words"),
-                    F.when(F.col("kind") == "keyword", pattern).alias("pattern")))
-
-
 def _java_quote(w: str) -> str:
     return r"\Q" + w.replace(r"\E", r"\E\\E\Q") + r"\E"
 
 
-def _local_terms(terms: DataFrame, limit: int) -> list[tuple] | None:
-    rows = terms.where(F.col("active")).select("term_id", "term", "kind").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
+def _local_terms(terms: DataFrame) -> list[tuple]:
+    rows = terms.where(F.col("active")).select("term_id", "term", "kind").collect()
     out = []
     for r in rows:
         norm = re.sub(r"[ \t\n\x0b\f\r]+", " ", r["term"].strip(" \t\n\x0b\f\r")).lower()
@@ -67,7 +39,7 @@ def _local_terms(terms: DataFrame, limit: int) -> list[tuple] | None:
     return out
 
 
-def matched_term_ids_inline(local: list[tuple], text: str = "text", hashtags: str = "hashtags") -> Column:
+def matched_term_ids(local: list[tuple], text: str = "text", hashtags: str = "hashtags") -> Column:
     """Sorted distinct ids of the terms a row matches, as one expression."""
     lowered = F.lower(F.col(text))
     hits = []
@@ -80,37 +52,16 @@ def matched_term_ids_inline(local: list[tuple], text: str = "text", hashtags: st
     return F.array_sort(F.array_distinct(F.filter(F.array(*hits), lambda x: x.isNotNull())))
 
 
-def track_matches(posts: DataFrame, terms: DataFrame, keep: list[str], inline_limit: int = INLINE_LIMIT,
+def track_matches(posts: DataFrame, terms: DataFrame, keep: list[str],
                   text: str = "text", hashtags: str = "hashtags") -> DataFrame:
     """Rows of ``posts`` matching at least one active term: ``keep`` plus ``term_ids``.
 
     Repeated rows stay repeated. ``posts`` needs ``text`` and lower-cased ``hashtags``.
     """
-    local = _local_terms(terms, inline_limit)
-    if local is not None:
-        out = posts.select(*keep, matched_term_ids_inline(local, text, hashtags).alias("term_ids"))
-        return out.where(F.size("term_ids") > 0)
-    return _track_by_join(posts, terms, keep, text, hashtags)
-
-
-def _track_by_join(posts: DataFrame, terms: DataFrame, keep: list[str], text: str, hashtags: str) -> DataFrame:
-    rows = posts.withColumn("row_key", F.monotonically_increasing_id())
-    active = active_terms(terms)
-    tags = active.where(F.col("kind") == "hashtag").select("term_id", "tag")
-    keywords = active.where(F.col("kind") == "keyword").select(
-        "term_id", "pattern", F.regexp_extract(F.col("words")[0], r"[\p{L}\p{N}]+", 0).alias("first"))
-    by_tag = (rows.select("row_key", F.explode(F.array_distinct(F.col(hashtags))).alias("tag"))
-              .join(tags, "tag").select("row_key", "term_id"))
-    words = rows.select("row_key", F.lower(F.col(text)).alias("lowered"),
-                        F.explode(F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"))).alias("first"))
-    by_word = (words.join(keywords, "first").where(F.expr("lowered rlike pattern"))
-               .select("row_key", "term_id"))
-    ids = (by_tag.unionByName(by_word).groupBy("row_key")
-           .agg(F.array_sort(F.collect_set("term_id")).alias("term_ids")))
-    return rows.join(ids, "row_key").select(*keep, "term_ids")
-
-
-def post_term_pairs(posts: DataFrame, terms: DataFrame, keep: list[str], inline_limit: int = INLINE_LIMIT) -> DataFrame:
+    out = posts.select(*keep, matched_term_ids(_local_terms(terms), text, hashtags).alias("term_ids"))
+    return out.where(F.size("term_ids") > 0)
+
+
+def post_term_pairs(posts: DataFrame, terms: DataFrame, keep: list[str]) -> DataFrame:
     """One row per matching (post row, term): ``keep`` plus ``term_id``."""
-    matched = track_matches(posts, terms, keep, inline_limit)
-    return matched.select(*keep, F.explode("term_ids").alias("term_id"))
+    return track_matches(posts, terms, keep).select(*keep, F.explode("term_ids").alias("term_id"))

@@ -46,12 +46,15 @@ def _terms(spark):
                                  "term_id bigint, term string, kind string, active boolean, added_at timestamp")
 
 
-def test_track_inline_and_join_plans_agree(spark):
+def test_tracking_does_not_depend_on_the_number_of_terms(spark):
     posts = P.normalize_posts(raw_posts(spark)).unionByName(
         spark.createDataFrame([("9", "#src10 plug-sale plugsale xplug sale", ["src10"]),
                                ("10", "PLUG\t sale!", []), ("11", None, None)],
                               "id string, text string, hashtags array<string>"), allowMissingColumns=True)
-    inline = {r.id: r.term_ids for r in track_matches(posts, _terms(spark), ["id"]).collect()}
-    joined = {r.id: r.term_ids for r in track_matches(posts, _terms(spark), ["id"], inline_limit=0).collect()}
-    assert inline == joined
-    assert inline == {"1": [1], "2": [1], "3": [1, 2], "4": [2], "5": [1], "10": [2]}
+    # Made-up terms that match no post.
+    more = spark.range(1100).selectExpr("id + 100 AS term_id", "concat('nowhere', id) AS term", "if(id % 2 = 0, 'keyword', 'hashtag') AS kind",
+                                        "true AS active", "timestamp'2026-01-01' AS added_at")
+    few = {r.id: r.term_ids for r in track_matches(posts, _terms(spark), ["id"]).collect()}
+    many = {r.id: r.term_ids for r in track_matches(posts, _terms(spark).unionByName(more), ["id"]).collect()}
+    assert few == many
+    assert few == {"1": [1], "2": [1], "3": [1, 2], "4": [2], "5": [1], "10": [2]}
