@@ -5,12 +5,11 @@ delivery seen so far: the earliest ``received_at``, then the greatest
 ``favorite_count`` and ``retweet_count`` as delivered (NULL lowest). It runs
 in the JVM and emits, per micro-batch, the ids that received rows.
 
-The stream arrives in ``received_at`` order, so an id is new in a micro-batch
-exactly when its first delivery is later than everything processed before.
-Each micro-batch therefore writes only those ids (to ``posts/epoch=<e>``) and
-records its own latest ``received_at`` (in ``progress/epoch=<e>``). Both are
-keyed by the micro-batch, so a replay after a restart rewrites the same rows
-and no id is ever written twice.
+An id is new in a micro-batch if no earlier micro-batch wrote it, however late
+or early its delivery is. Each micro-batch writes the new posts (to
+``posts/epoch=<e>``) and then their ids alone (to ``ids/epoch=<e>``), which the
+next ones look up. Both are keyed by the micro-batch, so a replay after a
+restart rewrites the same rows and no id is ever written twice.
 
 By default the state keeps every id, which is exact however late a
 redelivery comes. ``retention`` bounds the state instead: the key becomes
@@ -33,7 +32,7 @@ def _lowest_first(c: str):
 
 
 def best_deliveries(posts: DataFrame, retention: str | None = None) -> DataFrame:
-    """Streaming aggregation: per (id, created_at) the best delivery and the first receive time."""
+    """Streaming aggregation: per (id, created_at) the best delivery."""
     rows = posts.select(*OUTPUT_COLUMNS, F.struct(
         F.col("received_at"), _lowest_first("raw_favorite_count").alias("fav"),
         _lowest_first("raw_retweet_count").alias("ret")).alias("order_key"))
@@ -43,35 +42,26 @@ def best_deliveries(posts: DataFrame, retention: str | None = None) -> DataFrame
         keys = ["id", "created_at"]
     values = [c for c in OUTPUT_COLUMNS if c not in keys]
     return rows.groupBy(*keys).agg(
-        F.min_by(F.struct(*values), "order_key").alias("best"),
-        F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
+        F.min_by(F.struct(*values), "order_key").alias("best"))
 
 
 def first_delivery_writer(out: str):
-    """foreachBatch function writing the ids first delivered in each micro-batch.
-
-    The micro-batch is computed once: its new ids are written, and the
-    progress marker is the latest delivery among them, read back from the
-    partition just written. Every older id's first delivery is at or before
-    some earlier marker, so later redeliveries of it are never new.
-    """
+    """foreachBatch function writing the posts whose ids no earlier micro-batch has written."""
     def write(updates: DataFrame, epoch_id: int) -> None:
         spark = updates.sparkSession
-        try:
-            progress = spark.read.parquet(f"{out}/progress").where(F.col("epoch") < epoch_id)
-            previous = progress.agg(F.max("max_received")).first()[0]
-        except Exception:
-            previous = None
-        fresh = updates if previous is None else updates.where(F.col("first_received") > F.lit(previous))
-        rows = fresh.select(*[F.col(c) if c in updates.columns else F.col(f"best.{c}").alias(c)
-                              for c in OUTPUT_COLUMNS], "last_received")
-        epoch = F.lit(int(epoch_id)).cast("bigint")
-        (rows.withColumn("epoch", epoch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(f"{out}/posts"))
-        written = spark.read.parquet(f"{out}/posts").where(F.col("epoch") == epoch_id)
-        (written.agg(F.max("last_received").alias("max_received")).where(F.col("max_received").isNotNull())
-         .withColumn("epoch", epoch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(f"{out}/progress"))
+
+        def write_epoch(rows: DataFrame, name: str) -> None:
+            (rows.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(f"{out}/{name}"))
+
+        fresh = updates
+        if epoch_id > 0:
+            earlier = spark.read.schema("id string, epoch bigint").parquet(f"{out}/ids").where(F.col("epoch") < epoch_id)
+            fresh = updates.join(earlier, "id", "left_anti")
+        rows = fresh.select(*[F.col(c) if c in updates.columns else F.col(f"best.{c}").alias(c) for c in OUTPUT_COLUMNS])
+        write_epoch(rows, "posts")
+        written = spark.read.schema("id string, epoch bigint").parquet(f"{out}/posts")
+        write_epoch(written.where(F.col("epoch") == epoch_id).select("id"), "ids")
     return write
 
 

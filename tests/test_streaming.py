@@ -119,8 +119,12 @@ def test_dedupe_keeps_first_delivery_across_restarts(spark, tmp_path):
     got = run()
     assert set(got) == {"x", "y", "z"} and got["x"].received_at.minute == 0
     assert read_first_deliveries(spark, out).count() == 3
+    # A new post that arrives late, and one received at the same time as the last of the batch before.
+    put("3.json", [("late", 3, 1), ("tie", 8, 2), ("y", 9, 7)])
+    assert set(run()) == {"x", "y", "z", "late", "tie"}
+    assert read_first_deliveries(spark, out).count() == 5
     put("3.json", [("y", 9, 50)])
-    assert len(run()) == 3 and read_first_deliveries(spark, out).count() == 3
+    assert len(run()) == 5 and read_first_deliveries(spark, out).count() == 3
 
 
 def test_service_stops_between_batches_and_resumes(spark, tmp_path):
