@@ -123,8 +123,8 @@ def test_dedupe_keeps_first_delivery_across_restarts(spark, tmp_path):
     put("3.json", [("late", 3, 1), ("tie", 8, 2), ("y", 9, 7)])
     assert set(run()) == {"x", "y", "z", "late", "tie"}
     assert read_first_deliveries(spark, out).count() == 5
-    put("3.json", [("y", 9, 50)])
-    assert len(run()) == 5 and read_first_deliveries(spark, out).count() == 3
+    put("4.json", [("y", 9, 50)])
+    assert len(run()) == 5 and read_first_deliveries(spark, out).count() == 5
 
 
 def test_service_stops_between_batches_and_resumes(spark, tmp_path):
