@@ -8,8 +8,8 @@ sets' Jaccard similarity reaches the threshold, and groups are what links connec
 2. MinHash values in bands put similar sets into common buckets; a pair at 0.85
    similarity misses all 20 bands once in two million.
 3. One-permutation MinHash samples are folded into a parity bitmap (odd sketch).
-   Within a bucket, the population count of two bitmaps' XOR estimates the
-   similarity; each bucket reports a spanning forest of its likely links, never
+   Within a bucket, the population count of two bitmaps' XOR estimates how
+   many samples they share; each bucket reports a spanning forest of its likely links, never
    all pairs.
 4. The candidate groups that these form are compared on their full sets. A group
    of more than ``BLOCK_SETS`` different sets is compared in pairs of blocks, so
@@ -86,13 +86,18 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["_key", "_id", "n_shingles", "digest", "bands", "sketch", "samples"])
 
 
-def estimated_similarity(sketch: np.ndarray, samples: int, others: np.ndarray, other_samples: np.ndarray) -> np.ndarray:
-    """Jaccard estimates from odd sketches: the more bits differ, the more samples do."""
-    bits = 64 * SKETCH_WORDS
+def likely_similar(sketch: np.ndarray, samples: np.ndarray, others: np.ndarray, other_samples: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether sets share as many samples as sets of their sizes would at a Jaccard similarity of ``threshold``.
+
+    The more bits of two odd sketches differ, the more samples do. Of the bins that either set fills,
+    the share that agrees is the similarity; both sets seldom fill all bins unless they are large.
+    """
+    bits, bins = 64 * SKETCH_WORDS, 2**SAMPLE_BITS
     differing = np.bitwise_count(sketch ^ others).sum(axis=1).astype(float)
     apart = -bits / 2 * np.log(np.maximum(1 - 2 * differing / bits, 1e-9))
-    total = samples + other_samples
-    return (total - apart) / (total + apart)
+    common = (samples + other_samples - apart) / 2
+    sizes = sum(-bins * np.log1p(-np.minimum(n, bins - 0.5) / bins) for n in (samples, other_samples))
+    return common >= threshold * bins * -np.expm1(-sizes / ((1 + threshold) * bins))
 
 
 def _forest(count: int, similar) -> list[tuple[int, int]]:
@@ -119,11 +124,11 @@ def _bucket_links(threshold: float):
             starts = np.flatnonzero(np.append(True, band[1:] != band[:-1]))
             sizes = np.diff(np.append(starts, len(band)))
             pairs = starts[sizes == 2]
-            alike = estimated_similarity(sketches[pairs], samples[pairs], sketches[pairs + 1], samples[pairs + 1]) >= threshold
+            alike = likely_similar(sketches[pairs], samples[pairs], sketches[pairs + 1], samples[pairs + 1], threshold)
             links = [np.stack([keys[pairs[alike]], keys[pairs[alike] + 1]])]
             for low, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
                 part, count = sketches[low:low + size], samples[low:low + size]
-                forest = _forest(size, lambda a, b, part=part, count=count: estimated_similarity(part[a], count[a], part[b], count[b]) >= threshold)
+                forest = _forest(size, lambda a, b, part=part, count=count: likely_similar(part[a], count[a], part[b], count[b], threshold))
                 if forest:
                     links.append(keys[low + np.array(forest)].T)
             a, b = np.concatenate(links, axis=1)
