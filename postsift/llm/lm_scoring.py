@@ -1,14 +1,16 @@
 """Score documents by how much better a target language model predicts them than a background model.
 
-Both are word-pair models over one vocabulary: the corpus's most frequent words
-and word pairs. The background model counts every document, the target model a
+Both are word-pair models over one vocabulary, the corpus's most frequent words;
+all other words count as one unknown word. The background model counts every document, the target model a
 sample of documents labelled as good. A document's score is its mean loss per
 word under the background model minus that under the target model, in nats:
 above 0, it reads more like the target texts than like the corpus at large.
 
-All counts cover the whole corpus: each task counts its batch, sends the counts
-packed by word pair to the pair's owner, and only the vocabulary's own entries,
-``words`` and ``pairs`` in number, reach the driver and the scoring tasks.
+All pairs of the whole corpus count: each task counts its batch and sends the
+counts, packed, to the owners of the pairs. Their table stays on shared storage
+and grows with the corpus. Only the vocabulary and the ``pairs`` most frequent
+pairs reach the driver and the scoring tasks, which look those up in place. They
+ask the owners for all other pairs; none of these is frequent enough to burden one owner.
 
 Defined results: a text without words, or a null text, has losses and score 0;
 without target texts every score is 0; equal texts get equal scores.
@@ -17,28 +19,44 @@ without target texts every score is 0; equal texts get equal scores.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsift.llm import texts
+from postsift.llm.tables import stored
 
 WORDS = 50_000
 PAIRS = 500_000
 PAIR_WEIGHT = 0.6
+LOSS_UNITS = 1_000_000
 
 
 @dataclass(frozen=True)
 class PairModels:
-    """Shared vocabulary with log probabilities, column 0 for the background and 1 for the target model."""
+    """Shared vocabulary with counts and probabilities, column 0 for the background and 1 for the target model.
+
+    ``pairs`` are the frequent word pairs. ``table`` has the counts of all pairs, packed by their ``owners``.
+    """
 
     words: np.ndarray
-    word_logs: np.ndarray
+    word_counts: np.ndarray
+    chances: np.ndarray
     pairs: np.ndarray
-    pair_logs: np.ndarray
+    pair_losses: np.ndarray
+    table: DataFrame | None = None
+    owners: int = 0
+
+    def losses(self, pair: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+        """Loss of each pair's second word in units of ``1 / LOSS_UNITS`` nats; whole numbers add up alike in any order."""
+        before, word = pair // (len(self.words) + 1), pair % (len(self.words) + 1)
+        chance = (1 - PAIR_WEIGHT) * self.chances[word]
+        if counts is not None:
+            chance = chance + PAIR_WEIGHT * np.minimum(counts / np.maximum(self.word_counts[before], 1), 1)
+        return np.rint(-LOSS_UNITS * np.log(chance)).astype(np.int64)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,64 +112,160 @@ def _pair_counts(vocabulary: np.ndarray, owners: int):
 
 
 def _owned_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total counts of a task's pairs; counts are folded together whenever they have doubled, so memory follows the distinct pairs."""
-    counted, waiting, limit = [], 0, 1 << 22
+    """Total counts of each owner's pairs, which arrive sorted by owner.
+
+    Counts are folded together whenever they have doubled, so memory follows one owner's distinct pairs.
+    """
+    counted, waiting, limit, current = [], 0, 1 << 22, None
+
+    def total() -> pa.RecordBatch:
+        pair, sums = _summed(counted)
+        return pa.record_batch([pa.array([current], pa.int32()), *(pa.array([v.astype(kind).tobytes()], pa.binary())
+                                                                  for v, kind in ((pair, np.uint32), (sums[0], np.int64), (sums[1], np.int64)))],
+                               ["owner", "pairs", "n", "n_target"])
+
     for batch in batches:
-        columns = [np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint32) for name in ("pairs", "n", "n_target")]
-        counted.append(tuple(columns))
-        waiting += len(columns[0])
-        if waiting > limit:
-            pair, sums = _summed(counted)
-            counted, waiting, limit = [(pair, *sums)], len(pair), max(limit, 2 * len(pair))
-    pair, sums = _summed(counted)
-    often = sums[0] > 1
-    for low in range(0, int(often.sum()), 1 << 20):
-        part = np.flatnonzero(often)[low:low + (1 << 20)]
-        yield pa.record_batch([pa.array(pair[part].astype(np.int64)), pa.array(sums[0][part]), pa.array(sums[1][part])], ["pair", "n", "n_target"])
+        for row in batch.to_pylist():
+            if row["owner"] != current:
+                if counted:
+                    yield total()
+                counted, waiting, limit, current = [], 0, 1 << 22, row["owner"]
+            counted.append(tuple(np.frombuffer(row[name], np.uint32) for name in ("pairs", "n", "n_target")))
+            waiting += len(counted[-1][0])
+            if waiting > limit:
+                pair, sums = _summed(counted)
+                counted, waiting, limit = [(pair, *sums)], len(pair), max(limit, 2 * len(pair))
+    if counted:
+        yield total()
+
+
+def _most_frequent(pairs: int):
+    """Each owner's candidates for the ``pairs`` most frequent of all."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                pair, n, n_target = np.frombuffer(row["pairs"], np.uint32), np.frombuffer(row["n"], np.int64), np.frombuffer(row["n_target"], np.int64)
+                top = np.lexsort((pair, -n))[:pairs]
+                yield pa.record_batch([pa.array(pair[top].astype(np.int64)), pa.array(n[top]), pa.array(n_target[top])], ["pair", "n", "n_target"])
+    return choose
 
 
 def fit(documents: DataFrame, words: int = WORDS, pairs: int = PAIRS) -> PairModels:
-    """Fit both models on ``text, is_target``: the background on all rows, the target on the marked ones."""
+    """Fit both models on ``text, is_target``: the background on all rows, the target on the marked ones.
+
+    ``words`` is the vocabulary's size (65,000 at most). ``pairs`` sets how many pairs tasks look up in place, not which ones count.
+    """
     counts = documents.mapInArrow(_word_counts, "word long, n long, n_target long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
     top = counts.orderBy(F.desc("n"), "word").limit(words).toArrow()
     vocabulary = top["word"].to_numpy().view(np.uint64)
     order = np.argsort(vocabulary)
     vocabulary = vocabulary[order]
-    owners = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = np.stack([top[name].to_numpy()[order] for name in ("n", "n_target")], axis=1).astype(float)
     if not len(vocabulary) or not known[:, 1].sum():
-        return PairModels(np.zeros(1, np.uint64), np.zeros((2, 2)), np.zeros(1, np.int64) - 1, np.zeros((1, 2)))
-    found = (documents.mapInArrow(_pair_counts(vocabulary, owners), "owner int, pairs binary, n binary, n_target binary")
-             .repartition("owner").mapInArrow(_owned_pairs, "pair long, n long, n_target long"))
-    table = found.orderBy(F.desc("n"), "pair").limit(pairs).toArrow()
-    pair = table["pair"].to_numpy()
+        return PairModels(np.zeros(1, np.uint64), np.ones((2, 2)), np.full((2, 2), 1 / (1 - PAIR_WEIGHT)), np.zeros(1, np.int64) - 1, np.zeros((1, 2), np.int64))
+    owners = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = "owner int, pairs binary, n binary, n_target binary"
+    table = stored(documents.mapInArrow(_pair_counts(vocabulary, owners), packed)
+                   .repartition("owner").sortWithinPartitions("owner").mapInArrow(_owned_pairs, packed), "pair-counts")
+    frequent = table.mapInArrow(_most_frequent(pairs), "pair long, n long, n_target long").orderBy(F.desc("n"), "pair").limit(pairs).toArrow()
+    pair = frequent["pair"].to_numpy()
     by_pair = np.argsort(pair)
-    pair = pair[by_pair]
-    n_pair = np.stack([table[name].to_numpy()[by_pair] for name in ("n", "n_target")], axis=1)
-    # Unknown words share one entry, as large as the rarest known word in either model.
+    n_pair = np.stack([frequent[name].to_numpy()[by_pair] for name in ("n", "n_target")], axis=1)
+    # Unknown words share one entry, as large as the rarest known word in either model. Pairs that begin with one say nothing.
     smoothed = np.concatenate([known + 1, np.ones((1, 2))])
-    chance = smoothed / smoothed.sum(axis=0)
-    before, word = pair // (len(vocabulary) + 1), pair % (len(vocabulary) + 1)
-    context = np.maximum(np.concatenate([known, np.full((1, 2), np.inf)])[before], 1)
-    joint = PAIR_WEIGHT * np.minimum(n_pair / context, 1) + (1 - PAIR_WEIGHT) * chance[word]
-    return PairModels(vocabulary, np.log((1 - PAIR_WEIGHT) * chance), pair, np.log(joint))
+    models = PairModels(vocabulary, np.concatenate([known, np.full((1, 2), np.inf)]), smoothed / smoothed.sum(axis=0),
+                        pair[by_pair], np.zeros((0, 2), np.int64), table, owners)
+    return replace(models, pair_losses=models.losses(models.pairs, n_pair))
+
+
+def _in_place(models: PairModels, found: texts.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word's pair, its losses as far as the task knows them, and whether the pair's owner must be asked."""
+    pair = _pair_ids(found, models.words)[1]
+    at = np.minimum(np.searchsorted(models.pairs, pair), len(models.pairs) - 1)
+    known = models.pairs[at] == pair
+    asked = ~known & (pair // (len(models.words) + 1) < len(models.words)) & (models.owners > 0)
+    losses = models.pair_losses[at]
+    losses[~known] = models.losses(pair[~known])
+    losses[asked] = 0
+    return pair, losses, asked
+
+
+def _questions(models: PairModels):
+    """The pairs that tasks can't look up, packed by owner, with their documents' keys; a document's first one is marked."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in texts.pieces(batch, "text"):
+                found = texts.words(piece.column("text"), lower=True)
+                pair, _, asked = _in_place(models, found)
+                document = np.repeat(np.arange(piece.num_rows), np.diff(found.bounds))[asked]
+                pair, keys = pair[asked], piece.column("_key").to_numpy()[document]
+                first = np.append(True, document[1:] != document[:-1])[:len(document)]
+                owner = pair % models.owners
+                order = np.argsort(owner, kind="stable")
+                cuts = np.searchsorted(owner[order], np.arange(models.owners + 1))
+                filled = np.flatnonzero(np.diff(cuts))
+                yield pa.record_batch([pa.array(filled.astype(np.int32))]
+                                      + [pa.array([values[order[cuts[k]:cuts[k + 1]]].tobytes() for k in filled], pa.binary())
+                                         for values in (pair.astype(np.uint32), keys, first)], ["owner", "asked", "keys", "first"])
+    return ask
+
+
+def _answers(models: PairModels):
+    """Summed losses by document key. An owner's counts arrive before the questions to it."""
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = counts = owner = None
+        for batch in batches:
+            answered = [np.zeros((0, 4), np.int64)]
+            for row in batch.to_pylist():
+                if row["pairs"] is not None:
+                    pairs = np.frombuffer(row["pairs"], np.uint32)
+                    counts = np.stack([np.frombuffer(row[name], np.int64) for name in ("n", "n_target")], axis=1)
+                    owner = row["owner"]
+                    continue
+                asked = np.frombuffer(row["asked"], np.uint32)
+                n = np.zeros((len(asked), 2))
+                if owner == row["owner"]:
+                    at = np.minimum(np.searchsorted(pairs, asked), len(pairs) - 1)
+                    n = np.where((pairs[at] == asked)[:, None], counts[at], 0)
+                keys, place = np.unique(np.frombuffer(row["keys"], np.int64), return_inverse=True)
+                sums = np.zeros((len(keys), 3), np.int64)
+                np.add.at(sums, place, np.column_stack([models.losses(asked.astype(np.int64), n), np.frombuffer(row["first"], bool)]))
+                answered.append(np.column_stack([keys, sums]))
+            yield pa.record_batch([pa.array(column) for column in np.concatenate(answered).T.copy()], ["_asker", "background", "target", "askers"])
+    return answer
 
 
 def score(documents: DataFrame, models: PairModels) -> DataFrame:
     """Per document ``doc_id, n_words, background_loss, target_loss, score``; every word of every text counts."""
-    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in texts.pieces(batch, "text"):
                 found = texts.words(piece.column("text"), lower=True)
-                word, pair = _pair_ids(found, models.words)
-                at = np.minimum(np.searchsorted(models.pairs, pair), len(models.pairs) - 1)
-                logs = np.where((models.pairs[at] == pair)[:, None], models.pair_logs[at], models.word_logs[word])
-                lengths = np.diff(found.bounds)
-                sums = np.zeros((len(lengths), 2))
+                sums, lengths = np.zeros((piece.num_rows, 2), np.int64), np.diff(found.bounds)
                 filled = np.flatnonzero(lengths)
                 if len(filled):
-                    sums[filled] = -np.add.reduceat(logs, found.bounds[:-1][filled], axis=0) / lengths[filled, None]
-                yield pa.record_batch([piece.column("doc_id"), pa.array(lengths), pa.array(sums[:, 0]), pa.array(sums[:, 1]), pa.array(sums[:, 0] - sums[:, 1])],
-                                      ["doc_id", "n_words", "background_loss", "target_loss", "score"])
+                    sums[filled] = np.add.reduceat(_in_place(models, found)[1], found.bounds[:-1][filled], axis=0)
+                yield pa.record_batch([piece.column("doc_id"), piece.column("_key"), pa.array(lengths), pa.array(sums[:, 0]), pa.array(sums[:, 1])],
+                                      ["doc_id", "_key", "n_words", "known_background", "known_target"])
+
+    table, models = models.table, replace(models, table=None)
+    rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_key"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(losses, f"doc_id {kind}, n_words long, background_loss double, target_loss double, score double")
+    measured = rows.mapInArrow(measure, f"doc_id {kind}, _key long, n_words long, known_background long, known_target long")
+    if table is None:
+        measured = measured.withColumns({"background": F.lit(0), "target": F.lit(0), "askers": F.lit(1)})
+    else:
+        questions = rows.select("_key", "text").mapInArrow(_questions(models), "owner int, asked binary, keys binary, first binary")
+        answers = (table.unionByName(questions, allowMissingColumns=True)
+                   .repartition("owner").sortWithinPartitions("owner", F.col("pairs").isNull())
+                   .mapInArrow(_answers(models), "_asker long, background long, target long, askers long")
+                   .groupBy("_asker").agg(*[F.sum(name).alias(name) for name in ("background", "target", "askers")]))
+        measured = measured.join(answers, F.col("_key") == F.col("_asker"), "left")
+
+    def loss(name: str) -> Column:
+        # Rows equal in id and text ask under one key, so each gets its share.
+        asked = F.coalesce(F.col(name) / F.col("askers"), F.lit(0.0))
+        return F.when(F.col("n_words") > 0, (F.col(f"known_{name}") + asked) / F.col("n_words") / LOSS_UNITS).otherwise(0.0)
+
+    return (measured.select("doc_id", "n_words", loss("background").alias("background_loss"), loss("target").alias("target_loss"))
+            .withColumn("score", F.col("background_loss") - F.col("target_loss")))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -94,6 +96,18 @@ def test_near_groups_match_brute_force(documents):
     assert near.distinct_documents(documents).count() == len(set(group.values()))
 
 
+def test_near_links_between_long_texts_are_not_lost(spark):
+    """Pairs of long texts just above the threshold, where an estimate that is too low would drop them."""
+    rng = random.Random(8)
+    rows = []
+    for k in range(60):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(1200)]
+        edited = [f"new{j}" if j % 49 == 0 else word for j, word in enumerate(words)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(edited))]
+    found = near.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 80).collect()
+    assert {row.doc_id: row.component_id for row in found} == {k: k - k % 2 for k in range(120)}
+
+
 def test_mix_reaches_its_targets(documents, spark):
     plan = mixing.plan_copies(documents).collect()
     weights = dict(zip(["a", "b", "c", None], [5, 2, 1, 5], strict=True))
@@ -146,6 +160,22 @@ def test_language_models_prefer_target_like_texts(spark):
     assert scores[200] == scores[201] == 0
 
 
+def test_pairs_asked_from_owners_score_like_pairs_looked_up_in_place(documents):
+    marked = documents.unionByName(documents.where("doc_id = 3")).selectExpr("doc_id", "text", "doc_id % 3 = 0 AS is_target")
+    scores = [{(row.doc_id, row.n_words, row.background_loss, row.target_loss) for row in lm_scoring.score(marked, lm_scoring.fit(marked, 300, pairs)).collect()}
+              for pairs in (5, 100_000)]
+    assert scores[0] == scores[1] and len(scores[0]) == documents.count()
+    words = {row.doc_id: WORD.findall((row.text or "").lower()) for row in marked.collect()}
+    rows = [(row.is_target, words[row.doc_id]) for row in marked.collect()]
+    full = {row.doc_id: row.background_loss for row in lm_scoring.score(marked, lm_scoring.fit(marked, 60_000, 5)).collect()}
+    single = Counter(word for _, own in rows for word in own)
+    pair = Counter(two for _, own in rows for two in zip(own, own[1:]))
+    total = sum(single.values()) + len(single) + 1
+    for number, own in words.items():
+        chances = [0.4 * (single[b] + 1) / total + (0.6 * pair[a, b] / single[a] if a else 0) for a, b in zip([None, *own], own)]
+        assert full[number] == pytest.approx(-sum(map(math.log, chances)) / max(len(own), 1), abs=1e-5)
+
+
 def test_url_rules_and_trees(spark):
     rules = {"org/": "allow", "b.org/x": "block"}
     given = [None, "no scheme", "http://A.B.org/x1?q", "https://b.org/y", "ftp://xb.org", "http://n.net/bad-1", "http://n.net#f/x"]
