@@ -59,18 +59,6 @@ class PairModels:
         return np.rint(-LOSS_UNITS * np.log(chance)).astype(np.int64)
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counted = []
-        for piece in texts.pieces(batch, "text"):
-            found = texts.words(piece.column("text"), lower=True)
-            target = np.repeat(piece.column("is_target").to_numpy(zero_copy_only=False), np.diff(found.bounds))
-            word, place = np.unique(found.hashes, return_inverse=True)
-            counted.append((word, np.bincount(place, minlength=len(word)), np.bincount(place[target], minlength=len(word))))
-        word, sums = _summed(counted)
-        yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(sums[0]), pa.array(sums[1])], ["word", "n", "n_target"])
-
-
 def _summed(counted: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Add up the counts of equal keys."""
     if not counted:
@@ -92,62 +80,69 @@ def _pair_ids(found: texts.Words, vocabulary: np.ndarray) -> tuple[np.ndarray, n
     return word, before * (len(vocabulary) + 1) + word
 
 
-def _pair_counts(vocabulary: np.ndarray, owners: int):
+def _counts(owners: int, vocabulary: np.ndarray | None = None):
+    """Each batch's counts of words, or of word pairs if a vocabulary is given, packed by owner."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counted = []
             for piece in texts.pieces(batch, "text"):
                 found = texts.words(piece.column("text"), lower=True)
                 target = np.repeat(piece.column("is_target").to_numpy(zero_copy_only=False), np.diff(found.bounds))
-                pair, place = np.unique(_pair_ids(found, vocabulary)[1], return_inverse=True)
-                counted.append((pair, np.bincount(place, minlength=len(pair)), np.bincount(place[target], minlength=len(pair))))
-            pair, (n, n_target) = _summed(counted)
-            order = np.argsort(pair % owners, kind="stable")
-            cuts = np.searchsorted((pair % owners)[order], np.arange(owners + 1))
+                keys = found.hashes if vocabulary is None else _pair_ids(found, vocabulary)[1].astype(np.uint32)
+                key, place = np.unique(keys, return_inverse=True)
+                counted.append((key, np.bincount(place, minlength=len(key)), np.bincount(place[target], minlength=len(key))))
+            key, (n, n_target) = _summed(counted)
+            owner = (key % key.dtype.type(owners)).astype(np.int64)
+            order = np.argsort(owner, kind="stable")
+            cuts = np.searchsorted(owner[order], np.arange(owners + 1))
             parts = [order[low:high] for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
             yield pa.record_batch([pa.array(np.arange(owners, dtype=np.int32))]
-                                  + [pa.array([values[part].astype(np.uint32).tobytes() for part in parts], pa.binary())
-                                     for values in (pair, n, n_target)], ["owner", "pairs", "n", "n_target"])
+                                  + [pa.array([values[part].tobytes() for part in parts], pa.binary())
+                                     for values in (key, n.astype(np.uint32), n_target.astype(np.uint32))], ["owner", "keys", "n", "n_target"])
     return count
 
 
-def _owned_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total counts of each owner's pairs, which arrive sorted by owner.
+def _totals(kind: type):
+    """Total counts of each owner's keys, which arrive sorted by owner.
 
-    Counts are folded together whenever they have doubled, so memory follows one owner's distinct pairs.
+    Counts are folded together whenever they have doubled, so memory follows one owner's distinct keys.
     """
-    counted, waiting, limit, current = [], 0, 1 << 22, None
-
-    def total() -> pa.RecordBatch:
-        pair, sums = _summed(counted)
-        return pa.record_batch([pa.array([current], pa.int32()), *(pa.array([v.astype(kind).tobytes()], pa.binary())
-                                                                  for v, kind in ((pair, np.uint32), (sums[0], np.int64), (sums[1], np.int64)))],
-                               ["owner", "pairs", "n", "n_target"])
-
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["owner"] != current:
-                if counted:
-                    yield total()
-                counted, waiting, limit, current = [], 0, 1 << 22, row["owner"]
-            counted.append(tuple(np.frombuffer(row[name], np.uint32) for name in ("pairs", "n", "n_target")))
-            waiting += len(counted[-1][0])
-            if waiting > limit:
-                pair, sums = _summed(counted)
-                counted, waiting, limit = [(pair, *sums)], len(pair), max(limit, 2 * len(pair))
-    if counted:
-        yield total()
-
-
-def _most_frequent(pairs: int):
-    """Each owner's candidates for the ``pairs`` most frequent of all."""
+    def packed(owner: int, counted: list) -> pa.RecordBatch:
+        key, sums = _summed(counted)
+        return pa.record_batch([pa.array([owner], pa.int32()), *(pa.array([values.tobytes()], pa.binary()) for values in (key, *sums))],
+                               ["owner", "keys", "n", "n_target"])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted, waiting, limit, current = [], 0, 1 << 22, None
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["owner"] != current:
+                    if counted:
+                        yield packed(current, counted)
+                    counted, waiting, limit, current = [], 0, 1 << 22, row["owner"]
+                counted.append((np.frombuffer(row["keys"], kind), np.frombuffer(row["n"], np.uint32), np.frombuffer(row["n_target"], np.uint32)))
+                waiting += len(counted[-1][0])
+                if waiting > limit:
+                    key, sums = _summed(counted)
+                    counted, waiting, limit = [(key, *sums)], len(key), max(limit, 2 * len(key))
+        if counted:
+            yield packed(current, counted)
+    return total
+
+
+def _most_frequent(table: DataFrame, kind: type, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``size`` most frequent keys of packed totals, ascending, and their two counts."""
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                pair, n, n_target = np.frombuffer(row["pairs"], np.uint32), np.frombuffer(row["n"], np.int64), np.frombuffer(row["n_target"], np.int64)
-                top = np.lexsort((pair, -n))[:pairs]
-                yield pa.record_batch([pa.array(pair[top].astype(np.int64)), pa.array(n[top]), pa.array(n_target[top])], ["pair", "n", "n_target"])
-    return choose
+                key, n, n_target = (np.frombuffer(row[name], kind if name == "keys" else np.int64) for name in ("keys", "n", "n_target"))
+                top = np.lexsort((key, -n))[:size]
+                yield pa.record_batch([pa.array(key[top].astype(np.uint64).view(np.int64)), pa.array(n[top]), pa.array(n_target[top])], ["key", "n", "n_target"])
+
+    found = table.mapInArrow(choose, "key long, n long, n_target long").orderBy(F.desc("n"), "key").limit(size).toArrow()
+    key = found["key"].to_numpy().view(np.uint64)
+    order = np.argsort(key)
+    return key[order], np.stack([found[name].to_numpy()[order] for name in ("n", "n_target")], axis=1)
 
 
 def fit(documents: DataFrame, words: int = WORDS, pairs: int = PAIRS) -> PairModels:
@@ -155,26 +150,22 @@ def fit(documents: DataFrame, words: int = WORDS, pairs: int = PAIRS) -> PairMod
 
     ``words`` is the vocabulary's size (65,000 at most). ``pairs`` sets how many pairs tasks look up in place, not which ones count.
     """
-    counts = documents.mapInArrow(_word_counts, "word long, n long, n_target long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-    top = counts.orderBy(F.desc("n"), "word").limit(words).toArrow()
-    vocabulary = top["word"].to_numpy().view(np.uint64)
-    order = np.argsort(vocabulary)
-    vocabulary = vocabulary[order]
-    known = np.stack([top[name].to_numpy()[order] for name in ("n", "n_target")], axis=1).astype(float)
+    owners = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def totals(kind: type, vocabulary: np.ndarray | None = None) -> DataFrame:
+        packed = "owner int, keys binary, n binary, n_target binary"
+        return (documents.mapInArrow(_counts(owners, vocabulary), packed)
+                .repartition("owner").sortWithinPartitions("owner").mapInArrow(_totals(kind), packed))
+
+    vocabulary, known = _most_frequent(totals(np.uint64), np.uint64, words)
     if not len(vocabulary) or not known[:, 1].sum():
         return PairModels(np.zeros(1, np.uint64), np.ones((2, 2)), np.full((2, 2), 1 / (1 - PAIR_WEIGHT)), np.zeros(1, np.int64) - 1, np.zeros((1, 2), np.int64))
-    owners = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = "owner int, pairs binary, n binary, n_target binary"
-    table = stored(documents.mapInArrow(_pair_counts(vocabulary, owners), packed)
-                   .repartition("owner").sortWithinPartitions("owner").mapInArrow(_owned_pairs, packed), "pair-counts")
-    frequent = table.mapInArrow(_most_frequent(pairs), "pair long, n long, n_target long").orderBy(F.desc("n"), "pair").limit(pairs).toArrow()
-    pair = frequent["pair"].to_numpy()
-    by_pair = np.argsort(pair)
-    n_pair = np.stack([frequent[name].to_numpy()[by_pair] for name in ("n", "n_target")], axis=1)
+    table = stored(totals(np.uint32, vocabulary).withColumnRenamed("keys", "pairs"), "pair-counts")
+    frequent, n_pair = _most_frequent(table.withColumnRenamed("pairs", "keys"), np.uint32, pairs)
     # Unknown words share one entry, as large as the rarest known word in either model. Pairs that begin with one say nothing.
     smoothed = np.concatenate([known + 1, np.ones((1, 2))])
     models = PairModels(vocabulary, np.concatenate([known, np.full((1, 2), np.inf)]), smoothed / smoothed.sum(axis=0),
-                        pair[by_pair], np.zeros((0, 2), np.int64), table, owners)
+                        frequent.astype(np.int64), np.zeros((0, 2), np.int64), table, owners)
     return replace(models, pair_losses=models.losses(models.pairs, n_pair))
 
 
