@@ -34,13 +34,14 @@ def classification_metrics(confusion: DataFrame) -> DataFrame:
 
 def threshold_sweep(scored: DataFrame, thresholds: list[float], prob: str = "probability",
                     label: str = "label", group: list[str] | None = None) -> DataFrame:
-    """Confusion counts at every threshold in one pass (no retraining)."""
-    group = group or []
-    rows = scored.where(F.col(label).isin(0, 1)).select(
-        *group, label, prob, F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold"))
-    counts = rows.groupBy(*group, "threshold").agg(
-        *confusion_aggs(F.col(label), F.col(prob) > F.col("threshold")))
-    return with_metrics(counts, ["accuracy", "precision", "recall", "f1"])
+    """Confusion counts at every threshold in one pass (no retraining).
+
+    Without ``group`` every threshold has a row, with zero counts if there is nothing to evaluate.
+    """
+    counts = F.array(*[F.struct(F.lit(float(t)).alias("threshold"), *confusion_aggs(F.col(label), F.col(prob) > float(t)))
+                       for t in thresholds])
+    swept = scored.where(F.col(label).isin(0, 1)).groupBy(*(group or [])).agg(counts.alias("counts"))
+    return with_metrics(swept.select(*(group or []), F.inline("counts")), ["accuracy", "precision", "recall", "f1"])
 
 
 def class_counts(scored: DataFrame, label: str = "label") -> tuple[int, int]:

@@ -82,7 +82,8 @@ def tracked_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
          .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(f"{out}/matches"))
 
     run_available(live_post_stream(spark, data_dir), f"{out}/checkpoint", foreach_batch=write)
-    matches = spark.read.parquet(f"{out}/matches")
+    schema = "term_id bigint, batch_id bigint, id string, rows bigint, epoch bigint"
+    matches = spark.read.schema(schema).parquet(f"{out}/matches")
     return matches.groupBy("term_id", "batch_id").agg(
         F.sum("rows").cast("bigint").alias("posts"), F.count_distinct("id").alias("distinct_ids"))
 

@@ -79,6 +79,12 @@ def _write(df: DataFrame, path: str, partition_by: list[str]) -> None:
 
 BATCHES_PER_DAY = 1440
 
+# Given when reading, so that a stream in which nothing matched yet reads as an empty table.
+COUNTS_SCHEMA = "batch_id bigint, received bigint, english bigint, tracked bigint, positive bigint, epoch bigint"
+CANDIDATES_SCHEMA = "batch_id bigint, id string, probability double, log_odds double, day bigint, epoch bigint"
+OUTBOX_SCHEMA = ("batch_id bigint, id string, probability double, log_odds double, position int, payload string, "
+                 "day bigint, epoch bigint")
+
 
 def day_of(batch_id: Column) -> Column:
     return F.floor(batch_id / F.lit(BATCHES_PER_DAY)).cast("bigint")
@@ -86,7 +92,7 @@ def day_of(batch_id: Column) -> Column:
 
 def outbox_for(spark, cfg: ClassifyConfig, batch_ids: list[int]) -> DataFrame:
     days = sorted({b // BATCHES_PER_DAY for b in batch_ids})
-    cands = (spark.read.parquet(f"{cfg.out}/candidates")
+    cands = (spark.read.schema(CANDIDATES_SCHEMA).parquet(f"{cfg.out}/candidates")
              .where(F.col("day").isin(days) & F.col("batch_id").isin(batch_ids)))
     return top_per_batch(cands.select("batch_id", "id", "log_odds", "probability"), cfg.cap)
 
@@ -105,18 +111,17 @@ def batch_writer(model: PipelineModel, cfg: ClassifyConfig, terms: DataFrame | N
         top = top.persist()
         # Distinct batch ids of one micro-batch: a few minutes of event time.
         touched = sorted(r["batch_id"] for r in top.select("batch_id").distinct().collect())
-        if touched:
-            _write(top.drop("position").withColumn("day", day_of(F.col("batch_id"))),
-                   f"{cfg.out}/candidates", ["day", "epoch"])
-            merged = outbox_for(spark, cfg, touched).persist()
-            messages = payloads(merged)
-            outbox = merged.join(messages.select("batch_id", "payload"), "batch_id")
-            _write(outbox.select("batch_id", "id", "probability", "log_odds", "position", "payload",
-                                 day_of(F.col("batch_id")).alias("day"), epoch.alias("epoch")),
-                   f"{cfg.out}/outbox", ["day", "epoch"])
-            if sender is not None:
-                deliver(messages, sender)
-            merged.unpersist()
+        _write(top.drop("position").withColumn("day", day_of(F.col("batch_id"))),
+               f"{cfg.out}/candidates", ["day", "epoch"])
+        merged = outbox_for(spark, cfg, touched).persist()
+        messages = payloads(merged)
+        outbox = merged.join(messages.select("batch_id", "payload"), "batch_id")
+        _write(outbox.select("batch_id", "id", "probability", "log_odds", "position", "payload",
+                             day_of(F.col("batch_id")).alias("day"), epoch.alias("epoch")),
+               f"{cfg.out}/outbox", ["day", "epoch"])
+        if sender is not None:
+            deliver(messages, sender)
+        merged.unpersist()
         top.unpersist()
         scored.unpersist()
         flagged.unpersist()
@@ -138,12 +143,9 @@ def batch_counts(flagged: DataFrame, scored: DataFrame, cfg: ClassifyConfig) ->
 
 def read_summary(spark, out: str) -> DataFrame:
     """Per batch: rows received, English, tracked, positive, and ids notified."""
-    counts = spark.read.parquet(f"{out}/counts").groupBy("batch_id").agg(
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{out}/counts").groupBy("batch_id").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("received", "english", "tracked", "positive")])
-    try:
-        notified = read_outbox(spark, out).groupBy("batch_id").agg(F.count(F.lit(1)).alias("notified"))
-    except Exception:
-        notified = spark.createDataFrame([], "batch_id bigint, notified bigint")
+    notified = read_outbox(spark, out).groupBy("batch_id").agg(F.count(F.lit(1)).alias("notified"))
     return (counts.join(notified, "batch_id", "left")
             .select("batch_id", "received", "english", "tracked", "positive",
                     F.coalesce("notified", F.lit(0)).cast("bigint").alias("notified")))
@@ -151,7 +153,7 @@ def read_summary(spark, out: str) -> DataFrame:
 
 def read_outbox(spark, out: str) -> DataFrame:
     """The outbox: for each batch, the rows of its latest version."""
-    versions = spark.read.parquet(f"{out}/outbox")
+    versions = spark.read.schema(OUTBOX_SCHEMA).parquet(f"{out}/outbox")
     latest = Window.partitionBy("batch_id")
     return (versions.withColumn("latest", F.max("epoch").over(latest)).where(F.col("epoch") == F.col("latest"))
             .select("batch_id", "id", "probability", "log_odds", "position", "payload"))

@@ -47,6 +47,14 @@ def test_confusion_and_metrics(spark):
     assert abs(sweep[0.67] - 4 / 7) < 1e-12 and sweep[0.95] == 0.0
 
 
+def test_threshold_sweep_counts_every_threshold(spark):
+    rows = [(1, 0.9), (1, 0.5), (0, 0.6), (0, 0.1), (None, 0.9)]
+    scored = spark.createDataFrame(rows, "label bigint, probability double")
+    counts = lambda df: {r.threshold: (r.tp, r.fp, r.tn, r.fn) for r in E.threshold_sweep(df, [0.5, 0.7]).collect()}
+    assert counts(scored) == {0.5: (1, 1, 1, 1), 0.7: (1, 0, 2, 1)}
+    assert counts(scored.limit(0)) == {0.5: (0, 0, 0, 0), 0.7: (0, 0, 0, 0)}
+
+
 def test_exact_auc_counts_ties_half(spark):
     r = E.roc_auc(scored(spark), "probability").first()
     assert (r.positives, r.negatives) == (4, 4) and abs(r.auc - 0.84375) < 1e-12

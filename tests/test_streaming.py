@@ -8,6 +8,7 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from postsift.operators import models as M
@@ -46,11 +47,11 @@ def _write(folder, name, posts, minute):
         f.write("\n".join(lines) + "\n")
 
 
-def _run(spark, src, out, model):
+def _run(spark, src, out, model, sender=None):
     cfg = C.ClassifyConfig(out=out, threshold=0.67, cap=20, english_only=True, tracked_only=False)
     stream = spark.readStream.schema(LIVE_SCHEMA).option("maxFilesPerTrigger", 1).json(src)
     run_available(stream, f"{out}/checkpoint",
-                  foreach_batch=C.batch_writer(model, cfg, None, FileSender(f"{out}/messages")))
+                  foreach_batch=C.batch_writer(model, cfg, None, sender or FileSender(f"{out}/messages")))
 
 
 def test_stream_cap_notify_and_restart(spark, tmp_path):
@@ -83,6 +84,29 @@ def test_stream_cap_notify_and_restart(spark, tmp_path):
     assert after == sorted(before + [(b0 + 3, "q1")])
 
 
+def test_stream_without_a_match_has_an_empty_outbox(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _write(src, "a.json", [("1", "gin olive", "en"), ("2", "cocktail evening", "fr")], 0)
+    _run(spark, src, out, _model(spark))
+    assert C.read_outbox(spark, out).count() == 0 and not glob.glob(f"{out}/messages/*.json")
+    assert [(r.received, r.english, r.positive, r.notified) for r in C.read_summary(spark, out).collect()] == [(2, 1, 0, 0)]
+
+
+def test_failed_send_stops_the_stream_and_is_repeated(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    model = _model(spark)
+    _write(src, "a.json", [("1", "cluster nodes", "en")], 0)
+
+    def refuse(batch_id, payload, content_type):
+        raise ConnectionError("receiver is down")
+
+    with pytest.raises(Exception, match="receiver is down"):
+        _run(spark, src, out, model, refuse)
+    _run(spark, src, out, model)
+    assert len(glob.glob(f"{out}/messages/*.json")) == 1
+    assert [r.id for r in C.read_outbox(spark, out).collect()] == ["1"]
+
+
 def test_batch_spanning_micro_batches_merges_exactly(spark, tmp_path):
     src, out = str(tmp_path / "in"), str(tmp_path / "out")
     model = _model(spark)
