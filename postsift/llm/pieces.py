@@ -29,6 +29,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,12 +50,16 @@ class Pieces:
         self.texts = [piece for piece, _ in pieces]
         self.ids = {piece: number for number, (piece, _) in enumerate(pieces) if piece}
         self.scores = [score for _, score in pieces]
+        # The last entry is for -1, a character without a piece.
+        self.lengths = [*map(len, self.texts), 1]
         self.byte_ids = byte_ids
         self.longest = max(map(len, self.ids), default=1)
         self.unknown = min((score for piece, score in pieces if piece), default=0.0) - UNKNOWN_PENALTY
-        # Every start of a piece has an entry, so that a search stops where no longer piece can fit.
-        self.entries = {piece[:k]: (-math.inf, -1) for piece in self.ids for k in range(1, len(piece))}
-        self.entries |= {piece: (self.scores[number], number) for piece, number in self.ids.items()}
+        self.finder = Automaton()
+        for piece, number in self.ids.items():
+            self.finder.add_word(piece, (-1 - len(piece), self.scores[number], number))
+        if self.ids:
+            self.finder.make_automaton()
         self.crosses = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.words = _Words(self._ids)
 
@@ -70,61 +75,58 @@ class Pieces:
             scores = [-math.log(2.0 - min(score, 0.0)) - math.log(math.log(len(used) + 2)) for score in scores]
         return cls([(model.id_to_piece(i) if ordinary[i] else "", scores[i]) for i in range(len(model))], byte_ids)
 
-    def segment(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """Yield (start, end, piece id) of the best segmentation; the id is -1 for a character without a piece."""
-        size, longest, find, unknown = len(text), self.longest, self.entries.get, self.unknown
-        # Best score, start and id of the piece that ends at each open position; the first one is position ``done``.
-        scores, starts, numbers = [0.0], [0], [-1]
-        done, check = 0, 2 * longest
-        for start in range(size):
-            missing = start - done + longest + 1 - len(scores)
-            if missing > 0:
-                scores += [-math.inf] * missing
-                starts += [0] * missing
-                numbers += [-1] * missing
-            base = scores[start - done]
-            for end in range(start + 1, min(start + longest, size) + 1):
-                entry = find(text[start:end])
-                if entry is None:
-                    break
-                if entry[1] < 0:
-                    continue
-                score = base + entry[0]
-                if score > scores[end - done]:
-                    at = end - done
-                    scores[at], starts[at], numbers[at] = score, start, entry[1]
-            at = start + 1 - done
-            if base + unknown > scores[at]:
-                scores[at], starts[at], numbers[at] = base + unknown, start, -1
-            if start + 1 == size or start - done >= check:
-                meeting = self._meeting(scores, starts, done, start + 1, size)
-                path, end = [], meeting
-                while end > done:
-                    begin = starts[end - done]
-                    path.append((begin, end, numbers[end - done]))
-                    end = begin
-                yield from reversed(path)
-                del scores[:meeting - done], starts[:meeting - done], numbers[:meeting - done]
-                done, check = meeting, max(2 * longest, 2 * (start - meeting))
-
-    @staticmethod
-    def _meeting(scores: list[float], starts: list[int], done: int, reached: int, size: int) -> int:
-        """The last boundary that the paths of all positions from ``reached`` on lead through."""
-        if reached == size:
-            return size
-        open_ends = {done + k for k in range(reached - done, len(scores)) if scores[k] > -math.inf}
+    def segment(self, text: str) -> list[tuple[int, int, int]]:
+        """(start, end, piece id) of the best segmentation; the id is -1 for a character without a piece."""
+        return [part for committed in self._committed(text) for part in committed]
+
+    def _committed(self, text: str) -> Iterator[list[tuple[int, int, int]]]:
+        """The best segmentation in runs, each given out as soon as it is final."""
+        # Best score and id of the piece that ends at each open position; the first one is position ``done``.
+        scores, numbers = [0.0], [-1]
+        done, reached, unknown, check = 0, 0, self.unknown, 4 * self.longest
+        for last, (before, gain, number) in self.finder.iter(text) if self.ids else ():
+            while reached <= last:
+                if reached - done > check:
+                    meeting = self._meeting(numbers, done, reached)
+                    yield self._path(numbers, done, meeting)
+                    del scores[:meeting - done], numbers[:meeting - done]
+                    done, check = meeting, max(4 * self.longest, 2 * len(scores))
+                scores.append(scores[-1] + unknown)
+                numbers.append(-1)
+                reached += 1
+            score = scores[before] + gain
+            if score > scores[-1]:
+                scores[-1], numbers[-1] = score, number
+        yield self._path(numbers, done, reached)
+        yield [(at, at + 1, -1) for at in range(reached, len(text))]
+
+    def _path(self, numbers: list[int], done: int, end: int) -> list[tuple[int, int, int]]:
+        """The pieces from ``done`` to ``end``."""
+        path = []
+        while end > done:
+            number = numbers[end - done]
+            start = end - self.lengths[number]
+            path.append((start, end, number))
+            end = start
+        path.reverse()
+        return path
+
+    def _meeting(self, numbers: list[int], done: int, reached: int) -> int:
+        """The last boundary that the paths of all positions lead through from which a piece can still go on."""
+        open_ends = set(range(max(done, reached + 1 - self.longest), reached + 1))
         while len(open_ends) > 1:
             latest = max(open_ends)
             open_ends.remove(latest)
-            open_ends.add(starts[latest - done])
+            open_ends.add(latest - self.lengths[numbers[latest - done]])
         return open_ends.pop()
 
     def _ids(self, marked: str) -> Iterator[int]:
-        for start, end, number in self.segment(marked):
-            if number >= 0:
-                yield number
-            else:
-                yield from (self.byte_ids[value] for value in marked[start:end].replace(SPACE, " ").encode("utf-8", "surrogatepass"))
+        for committed in self._committed(marked):
+            for start, end, number in committed:
+                if number >= 0:
+                    yield number
+                else:
+                    yield from (self.byte_ids[value] for value in marked[start:end].replace(SPACE, " ").encode("utf-8", "surrogatepass"))
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text; a space is added before it, as the vocabulary's first words have one."""
