@@ -1,17 +1,18 @@
 """Classifiers and scoring.
 
 Training wraps the stock ``pyspark.ml`` estimators; labels are cast to double
-and tagged as two-valued so a training set holding one class still yields a
-binary model. Scores are reported uniformly as ``log_odds``, ``probability``
+and tagged as two-valued, and :func:`fit` counts a class without rows, so a
+training set holding one class still yields a binary model. Scores are reported uniformly as ``log_odds``, ``probability``
 (of class 1) and ``prediction``; class 1 means ``probability > threshold``,
 strictly, for every model family.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,8 +93,29 @@ def score(model, df: DataFrame, threshold: float, keep: list[str]) -> DataFrame:
     return out.withColumn("prediction", (F.col("probability") > F.lit(float(threshold))).cast("double"))
 
 
-def fit(pipeline: Pipeline, training: DataFrame, label: str = "label") -> PipelineModel:
-    return pipeline.fit(with_class_label(training, label))
+def fit(classifier, featured: DataFrame):
+    """Fit a classifier on rows with features and class label.
+
+    Naive Bayes knows only the classes that it sees. Each class therefore gets
+    an empty row whose weight is too small to change any count.
+    """
+    if not isinstance(classifier, NaiveBayes):
+        return classifier.fit(featured)
+    features = classifier.getFeaturesCol()
+    rows = featured.select(CLASS_COL, features)
+    first = rows.first()
+    if first is None:
+        raise ValueError("no training rows")
+    empty = Vectors.sparse(first[features].size, [])
+    absent = rows.sparkSession.createDataFrame([(0.0, empty), (1.0, empty)], [CLASS_COL, features])
+    weighted = rows.withColumn("weight", F.lit(1.0)).unionByName(absent.withColumn("weight", F.lit(1e-300)))
+    return classifier.copy({classifier.weightCol: "weight"}).fit(weighted)
+
+
+def threshold_of(model) -> float:
+    """The decision threshold that a fitted model was saved with."""
+    classifier = classifier_of(model)
+    return classifier.getThresholds()[1] if classifier.isSet("thresholds") else classifier.getThreshold()
 
 
 def naive_bayes_weights(model: PipelineModel, vocabulary: list[str]) -> list[tuple]:

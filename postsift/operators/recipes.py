@@ -15,7 +15,7 @@ feature. Blocks are assembled in the order given, never sorted.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, IDFModel, VectorAssembler, Word2Vec
@@ -49,9 +49,8 @@ class Recipe:
     min_df: int = 2
     min_tf: float = 1.0
     word2vec_seed: int = 20
-    word2vec_partitions: int = 1
+    word2vec_partitions: int = 4
     features_col: str = "features"
-    extra: dict = field(default_factory=dict)
 
     def term_col(self, block: Block) -> str:
         return f"terms_{block.source}_{block.n}"
@@ -211,7 +210,7 @@ def tfidf_recipe(text=1000, description=1000, hashtags=100) -> Recipe:
                    Block("hashtags", HASHTAGS, "hashed", hashtags)])
 
 
-def word2vec_recipe(text=500, description=500, hashtags=100, min_count=3, partitions=1) -> Recipe:
+def word2vec_recipe(text=500, description=500, hashtags=100, min_count=3, partitions=4) -> Recipe:
     """Word vectors of text and of description (each from its own terms), then hashed hashtags."""
     return Recipe([Block("text", TEXT, "word2vec", text, min_count=min_count),
                    Block("description", DESCRIPTION, "word2vec", description, min_count=min_count),

@@ -17,7 +17,7 @@ from postsift.schemas import FEED_LINE_DDL, POST_COLUMNS
 from postsift.session import new_run_dir, read_table
 from postsift.sources import feed
 from postsift.streaming.ingest import flatten_stream_batch, ingest_batch_writer
-from postsift.streaming.runner import run_available
+from postsift.streaming.runner import TRIGGER_BYTES, run_available
 
 LINE_KEYS = ["source_file", "line_no"]
 
@@ -33,11 +33,13 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-blank line that is not good, labelled and stream files alike."""
+    """Write every non-blank line that is not good to a quarantine table, labelled and stream files alike."""
     lines = read_table(spark, data_dir, "feed_lines")
     labelled = feed.bad_lines(feed.classify_lines(feed.labelled_lines(lines), allow_arrays=True))
     stream = feed.bad_lines(feed.classify_lines(feed.stream_lines(lines), allow_arrays=False))
-    return labelled.unionByName(stream)
+    out = new_run_dir(spark, "quarantine")
+    labelled.unionByName(stream).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def ingest_labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +61,18 @@ def ingest_labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed-line table read as a stream (new files in the folder are new arrivals)."""
     return (spark.readStream.schema(FEED_LINE_DDL).option("pathGlobFilter", "feed_lines.parquet")
-            .parquet(data_dir))
+            .option("maxBytesPerTrigger", TRIGGER_BYTES).parquet(data_dir))
 
 
-def read_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good stream lines parsed with the fixed schema, written by a checkpointed stream."""
+def read_post_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Good stream lines parsed with the fixed schema, written by a checkpointed stream.
+
+    Running again with the same ``out`` reads only files that arrived since.
+    """
     lines = feed.stream_lines(feed_line_stream(spark, data_dir))
     classified = feed.classify_lines(lines, allow_arrays=False)
     good = feed.good_posts(classified, ["source_file", "line_no", "arrived_at"], with_element=False).drop("label")
-    out = new_run_dir(spark, "post-stream")
+    out = out or new_run_dir(spark, "post-stream")
     run_available(good, f"{out}/checkpoint", sink_path=f"{out}/posts")
     return spark.read.parquet(f"{out}/posts")
 

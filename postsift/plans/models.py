@@ -41,7 +41,7 @@ def text_counts_features(training: DataFrame, text_vocab: int = 3500, min_df: in
 
 def with_classifier(features: PipelineModel, training: DataFrame, classifier) -> PipelineModel:
     """Train ``classifier`` on featurized training rows; one pipeline of both."""
-    fitted = classifier.fit(M.with_class_label(features.transform(training)))
+    fitted = M.fit(classifier, M.with_class_label(features.transform(training)))
     return PipelineModel(features.stages + [fitted])
 
 
@@ -60,12 +60,13 @@ def naive_bayes_pipeline(spark: SparkSession, data_dir: str, smoothing: float =
 
 
 def train_naive_bayes(spark: SparkSession, data_dir: str, smoothing: float = 1.0) -> DataFrame:
-    """Log priors (term NULL) and per-term log weights of each class.
+    """Log priors (term NULL) and per-term log weights of each class; the model is saved.
 
     The model's parameters are one row per class and vocabulary term, bounded
     by the vocabulary size.
     """
     model = naive_bayes_pipeline(spark, data_dir, smoothing)
+    model.write().save(f"{new_run_dir(spark, 'naive-bayes')}/model")
     rows = M.naive_bayes_weights(model, text_vocabulary(model))
     return spark.createDataFrame(rows, "label bigint, term string, weight double")
 

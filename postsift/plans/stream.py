@@ -12,16 +12,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsift.operators import models as M
 from postsift.operators import posts as P
 from postsift.operators.track import post_term_pairs, track_matches
 from postsift.plans import sqltext as S
-from postsift.plans.models import LIVE_SCORES_CTE, THRESHOLD, naive_bayes_pipeline
+from postsift.plans.models import LIVE_SCORES_CTE, naive_bayes_pipeline
 from postsift.schemas import POST_COLUMNS
 from postsift.session import new_run_dir, read_table
 from postsift.streaming import classify as C
 from postsift.streaming.dedupe import best_deliveries, first_delivery_writer, read_first_deliveries, with_raw_counts
 from postsift.streaming.notify import FileSender, payloads
-from postsift.streaming.runner import run_available
+from postsift.streaming.runner import TRIGGER_BYTES, run_available
 
 
 def live_post_stream(spark: SparkSession, data_dir: str, file_pattern: str = "posts_live.parquet") -> DataFrame:
@@ -31,7 +32,8 @@ def live_post_stream(spark: SparkSession, data_dir: str, file_pattern: str = "po
     to follow files as they land; files are taken in modification-time order.
     """
     schema = spark.read.option("pathGlobFilter", file_pattern).parquet(data_dir).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", file_pattern).parquet(data_dir)
+    return (spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+            .option("maxBytesPerTrigger", TRIGGER_BYTES).parquet(data_dir))
 
 
 def filter_track(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,15 +115,20 @@ def saved_naive_bayes(spark: SparkSession, data_dir: str, out: str) -> PipelineM
 
 
 def run_classifier(spark: SparkSession, data_dir: str, english_only: bool, tracked_only: bool,
-                   name: str, out: str | None = None) -> str:
+                   name: str, out: str | None = None, model_path: str | None = None) -> str:
     """Run the scoring stream over posts_live; returns its output folder.
 
-    Passing an existing ``out`` resumes from its checkpoint and reuses its model.
+    Posts are scored by the pipeline saved at ``model_path``, at its own threshold;
+    without one, naive Bayes is trained on the labelled corpus. Passing an
+    existing ``out`` resumes from its checkpoint and reuses the model trained there.
     """
     fresh = out is None
     out = out or new_run_dir(spark, name)
-    model = saved_naive_bayes(spark, data_dir, out) if fresh else PipelineModel.load(f"{out}/model")
-    cfg = C.ClassifyConfig(out=out, threshold=THRESHOLD, cap=20, english_only=english_only,
+    if fresh and not model_path:
+        model = saved_naive_bayes(spark, data_dir, out)
+    else:
+        model = PipelineModel.load(model_path or f"{out}/model")
+    cfg = C.ClassifyConfig(out=out, threshold=M.threshold_of(model), cap=20, english_only=english_only,
                            tracked_only=tracked_only)
     terms = read_table(spark, data_dir, "tracked_terms") if tracked_only else None
     writer = C.batch_writer(model, cfg, terms, sender=FileSender(f"{out}/messages"))
@@ -129,9 +136,12 @@ def run_classifier(spark: SparkSession, data_dir: str, english_only: bool, track
     return out
 
 
-def classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole scoring job: English, tracked, on-topic posts, 20 per batch, notified."""
-    out = run_classifier(spark, data_dir, True, True, "classify")
+def classify_stream(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Whole scoring job: English, tracked, on-topic posts, 20 per batch, notified.
+
+    ``model_path`` names a saved pipeline, such as one from the training jobs.
+    """
+    out = run_classifier(spark, data_dir, True, True, "classify", model_path=model_path)
     return C.read_outbox(spark, out).select("batch_id", "id", "probability")
 
 

@@ -51,8 +51,3 @@ def balanced(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``, spread over the cores."""
     return balanced(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path

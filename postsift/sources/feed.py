@@ -91,7 +91,12 @@ def post_is_valid(p: Column) -> Column:
 
 
 def classify_lines(lines: DataFrame, allow_arrays: bool) -> DataFrame:
-    """Add ``blank``, ``good`` and ``posts`` (array<variant>) to feed lines."""
+    """Add ``blank``, ``good`` and ``posts`` (array<variant>) to feed lines.
+
+    A repeated key is valid JSON; its last value counts. Spark rejects such
+    lines unless its session allows them, so this sets the session to do so.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json("value")
     kind = F.schema_of_variant(v)
     # The parser ignores what follows a value. Inside an array and inside an object, no trailing text passes both.

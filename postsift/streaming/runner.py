@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# A micro-batch takes files up to this size, one file at least, so that a backlog is worked off in steps.
+TRIGGER_BYTES = 1 << 30
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"

@@ -16,13 +16,6 @@ def _reject(*_):
     raise ValueError("not RFC 8259")
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _int_ok(v):
     return v is None or (isinstance(v, int) and not isinstance(v, bool) and -2**63 <= v < 2**63)
 
@@ -56,7 +49,7 @@ def python_verdict(value: str, allow_arrays: bool):
     if BLANK.fullmatch(value):
         return "blank", 0
     try:
-        obj = json.loads(value, parse_constant=_reject, object_pairs_hook=_no_duplicates)
+        obj = json.loads(value, parse_constant=_reject)
     except ValueError:
         return "bad", 0
     posts = [obj] if isinstance(obj, dict) else (obj if allow_arrays and isinstance(obj, list) else None)
@@ -90,7 +83,8 @@ DIRTY = ['{"id_str":2}', '{"id_str":"3","label":1.5}', 'null', '[]', '{}', '﻿{
          '[{"id_str":"6"},{"id_str":"7"}]', '{"id_str":"8","label":99999999999999999999}',
          '{"id_str":"9","entities":{"hashtags":[{"text":5}]}}', '{"id_str":"10","user":"x"}', '   ',
          '{"id_str":"11","text":"x"} junk', '{"id_str":"12","favorite_count":"3"}', '{"id_str":""}',
-         '{"id_str":"13","extra":{"a":[1,{"b":null}]},"lang":null}']
+         '{"id_str":"13","extra":{"a":[1,{"b":null}]},"lang":null}',
+         '{"id_str":"x","id_str":"14","extra":1,"extra":2}', '{"id_str":"15"}]', '{"id_str":"16"}}']
 
 
 def test_dirty_lines(spark):
@@ -98,7 +92,7 @@ def test_dirty_lines(spark):
     _check_against_brute_force(spark, df)
     classified = feed.classify_lines(df, allow_arrays=True)
     good = {r.id_str: r.element for r in feed.good_posts(classified, ["source_file", "line_no"]).collect()}
-    assert good == {"1": 0, "2": 0, "3": 0, "4": 0, "5": 0, "6": 0, "13": 0, "7": 1}
+    assert good == {"1": 0, "2": 0, "3": 0, "4": 0, "5": 0, "6": 0, "13": 0, "14": 0, "7": 1}
     stream = feed.classify_lines(df, allow_arrays=False)
     assert "7" not in {r.id_str for r in feed.good_posts(stream, ["line_no"]).collect()}
 

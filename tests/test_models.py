@@ -102,3 +102,30 @@ def test_saved_pipeline_scores_identically(spark, tmp_path):
     a = sorted(M.score(model, df, 0.67, ["id"]).collect())
     b = sorted(M.score(PipelineModel.load(path), df, 0.67, ["id"]).collect())
     assert a == b
+
+
+def test_naive_bayes_knows_a_class_without_rows(spark):
+    train = spark.createDataFrame([(1, Vectors.dense([2.0, 0.0])), (1, Vectors.dense([3.0, 1.0]))], LABELLED_VECTORS)
+    nb = M.fit(M.naive_bayes(1.0, 0.67), M.with_class_label(train))
+    assert np.allclose(nb.pi.toArray(), np.log([1 / 4, 3 / 4])) and M.threshold_of(nb) == 0.67
+    assert np.allclose(nb.theta.toArray(), np.log([[1 / 2, 1 / 2], [6 / 8, 2 / 8]]))
+    probe = spark.createDataFrame([("x", Vectors.dense([1.0, 0.0]))], ID_VECTORS)
+    assert abs(M.score(nb, probe, 0.67, ["id"]).first().probability - 9 / 11) < 1e-12
+
+
+def test_cross_validation_searches_features_and_its_model_scores_a_stream(spark, sf_small, tmp_path):
+    from postsift.plans import search, stream
+    from postsift.plans.corpus import labelled_posts
+    sizes = [(5, 5, 10, 10), (20, 20, 100, 100)]
+    report, model, chosen = search.cross_validation(labelled_posts(spark, sf_small), k=2, vocab_sizes=sizes)
+    rows = report.collect()
+    assert sorted(tuple(r.vocab_sizes) for r in rows) == sizes and [r.best for r in rows].count(True) == 1
+    assert max(rows, key=lambda r: r.mean_auc).best
+    path = str(tmp_path / "model")
+    model.write().save(path)
+    loaded = PipelineModel.load(path)
+    assert M.threshold_of(loaded) == chosen
+    posts = labelled_posts(spark, sf_small)
+    same = loaded.transform(posts).select("id", "prediction").exceptAll(M.score(model, posts, chosen, ["id"]).select("id", "prediction"))
+    assert same.isEmpty()
+    assert all(r.probability > chosen for r in stream.classify_stream(spark, sf_small, path).collect())
