@@ -8,6 +8,8 @@ Vector outputs are reported in long form, one row per stored entry.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,11 @@ from postsift.session import read_table
 def fitted_recipe(spark: SparkSession, data_dir: str, recipe: R.Recipe) -> tuple[PipelineModel, DataFrame]:
     """Fit a recipe on the training rows; return the model and every labelled row featurized."""
     posts = labelled_posts(spark, data_dir)
-    model = R.feature_pipeline(recipe).fit(P.training_rows(posts))
+    train = P.training_rows(posts)
+    if any(block.encoder == "word2vec" for block in recipe.blocks):
+        # Word vectors are trained in as many tasks as the training rows are read in.
+        recipe = replace(recipe, word2vec_partitions=train.rdd.getNumPartitions())
+    model = R.feature_pipeline(recipe).fit(train)
     return model, model.transform(posts)
 
 
