@@ -102,9 +102,8 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(classified.where(~F.col("blank") & ~F.col("good")))
     bad = parts[0].unionByName(parts[1])
     parsed = F.try_parse_json("value")
-    whole = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1, F.lit(False))
     reason = (F.when(F.col("value").startswith("\ufeff"), "byte_order_mark")
-              .when(parsed.isNull() | ~whole, "not_json")
+              .when(parsed.isNull() | ~feed.is_one_value("value"), "not_json")
               .when(F.col("posts").isNull(), "not_an_object")
               .otherwise("bad_post"))
     return (bad.select("source_file", reason.alias("reason"))

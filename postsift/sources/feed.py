@@ -90,6 +90,15 @@ def post_is_valid(p: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def is_one_value(name: str) -> Column:
+    """Whether a text is one JSON value and nothing else.
+
+    The parser ignores what follows a value. Inside an array and inside an object, no trailing text passes both.
+    """
+    return (F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(name), F.lit("]"))) == 1, F.lit(False))
+            & F.try_parse_json(F.concat(F.lit('{"v":'), F.col(name), F.lit("}"))).isNotNull())
+
+
 def classify_lines(lines: DataFrame, allow_arrays: bool) -> DataFrame:
     """Add ``blank``, ``good`` and ``posts`` (array<variant>) to feed lines.
 
@@ -99,14 +108,11 @@ def classify_lines(lines: DataFrame, allow_arrays: bool) -> DataFrame:
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json("value")
     kind = F.schema_of_variant(v)
-    # The parser ignores what follows a value. Inside an array and inside an object, no trailing text passes both.
-    single_value = (F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1, F.lit(False))
-                    & F.try_parse_json(F.concat(F.lit('{"v":'), F.col("value"), F.lit("}"))).isNotNull())
     as_list = F.when(_is_object(kind), F.array(v))
     if allow_arrays:
         as_list = as_list.when(_is_array(kind), F.try_variant_get(v, "$", "array<variant>"))
     blank = F.col("value").rlike(r"\A\s*\z")
-    parsed = lines.withColumn("blank", blank).withColumn("posts", F.when(~F.col("blank") & single_value, as_list))
+    parsed = lines.withColumn("blank", blank).withColumn("posts", F.when(~F.col("blank") & is_one_value("value"), as_list))
     good = F.coalesce(F.forall("posts", post_is_valid), F.lit(False))
     return parsed.withColumn("good", ~F.col("blank") & F.col("posts").isNotNull() & good)
 
