@@ -151,6 +151,19 @@ def test_toxicity_finds_held_out_insults(spark):
     assert {row.toxicity for row in toxicity.score(table, toxicity.train(table, labels.limit(0))).collect()} == {0.0}
 
 
+def test_toxicity_learns_an_insult_that_always_follows_the_same_word(spark):
+    rng = random.Random(7)
+    def text(toxic):
+        words = [rng.choice(["you", f"w{rng.randrange(300)}"]) for _ in range(rng.randrange(20, 200))]
+        at = rng.randrange(len(words))
+        return " ".join([*words[:at], *(["you", "zork"] if toxic else []), *words[at:]])
+    table = spark.createDataFrame([(k, text(k % 8 == 0), k % 8 == 0) for k in range(1200)], "doc_id long, text string, toxic boolean")
+    labels = table.where("doc_id < 800").selectExpr("doc_id", "cast(toxic AS int) AS toxic")
+    scored = toxicity.score(table, toxicity.train(table, labels)).where("doc_id >= 800").collect()
+    assert sum(row.toxicity >= 0.3 for row in scored if row.toxic) >= 0.95 * sum(row.toxic for row in scored)
+    assert sum(row.toxicity >= 0.3 for row in scored if not row.toxic) <= 0.05 * len(scored)
+
+
 def test_language_models_prefer_target_like_texts(spark):
     rng = random.Random(6)
     rows = [(k, " ".join(f"{'good' if k % 2 else 'other'}{rng.randrange(30)}" for _ in range(50))) for k in range(200)] + [(200, None), (201, "")]
