@@ -5,7 +5,8 @@ Every source gets a target number of words. Each of its documents is taken
 an unequal-probability sample in which a document appears once at most. A
 document's place in the sample is its random odds ``u / (1 - u)`` divided by
 its inclusion odds ``p / (1 - p)``; the lowest ranks are taken until their
-words fill the source's room. Inclusion probabilities average to the room's
+words fill the source's room; the last place goes to the document that brings
+the total closest to the target, even one longer than the whole room. Inclusion probabilities average to the room's
 share of the source and are higher for short documents, so that one very long
 text seldom decides a source's total.
 
@@ -85,30 +86,34 @@ def plan_copies(documents: DataFrame, seed: int = 20, **shares) -> DataFrame:
         part = F.col("_part")
         chance = part + F.least(part, 1 - part) * (F.col("_short") - F.col("_mean_short"))
         odds = (F.col("_random") / (1 - F.col("_random"))) * (1 - chance) / chance
-        fits = (F.col("size") > 0) & (F.col("size") <= part * F.col("source_size"))
         return (rows.join(plans, _same(F.col("source"), F.col("_source")))
-                .withColumn("_rank", F.when((chance > 0) & fits, F.floor(odds / (1 + odds) * 2.0**RANK_BITS))))
+                .withColumns({"_rank": F.when((chance > 0) & (F.col("size") > 0), F.floor(odds / (1 + odds) * 2.0**RANK_BITS)),
+                              "_fits": F.col("size") <= part * F.col("source_size")}))
 
     cuts = _cuts(ranked(slim), plans).checkpoint()
     # The place at the cut goes to the untaken document whose size comes closest to the room left.
     rest = (ranked(slim).join(cuts.withColumnRenamed("_source", "_cut_source"), _same(F.col("source"), F.col("_cut_source")))
-            .where((F.col("_rank") >= F.col("_cut")) & (F.abs(F.col("size") - F.col("_room")) < F.col("_room"))))
+            .where(((F.col("_rank") >= F.col("_cut")) | ~F.col("_fits")) & (F.abs(F.col("size") - F.col("_room")) < F.col("_room"))))
     last = rest.groupBy(F.col("source").alias("_last_source")).agg(
         F.min(F.struct(F.abs(F.col("size") - F.col("_room")), "_rank"))["_rank"].alias("_last"))
     ends = (cuts.join(last, _same(F.col("_source"), F.col("_last_source")), "left")
             .select(F.col("_source").alias("_end_source"), "_cut", "_last").checkpoint())
-    once_more = (F.col("_rank") < F.col("_cut")) | F.coalesce(F.col("_rank") == F.col("_last"), F.lit(False))
+    once_more = (F.col("_fits") & (F.col("_rank") < F.col("_cut"))) | F.coalesce(F.col("_rank") == F.col("_last"), F.lit(False))
     return (ranked(sized).join(ends, _same(F.col("source"), F.col("_end_source")), "left")
             .withColumn("copies", F.when(F.col("size") > 0, F.col("_whole") + F.coalesce(once_more, F.lit(False)).cast("int"))
                         .otherwise(0).cast("int"))
-            .drop("_source", "_end_source", "_random", "_short", "_mean_short", "_whole", "_part", "_rank", "_cut", "_last"))
+            .drop("_source", "_end_source", "_random", "_short", "_mean_short", "_whole", "_part", "_rank", "_fits", "_cut", "_last"))
 
 
 def _cuts(rows: DataFrame, plans: DataFrame) -> DataFrame:
-    """Per source: the first rank that no longer fits the room (``_cut``), and the room left before it."""
+    """Per source: the first rank that no longer fits the room (``_cut``), and the room left before it.
+
+    An entry larger than any room stands behind each source's documents, so that one whose documents all fit has its cut there.
+    """
     bounds = plans.select("_source", (F.col("_part") * F.col("source_size")).alias("_room"),
-                          F.lit(0).cast("long").alias("_low"), F.lit(2**RANK_BITS).cast("long").alias("_high"))
-    slim = rows.where("_rank IS NOT NULL").select("source", "size", "_rank")
+                          F.lit(0).cast("long").alias("_low"), F.lit(2**RANK_BITS + 1).cast("long").alias("_high"))
+    ends = plans.select(F.col("_source").alias("source"), (F.col("source_size") + 1).alias("size"), F.lit(2**RANK_BITS).cast("long").alias("_rank"))
+    slim = rows.where("_rank IS NOT NULL AND _fits").select("source", "size", "_rank").unionByName(ends)
     for bits in BIN_BITS:
         bins = (slim.join(bounds, _same(F.col("source"), F.col("_source")))
                 .where((F.col("_rank") >= F.col("_low")) & (F.col("_rank") < F.col("_high")))

@@ -120,6 +120,16 @@ def test_mix_reaches_its_targets(documents, spark):
     assert mixing.mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_mix_takes_what_fits_beside_texts_longer_than_the_room(spark):
+    sizes = {"a": [1000], "b": [400, 50, 50], "c": [300, 200]}
+    rows = [(k, "word " * size, source) for k, (source, size) in enumerate((source, size) for source, own in sizes.items() for size in own)]
+    plan = mixing.plan_copies(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(5, 1, 1), share=0.7).collect()
+    assert {row.source: row.target for row in plan} == pytest.approx({"a": 1000, "b": 200, "c": 200})
+    assert {row.doc_id: row.copies for row in plan} == {0: 1, 1: 0, 2: 1, 3: 1, 4: 0, 5: 1}
+    plan = mixing.plan_copies(spark.createDataFrame([(0, "word " * 300, "a")], "doc_id long, text string, source string"), share=0.8).collect()
+    assert [row.copies for row in plan] == [1]
+
+
 def test_pieces_round_trip_and_best_score(documents):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = {row.doc_id: row.text for row in documents.collect()}
