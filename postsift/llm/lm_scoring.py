@@ -1,8 +1,8 @@
 """Score documents by how much better a target language model predicts them than a background model.
 
 Both are word-pair models over one vocabulary, the corpus's most frequent words;
-all other words count as one unknown word. The background model counts every document, the target model a
-sample of documents labelled as good. A document's score is its mean loss per
+all other words count as one unknown word. The background model counts every document, the target model
+every document labelled as good. A document's score is its mean loss per
 word under the background model minus that under the target model, in nats:
 above 0, it reads more like the target texts than like the corpus at large.
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.llm import exact, fingerprints, lm_scoring, mixing, near, pieces, substrings, suffixes, toxicity, urls
-from postsift.llm.tables import labelled_sample, read
+from postsift.llm.tables import read
 
 TOXIC_FROM = 0.3
+IDS_IN_MEMORY = 2_000_000
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -41,9 +42,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better a model of good documents predicts each document than a model of all documents."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
-    good = (labelled_sample(documents.select("doc_id"), read(spark, data_dir, "labels"), "quality", 20_000)
-            .where("label = 1").select(F.col("doc_id").alias("good_id")).distinct())
-    marked = documents.join(F.broadcast(good), F.col("doc_id") == F.col("good_id"), "left").select("text", F.col("good_id").isNotNull().alias("is_target"))
+    good = read(spark, data_dir, "labels").where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
+    # Ids go to the texts as long as they fit in memory; beyond that the texts move.
+    marked = documents.join(F.broadcast(good) if good.count() <= IDS_IN_MEMORY else good, F.col("doc_id") == F.col("good_id"), "left").select("text", F.col("good_id").isNotNull().alias("is_target"))
     return lm_scoring.score(documents, lm_scoring.fit(marked))
 
 

@@ -11,7 +11,7 @@ from collections import Counter
 
 import pytest
 
-from postsift.llm import exact, fingerprints, lm_scoring, mixing, near, pieces, substrings, suffixes, toxicity, urls
+from postsift.llm import exact, fingerprints, lm_scoring, mixing, near, pieces, queries, substrings, suffixes, toxicity, urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, _id string, label int"
@@ -183,6 +183,15 @@ def test_language_models_prefer_target_like_texts(spark):
     assert scores[200] == scores[201] == 0
 
 
+def test_target_model_counts_every_good_document(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [(k, f"w{rng.randrange(50)} w{rng.randrange(50)}") for k in range(25_000)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(25_000).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    # All documents are good, so both models are the same.
+    assert {row.score for row in queries.language_model_scores(spark, str(tmp_path)).select("score").collect()} == {0.0}
+
+
 def test_pairs_asked_from_owners_score_like_pairs_looked_up_in_place(documents):
     marked = documents.unionByName(documents.where("doc_id = 3")).selectExpr("doc_id", "text", "doc_id % 3 = 0 AS is_target")
     scores = [{(row.doc_id, row.n_words, row.background_loss, row.target_loss) for row in lm_scoring.score(marked, lm_scoring.fit(marked, 300, pairs)).collect()}
