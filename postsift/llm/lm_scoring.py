@@ -145,6 +145,17 @@ def _most_frequent(table: DataFrame, kind: type, size: int) -> tuple[np.ndarray,
     return key[order], np.stack([found[name].to_numpy()[order] for name in ("n", "n_target")], axis=1)
 
 
+def _unknown_counts(table: DataFrame, unknown: int) -> np.ndarray:
+    """How often any word outside the vocabulary occurs, from the packed pair counts."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ends = np.frombuffer(row["pairs"], np.uint32) % (unknown + 1) == unknown
+                yield pa.record_batch([pa.array([int(np.frombuffer(row[name], np.int64)[ends].sum())]) for name in ("n", "n_target")], ["n", "n_target"])
+
+    return np.array([table.mapInArrow(add, "n long, n_target long").agg(F.sum("n"), F.sum("n_target")).first()], float)
+
+
 def fit(documents: DataFrame, words: int = WORDS, pairs: int = PAIRS) -> PairModels:
     """Fit both models on ``text, is_target``: the background on all rows, the target on the marked ones.
 
@@ -162,8 +173,8 @@ def fit(documents: DataFrame, words: int = WORDS, pairs: int = PAIRS) -> PairMod
         return PairModels(np.zeros(1, np.uint64), np.ones((2, 2)), np.full((2, 2), 1 / (1 - PAIR_WEIGHT)), np.zeros(1, np.int64) - 1, np.zeros((1, 2), np.int64))
     table = stored(totals(np.uint32, vocabulary).withColumnRenamed("keys", "pairs"), "pair-counts")
     frequent, n_pair = _most_frequent(table.withColumnRenamed("pairs", "keys"), np.uint32, pairs)
-    # Unknown words share one entry, as large as the rarest known word in either model. Pairs that begin with one say nothing.
-    smoothed = np.concatenate([known + 1, np.ones((1, 2))])
+    # Unknown words share one entry with all their counts. Pairs that begin with one say nothing.
+    smoothed = np.concatenate([known, _unknown_counts(table, len(vocabulary))]) + 1
     models = PairModels(vocabulary, np.concatenate([known, np.full((1, 2), np.inf)]), smoothed / smoothed.sum(axis=0),
                         frequent.astype(np.int64), np.zeros((0, 2), np.int64), table, owners)
     return replace(models, pair_losses=models.losses(models.pairs, n_pair))

@@ -192,6 +192,14 @@ def test_target_model_counts_every_good_document(spark, tmp_path):
     assert {row.score for row in queries.language_model_scores(spark, str(tmp_path)).select("score").collect()} == {0.0}
 
 
+def test_unknown_words_keep_their_counts(spark):
+    rows = [(k, f"often often often rare{k}", k < 10) for k in range(40)] + [(40, "unseen", False)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
+    found = {row.doc_id: row for row in lm_scoring.score(table, lm_scoring.fit(table, 1)).collect()}[40]
+    assert found.background_loss == pytest.approx(-math.log(0.4 * 42 / 163), abs=1e-5)
+    assert found.target_loss == pytest.approx(-math.log(0.4 * 11 / 42), abs=1e-5)
+
+
 def test_pairs_asked_from_owners_score_like_pairs_looked_up_in_place(documents):
     marked = documents.unionByName(documents.where("doc_id = 3")).selectExpr("doc_id", "text", "doc_id % 3 = 0 AS is_target")
     scores = [{(row.doc_id, row.n_words, row.background_loss, row.target_loss) for row in lm_scoring.score(marked, lm_scoring.fit(marked, 300, pairs)).collect()}
