@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.llm import exact, fingerprints, lm_scoring, mixing, near, pieces, substrings, suffixes, toxicity, urls
+from postsift.llm import exact, fingerprints, infilling, lm_scoring, mixing, near, pieces, substrings, suffixes, toxicity, urls
 from postsift.llm.tables import read
 
 TOXIC_FROM = 0.3
@@ -88,3 +88,10 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-word passages that earlier documents have."""
     return substrings.remove_repeated_passages(read(spark, data_dir, "documents")).drop("text")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example cut at lines, and the text restored from it."""
+    examples = infilling.fill_in_middle(read(spark, data_dir, "documents"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
