@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.llm import exact, fingerprints, infilling, lm_scoring, mixing, near, pieces, substrings, suffixes, toxicity, urls
+from postsift.llm import exact, fingerprints, infilling, lm_scoring, mixing, near, negatives, pieces, substrings, suffixes, toxicity, urls
 from postsift.llm.tables import read
 
 TOXIC_FROM = 0.3
@@ -95,3 +95,13 @@ def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = infilling.fill_in_middle(read(spark, data_dir, "documents"))
     return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                            F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding: rows of other labels that score 30 to 90 % of each of its five positives."""
+    usable = F.col("label").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    # A seventh of the labels is moved on by one, as wrongly labelled data would be.
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).cast("long")
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    rows = read(spark, data_dir, "embeddings").where(usable).select("vec_id", label.alias("label"), vector.alias("vector"))
+    return negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
