@@ -1,241 +1,67 @@
 """Near-duplicate groups by banded MinHash, odd sketches and exact confirmation.
 
-A document is the set of its distinct five-word shingles, A-Z lower-cased; with
-fewer words, all of them are its one shingle. Two documents are linked if their
-sets' Jaccard similarity reaches the threshold, and groups are what links connect.
-
-1. Documents with equal sets are merged first, so thousands of copies cost one.
-2. MinHash values in bands put similar sets into common buckets; a pair at 0.85
-   similarity misses all 20 bands once in two million.
-3. One-permutation MinHash samples are folded into a parity bitmap (odd sketch).
-   Within a bucket, the population count of two bitmaps' XOR estimates how
-   many samples they share; each bucket reports a spanning forest of its likely links, never
-   all pairs.
-4. The candidate groups that these form are compared on their full sets. A group
-   of more than ``BLOCK_SETS`` different sets is compared in pairs of blocks, so
-   no task holds more than two blocks; its cost grows with the square of its blocks.
+MinHash values in bands put documents with similar shingle sets into common
+buckets; a pair at 0.85 similarity misses all 20 bands once in two million.
+One-permutation MinHash samples are folded into a parity bitmap (odd sketch),
+by which a bucket's likely links are told; these are confirmed on full sets (see
+``links``). Two documents are linked if their sets' Jaccard similarity reaches
+the threshold, and groups are what links connect.
 
 Defined results: a text without words (or null) has no shingles and is linked
 with nothing; the smallest ``doc_id`` of a group stays, a null one only if there
-is no other; rows equal in ``doc_id`` and text share their verdict.
+is no other; rows equal in ``doc_id`` and text share their verdict, and
+``distinct_documents`` keeps all of them or none; very long texts are read whole;
+an empty table gives an empty one; other columns may have any names.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsift.llm import texts
-from postsift.llm.groups import components
-from postsift.llm.tables import stored
-from postsift.llm.windows import LAST_ID
+from postsift.llm import links, texts
+from postsift.llm.tables import stored, without
 
-SHINGLE = 5
 BANDS, ROWS = 20, 4
-SAMPLE_BITS = 8
-SKETCH_WORDS = 8
-MARGIN = 0.15
-BLOCK_SETS = 4_000
-HASH_SHIFT = np.uint64(16)
 _FACTORS = np.random.default_rng(4).integers(1, 2**62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every text's distinct shingles as ascending 48-bit hashes, and each text's range of them."""
-    hashes, bounds = texts.shingles(texts.words(column, lower=True), SHINGLE)
-    parts, sizes = [], []
-    for low in range(0, len(column), 1 << 16):
-        high = min(low + (1 << 16), len(column))
-        owner = np.repeat(np.arange(high - low, dtype=np.uint64), np.diff(bounds[low:high + 1]))
-        found = np.unique(owner << np.uint64(48) | hashes[bounds[low]:bounds[high]] >> HASH_SHIFT)
-        sizes.append(np.bincount((found >> np.uint64(48)).astype(np.int64), minlength=high - low))
-        parts.append(found & np.uint64(2**48 - 1))
-    return (np.concatenate(parts), np.append(0, np.cumsum(np.concatenate(sizes)))) if parts else (np.zeros(0, np.uint64), np.zeros(1, np.int64))
+def band_hashes(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For every set, a hash of each band of MinHash values."""
+    filled = np.flatnonzero(np.diff(bounds))
+    bands = np.zeros((len(bounds) - 1, BANDS), np.uint64)
+    if len(filled):
+        for k, factor in enumerate(_FACTORS):
+            scrambled = (sets ^ (factor >> np.uint64(17))) * factor
+            lowest = np.minimum.reduceat(scrambled, bounds[:-1][filled])
+            bands[filled, k // ROWS] = texts.mix(bands[filled, k // ROWS] * np.uint64(31) + lowest + np.uint64(k))
+    return bands
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, a digest of the set, band hashes, odd sketch and its number of samples."""
     for batch in batches:
         for piece in texts.pieces(batch, "text", 1 << 20):
-            sets, bounds = shingle_sets(piece.column("text"))
-            sizes = np.diff(bounds)
-            filled = np.flatnonzero(sizes)
-            digests = [hashlib.blake2b(sets[a:b].tobytes(), digest_size=16).digest() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            bands = np.zeros((len(sizes), BANDS), np.uint64)
-            if len(filled):
-                for k, factor in enumerate(_FACTORS):
-                    scrambled = (sets ^ (factor >> np.uint64(17))) * factor
-                    lowest = np.minimum.reduceat(scrambled, bounds[:-1][filled])
-                    bands[filled, k // ROWS] = texts.mix(bands[filled, k // ROWS] * np.uint64(31) + lowest + np.uint64(k))
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            sample_bin = sets >> np.uint64(48 - SAMPLE_BITS)
-            first = np.ones(len(sets), bool)
-            first[1:] = (sample_bin[1:] != sample_bin[:-1]) | (owner[1:] != owner[:-1])
-            bit = texts.mix(sets[first].copy()) % np.uint64(64 * SKETCH_WORDS)
-            sketch = np.zeros((len(sizes), SKETCH_WORDS), np.uint64)
-            np.bitwise_xor.at(sketch, (owner[first], (bit // np.uint64(64)).astype(np.int64)), np.uint64(1) << bit % np.uint64(64))
-            yield pa.record_batch([
-                piece.column("_key"), piece.column("_id"), pa.array(sizes), pa.array(digests, pa.binary()),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * BANDS), pa.array(bands.view(np.int64).ravel())),
-                pa.array([row.tobytes() for row in sketch], pa.binary()), pa.array(np.bincount(owner[first], minlength=len(sizes)))],
-                ["_key", "_id", "n_shingles", "digest", "bands", "sketch", "samples"])
-
-
-def likely_similar(sketch: np.ndarray, samples: np.ndarray, others: np.ndarray, other_samples: np.ndarray, threshold: float) -> np.ndarray:
-    """Whether sets share as many samples as sets of their sizes would at a Jaccard similarity of ``threshold``.
-
-    The more bits of two odd sketches differ, the more samples do. Of the bins that either set fills,
-    the share that agrees is the similarity; both sets seldom fill all bins unless they are large.
-    """
-    bits, bins = 64 * SKETCH_WORDS, 2**SAMPLE_BITS
-    differing = np.bitwise_count(sketch ^ others).sum(axis=1).astype(float)
-    apart = -bits / 2 * np.log(np.maximum(1 - 2 * differing / bits, 1e-9))
-    common = (samples + other_samples - apart) / 2
-    sizes = sum(-bins * np.log1p(-np.minimum(n, bins - 0.5) / bins) for n in (samples, other_samples))
-    return common >= threshold * bins * -np.expm1(-sizes / ((1 + threshold) * bins))
-
-
-def _forest(count: int, similar) -> list[tuple[int, int]]:
-    """Spanning links of ``count`` items; ``similar(item, others)`` marks the others linked to an item."""
-    links, left, open_items = [], np.arange(1, count), [0]
-    while len(left):
-        if not open_items:
-            open_items, left = [int(left[0])], left[1:]
-            continue
-        item = open_items.pop()
-        hit = similar(item, left)
-        found = left[hit].tolist()
-        links += [(item, other) for other in found]
-        open_items += found
-        left = left[~hit]
-    return links
-
-
-def _bucket_links(threshold: float):
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_groups(batches, "band"):
-            band, keys, samples = (rows[name].to_numpy() for name in ("band", "_key", "samples"))
-            sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
-            starts = np.flatnonzero(np.append(True, band[1:] != band[:-1]))
-            sizes = np.diff(np.append(starts, len(band)))
-            pairs = starts[sizes == 2]
-            alike = likely_similar(sketches[pairs], samples[pairs], sketches[pairs + 1], samples[pairs + 1], threshold)
-            links = [np.stack([keys[pairs[alike]], keys[pairs[alike] + 1]])]
-            for low, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
-                part, count = sketches[low:low + size], samples[low:low + size]
-                forest = _forest(size, lambda a, b, part=part, count=count: likely_similar(part[a], count[a], part[b], count[b], threshold))
-                if forest:
-                    links.append(keys[low + np.array(forest)].T)
-            a, b = np.concatenate(links, axis=1)
-            yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
-    return link
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
-    """Regroup batches of rows sorted by ``column`` so that none of its values is split."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        values = batch.column(column).to_numpy()
-        if held and len(values) and held[-1].column(column)[-1].as_py() != values[0]:
-            yield pa.Table.from_batches(held)
-            held = []
-        changes = np.flatnonzero(values[1:] != values[:-1])
-        if len(changes):
-            cut = int(changes[-1]) + 1
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held, batch = [], batch.slice(cut)
-        if batch.num_rows:
-            held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in texts.pieces(batch, "text", 1 << 20):
-            sets, bounds = shingle_sets(piece.column("text"))
-            packed = [sets[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.record_batch([piece.column("part"), piece.column("_key"), pa.array(packed, pa.binary())], ["part", "_key", "shingles"])
-
-
-def _confirmed_links(percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_groups(batches, "part"):
-            part, keys = rows["part"].to_numpy(), rows["_key"].to_numpy()
-            packed = rows["shingles"].to_pylist()
-            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            links = [np.zeros((2, 0), np.int64)]
-            for low, high in zip(starts.tolist(), [*starts[1:].tolist(), len(part)], strict=True):
-                sizes = np.array([len(p) // 8 for p in packed[low:high]])
-                bounds = np.append(0, np.cumsum(sizes))
-                names, codes = np.unique(np.frombuffer(b"".join(packed[low:high]), np.uint64), return_inverse=True)
-                mark = np.zeros(len(names), np.int32)
-
-                def similar(item, others, sizes=sizes, bounds=bounds, codes=codes, mark=mark):
-                    own = codes[bounds[item]:bounds[item + 1]]
-                    near = np.flatnonzero((100 * sizes[others] >= percent * sizes[item]) & (100 * sizes[item] >= percent * sizes[others]))
-                    result = np.zeros(len(others), bool)
-                    if len(near):
-                        mark[own] = 1
-                        chosen = others[near]
-                        common = np.add.reduceat(mark[codes[texts.ranges(bounds[chosen], sizes[chosen])]], np.cumsum(sizes[chosen]) - sizes[chosen])
-                        mark[own] = 0
-                        result[near] = 100 * common >= percent * (sizes[item] + sizes[chosen] - common)
-                    return result
-
-                forest = _forest(high - low, similar)
-                if forest:
-                    links.append(keys[low + np.array(forest)].T)
-            a, b = np.concatenate(links, axis=1)
-            yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
-    return confirm
-
-
-def _row_key() -> Column:
-    """Tells rows apart, also where a ``doc_id`` is null or repeated."""
-    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+            sets, bounds = links.shingle_sets(piece.column("text"))
+            bands = pa.ListArray.from_arrays(pa.array(np.arange(piece.num_rows + 1, dtype=np.int32) * BANDS), pa.array(band_hashes(sets, bounds).view(np.int64).ravel()))
+            yield pa.record_batch([*links.profile(piece, sets, bounds), bands], ["_key", "_id", "n_shingles", "digest", "sketch", "samples", "bands"])
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Per document ``_key, doc_id, n_shingles, component_id, kept``; texts are linked from ``percent`` % similarity on."""
-    text = F.coalesce("text", F.lit(""))
-    rows = documents.select(_row_key().alias("_key"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("_id"), text.alias("text"))
-    profile = stored(rows.select("_key", "_id", "text").mapInArrow(
-        _profile, "_key long, _id long, n_shingles long, digest binary, bands array<long>, sketch binary, samples long"), "near-profiles")
-    full = profile.where("n_shingles > 0")
-    first = full.groupBy("digest").agg(F.min(F.struct("_id", "_key"))["_key"].alias("same_as")).withColumnRenamed("digest", "same_digest")
-    classes = profile.select("_key", "_id", "n_shingles", "digest").join(first, F.col("digest") == F.col("same_digest"), "left") \
-        .select("_key", "_id", "n_shingles", F.coalesce(F.when(F.col("n_shingles") > 0, F.col("same_as")), "_key").alias("same_as"))
-    sets = full.join(first.select("same_as"), F.col("_key") == F.col("same_as"), "left_semi").dropDuplicates(["_key"])
-    buckets = (sets.select("_key", "sketch", "samples", F.explode("bands").alias("band")).repartition("band").sortWithinPartitions("band", "_key"))
-    likely = buckets.mapInArrow(_bucket_links(percent / 100 - MARGIN), "a long, b long")
-    candidates = components(likely)
-
-    # Groups up to the block size have one part; larger ones get a part for each pair of blocks.
-    blocks = candidates.groupBy(F.col("label").alias("group")).agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    parts = (candidates.join(blocks, F.col("label") == F.col("group")).select("node", "label", block.alias("block"), other)
-             .select("node", F.xxhash64("label", F.least("block", "other"), F.greatest("block", "other")).alias("part")))
-    compared = rows.select("_key", "text") \
-        .join(parts, F.col("_key") == F.col("node")).select("part", "_key", "text").mapInArrow(_sets, "part long, _key long, shingles binary")
-    confirmed = compared.repartition("part").sortWithinPartitions("part", "_key").mapInArrow(_confirmed_links(percent), "a long, b long")
-    groups = components(confirmed)
-
-    labelled = classes.join(groups, F.col("same_as") == F.col("node"), "left").select("_key", "_id", "n_shingles", F.coalesce("label", "same_as").alias("label"))
-    smallest = labelled.groupBy(F.col("label").alias("group")).agg(F.min(F.struct("_id", "_key")).alias("smallest"))
-    own_id = F.when(F.col("_id") < LAST_ID, F.col("_id"))
-    return (labelled.join(smallest, F.col("label") == F.col("group"))
-            .select("_key", own_id.alias("doc_id"), "n_shingles", F.when(F.col("smallest._id") < LAST_ID, F.col("smallest._id")).alias("component_id"),
-                    (F.col("_key") == F.col("smallest._key")).alias("kept")))
+    rows = links.keyed(documents)
+    profiles = stored(rows.mapInArrow(_profile, f"{links.PROFILE}, bands array<long>"), "near-profiles")
+    sets = stored(links.distinct_sets(profiles, "bands"), "near-classes")
+    buckets = sets.where("n_shingles > 0").select("_key", "sketch", "samples", F.explode("bands").alias("bucket"))
+    return links.similar_groups(rows, profiles, sets, buckets, percent)
 
 
 def distinct_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, with its own columns."""
-    kept = near_duplicate_groups(documents, percent).where("kept").select(F.col("_key").alias("_kept_key"))
-    return documents.join(kept, _row_key() == F.col("_kept_key"), "left_semi")
+    dropped = near_duplicate_groups(documents, percent).where("NOT kept").select("_key")
+    own = documents.toDF(*[f"_{k}" for k in range(len(documents.columns))])
+    doc_id, text = (own[documents.columns.index(name)] for name in ("doc_id", "text"))
+    return without(own.withColumn("_key", links.row_key(doc_id, text)), "_key", stored(dropped, "near-dropped")).drop("_key").toDF(*documents.columns)

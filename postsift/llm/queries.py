@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.llm import exact, fingerprints, infilling, lm_scoring, mixing, near, negatives, pieces, substrings, suffixes, toxicity, urls
+from postsift.llm import exact, fingerprints, infilling, jaccard, lm_scoring, mixing, near, negatives, pieces, substrings, suffixes, toxicity, urls
 from postsift.llm.tables import read
 
 TOXIC_FROM = 0.3
@@ -105,3 +105,8 @@ def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     rows = read(spark, data_dir, "embeddings").where(usable).select("vec_id", label.alias("label"), vector.alias("vector"))
     return negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by shingle sets that are at least 80 % alike, found by a similarity join."""
+    return jaccard.similarity_groups(read(spark, data_dir, "documents"), 80)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from postsift.session import new_run_dir
 
+FILTER_WORDS = 1 << 21
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder."""
@@ -15,9 +17,54 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back, so that later steps don't compute it again."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Steps().put(df, name)
+
+
+class Steps:
+    """The tables of a loop on shared storage, where each new one replaces the last of its name."""
+
+    def __init__(self):
+        self._paths: dict[str, str] = {}
+
+    def put(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and read it back. The table of the last step must not be needed any more."""
+        spark = df.sparkSession
+        path = new_run_dir(spark, name)
+        df.write.parquet(path)
+        if name in self._paths:
+            old = spark._jvm.org.apache.hadoop.fs.Path(self._paths[name])
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        self._paths[name] = path
+        return spark.read.schema(df.schema).parquet(path)
+
+
+def _marked(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Add ``_among``: whether ``key`` may be among ``keys``, a single column of 64-bit numbers.
+
+    The keys become a Bloom filter with 16 bits each. It has at most ``FILTER_WORDS`` words, which
+    bounds what is broadcast; with more keys it marks more of the other rows by mistake.
+    """
+    words = max(1, min(FILTER_WORDS, keys.count() // 4))
+
+    def spot(column: str) -> list:
+        hashed = F.xxhash64(F.lit(16), column)
+        return [F.pmod(hashed, F.lit(words)).alias("_word"), F.pmod(F.shiftright(hashed, 32), F.lit(64)).cast("int").alias("_bit")]
+
+    bits = keys.select(*spot(keys.columns[0])).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    return (rows.select("*", *spot(key)).join(F.broadcast(bits), "_word", "left")
+            .select(*rows.columns, F.coalesce(F.expr("shiftright(_bits, _bit) & 1 = 1"), F.lit(False)).alias("_among")))
+
+
+def narrowed(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is among ``keys``, and a few others, found without moving any row."""
+    return _marked(rows, key, keys).where("_among").drop("_among")
+
+
+def without(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` isn't among ``keys``; only those that may be among them are moved."""
+    marked = _marked(rows, key, keys)
+    unsure = marked.where("_among").join(keys.toDF("_gone"), F.col(key) == F.col("_gone"), "left_anti")
+    return marked.where("NOT _among").union(unsure).drop("_among")
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, sample_size: int) -> DataFrame:

@@ -26,11 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.llm import texts
+from postsift.llm.owners import by_owner, packed
 
 STEP = 1 << 17
 LAST_ID = 2**63 - 1
-KINDS = {"minimisers": np.uint64, "ids": np.int64, "known": np.int8, "checks": np.int32, "starts": np.int64, "counts": np.int64, "sizes": np.int64}
-_CODEC = pa.Codec("zstd", 1)
 
 
 def window_runs(size: int, bounds: np.ndarray, length: int, gram: int,
@@ -100,59 +99,15 @@ class Reader:
         raise NotImplementedError
 
 
-def _squeezed(values: np.ndarray) -> bytes:
-    """Numbers as compressed bytes, all first bytes first, which brings the high bytes of small numbers together."""
-    return _CODEC.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).data, asbytes=True)
-
-
-def _packed(owner: np.ndarray, owners: int, columns: dict[str, np.ndarray], strings: pa.Array | None = None) -> pa.RecordBatch:
-    """One row per owner: its number of entries, and its share of every column as compressed bytes."""
-    order = np.argsort(owner, kind="stable")
-    cuts = np.searchsorted(owner[order], np.arange(owners + 1))
-    filled = np.flatnonzero(np.diff(cuts))
-    fields, names = [pa.array(filled.astype(np.int32)), pa.array(np.diff(cuts)[filled])], ["owner", "entries", *columns]
-    for name, values in columns.items():
-        ordered = values.astype(KINDS[name])[order]
-        fields.append(pa.array([_squeezed(ordered[cuts[k]:cuts[k + 1]]) for k in filled], pa.binary()))
-    if strings is not None:
-        data, bounds = texts.utf8(strings)
-        sizes = np.diff(bounds)[order]
-        body, ends = data[texts.ranges(bounds[:-1][order], sizes)], np.append(0, np.cumsum(sizes))
-        fields += [pa.array([_squeezed(sizes[cuts[k]:cuts[k + 1]]) for k in filled], pa.binary()),
-                   pa.array([_CODEC.compress(body[ends[cuts[k]]:ends[cuts[k + 1]]].data, asbytes=True) for k in filled], pa.binary())]
-        names += ["sizes", "strings"]
-    return pa.record_batch(fields, names)
-
-
-def _by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-    """The unpacked columns of each owner, whose rows arrive sorted by owner."""
-    held, current = {}, None
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["owner"] != current and current is not None:
-                yield {name: np.concatenate(parts) for name, parts in held.items()}
-                held = {}
-            current, entries = row.pop("owner"), row.pop("entries")
-            for name, kind in KINDS.items():
-                if name in row:
-                    size = np.dtype(kind).itemsize
-                    planes = np.frombuffer(_CODEC.decompress(row[name], entries * size), np.uint8).reshape(size, entries)
-                    held.setdefault(name, []).append(np.ascontiguousarray(planes.T).view(kind).ravel())
-            if "strings" in row:
-                held.setdefault("strings", []).append(np.frombuffer(_CODEC.decompress(row["strings"], int(held["sizes"][-1].sum())), np.uint8))
-    if current is not None:
-        yield {name: np.concatenate(parts) for name, parts in held.items()}
-
-
 def _by_document(ids: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """One row per document id, with its share of every column as bytes."""
     order = np.argsort(ids, kind="stable")
     ids = ids[order]
     starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else np.zeros(0, np.int64)
     offsets = np.append(starts, len(ids))
-    packed = [pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer((offsets * values.itemsize).astype(np.int64)), pa.py_buffer(values[order])])
+    lists = [pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer((offsets * values.itemsize).astype(np.int64)), pa.py_buffer(values[order])])
               .cast(pa.binary()) for values in columns.values()]
-    yield pa.record_batch([pa.array(ids[starts]), *packed], ["_id", *columns])
+    yield pa.record_batch([pa.array(ids[starts]), *lists], ["_id", *columns])
 
 
 def earlier_windows(documents: DataFrame, reader: Reader) -> DataFrame:
@@ -185,12 +140,12 @@ def earlier_windows(documents: DataFrame, reader: Reader) -> DataFrame:
             alone = first & np.append(first[1:], True)
             # Where documents of this batch share a minimiser, one entry tells the others of it and needs no answer.
             asks, answered = np.flatnonzero(first), np.flatnonzero(~alone)
-            yield _packed((minimisers[asks] % np.uint64(owners)).astype(np.int64), owners,
+            yield packed((minimisers[asks] % np.uint64(owners)).astype(np.int64), owners,
                           {"minimisers": minimisers[asks], "ids": np.where(alone[asks], ids[asks], 0), "known": alone[asks]})
-            yield _packed(ids[answered] % owners, owners, {"minimisers": minimisers[answered], "ids": ids[answered], "known": np.full(len(answered), 2)})
+            yield packed(ids[answered] % owners, owners, {"minimisers": minimisers[answered], "ids": ids[answered], "known": np.full(len(answered), 2)})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for share in _by_owner(batches):
+        for share in by_owner(batches):
             minimisers, ids, known = share["minimisers"], share["ids"], share["known"]
             settled = known == 2
             order = np.argsort(minimisers[~settled], kind="stable")
@@ -213,15 +168,15 @@ def earlier_windows(documents: DataFrame, reader: Reader) -> DataFrame:
                 entries = {"minimisers": minimisers, "ids": ids, "checks": piece.column("_check").to_numpy()[document], "starts": starts - bounds[document], "counts": counts}
                 front = _earliest(strings, ids)
                 earliest, settled = np.flatnonzero(front), np.flatnonzero(~front)
-                yield _packed((minimisers[earliest] % np.uint64(owners)).astype(np.int64), owners,
+                yield packed((minimisers[earliest] % np.uint64(owners)).astype(np.int64), owners,
                               {name: values[earliest] for name, values in entries.items()}, strings.take(pa.array(earliest)))
                 # An equal string of an earlier document is in this very batch: nothing is left to compare.
                 entries["counts"] = -counts
-                yield _packed(ids[settled] % owners, owners, {name: values[settled] for name, values in entries.items()},
+                yield packed(ids[settled] % owners, owners, {name: values[settled] for name, values in entries.items()},
                               pa.array([b""] * len(settled), pa.large_binary()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for share in _by_owner(batches):
+        for share in by_owner(batches):
             ids, checks, starts, counts = (share[name] for name in ("ids", "checks", "starts", "counts"))
             offsets = np.append(0, np.cumsum(share["sizes"]))
             strings = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(share["strings"])])
