@@ -131,8 +131,7 @@ def run_classifier(spark: SparkSession, data_dir: str, english_only: bool, track
     cfg = C.ClassifyConfig(out=out, threshold=M.threshold_of(model), cap=20, english_only=english_only,
                            tracked_only=tracked_only)
     terms = read_table(spark, data_dir, "tracked_terms") if tracked_only else None
-    writer = C.batch_writer(model, cfg, terms, sender=FileSender(f"{out}/messages"))
-    run_available(live_post_stream(spark, data_dir), f"{out}/checkpoint", foreach_batch=writer)
+    C.classify_available(live_post_stream(spark, data_dir), model, cfg, terms, FileSender(f"{out}/messages"))
     return out
 
 

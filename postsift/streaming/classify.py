@@ -4,20 +4,22 @@ Batches are 60-second intervals of ``received_at`` (``batch_id`` = whole
 minutes since the epoch), so results do not depend on how the stream happens
 to be cut into micro-batches. For each micro-batch (``epoch``):
 
-1. flatten the raw posts, optionally keep English ones and ones matching a
-   tracked term, score them with the saved pipeline, and write the scored rows
-   to ``scored/epoch=<epoch>``;
-2. keep the positives (probability > threshold), one row per (batch, id) with
-   its highest log-odds, and the ``cap`` best per batch (ties by id) into
-   ``candidates/batch_id=<b>/epoch=<epoch>``;
-3. for the batches touched, merge the candidates of all epochs (top-k lists
-   merge exactly), write that version of their outbox rows and payloads, and
-   send one message per touched batch.
-
-Tables are partitioned by ``day`` (of the batch) and ``epoch``: every write
-replaces exactly the partitions of its own epoch, so a replayed micro-batch
-rewrites the same rows and never adds any, and a merge reads only the days it
-touches. The outbox of a batch is its latest version.
+1. set rows without an id or arrival time aside in ``quarantine``; flatten the
+   others, optionally keep English ones and ones matching a tracked term, score
+   them with the saved pipeline, and write the scored rows to ``scored``;
+2. add the positives (probability > threshold) to the batches still open: one
+   row per (batch, id) with its highest log-odds, the ``cap`` best per batch
+   (ties by id). Top lists merge exactly, so ``open`` holds a few rows a minute
+   and no micro-batch reads more than those;
+3. close every batch that the stream has left behind by ``grace_batches``: write
+   its outbox rows and send its one message.
+
+A run over the available input ends by closing the last batches too. A post that
+arrives for a closed batch stays in ``scored`` and is not notified: its batch has
+been sent. Raise ``grace_batches`` where exporters deliver out of order.
+
+All tables are partitioned by ``epoch``: a replayed micro-batch rewrites exactly
+its own partitions from those of the one before, and never adds a row.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsift.operators import models as M
@@ -34,6 +36,7 @@ from postsift.operators.track import track_matches
 from postsift.schemas import POST_COLUMNS
 from postsift.session import balanced
 from postsift.streaming.notify import deliver, payloads
+from postsift.streaming.runner import run_available
 
 
 @dataclass
@@ -45,6 +48,7 @@ class ClassifyConfig:
     tracked_only: bool = True
     langs: tuple[str, ...] = ("en",)
     batch_seconds: int = 60
+    grace_batches: int = 1
 
 
 def top_per_batch(positives: DataFrame, cap: int) -> DataFrame:
@@ -72,62 +76,91 @@ def scored_rows(stage: DataFrame, model: PipelineModel, cfg: ClassifyConfig, ter
     return M.score(model, stage, cfg.threshold, keep)
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
+# Given when reading, so that a stream in which nothing matched yet reads as an empty table.
+COUNTS_SCHEMA = "batch_id bigint, received bigint, english bigint, tracked bigint, positive bigint, epoch bigint"
+OPEN_SCHEMA = "batch_id bigint, id string, probability double, log_odds double, epoch bigint"
+OUTBOX_SCHEMA = "batch_id bigint, id string, probability double, log_odds double, position int, payload string, epoch bigint, last int"
+PROGRESS_SCHEMA = "closed bigint, latest bigint, epoch bigint"
 
 
-BATCHES_PER_DAY = 1440
+def _write(df: DataFrame, path: str, epoch: int, **parts: int) -> None:
+    """Write the partition of one micro-batch, in place of what a failed attempt may have left."""
+    keys = {"epoch": F.lit(int(epoch)).cast("bigint")} | {name: F.lit(value) for name, value in parts.items()}
+    (df.withColumns(keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).parquet(path))
+
+
+def _write_progress(spark, cfg: ClassifyConfig, epoch: int, closed: int, latest: int) -> None:
+    _write(spark.createDataFrame([(closed, latest)], "closed bigint, latest bigint"), f"{cfg.out}/progress", epoch)
 
-# Given when reading, so that a stream in which nothing matched yet reads as an empty table.
-COUNTS_SCHEMA = "batch_id bigint, received bigint, english bigint, tracked bigint, positive bigint, epoch bigint"
-CANDIDATES_SCHEMA = "batch_id bigint, id string, probability double, log_odds double, day bigint, epoch bigint"
-OUTBOX_SCHEMA = ("batch_id bigint, id string, probability double, log_odds double, position int, payload string, "
-                 "day bigint, epoch bigint")
 
+def _progress(spark, cfg: ClassifyConfig):
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{cfg.out}/progress")
 
-def day_of(batch_id: Column) -> Column:
-    return F.floor(batch_id / F.lit(BATCHES_PER_DAY)).cast("bigint")
 
+def _open_rows(spark, cfg: ClassifyConfig, epoch: int, closed: int) -> DataFrame:
+    """Candidates of the batches that were open after a micro-batch."""
+    rows = spark.read.schema(OPEN_SCHEMA).parquet(f"{cfg.out}/open")
+    return rows.where((F.col("epoch") == epoch) & (F.col("batch_id") > closed)).drop("epoch")
 
-def outbox_for(spark, cfg: ClassifyConfig, batch_ids: list[int]) -> DataFrame:
-    days = sorted({b // BATCHES_PER_DAY for b in batch_ids})
-    cands = (spark.read.schema(CANDIDATES_SCHEMA).parquet(f"{cfg.out}/candidates")
-             .where(F.col("day").isin(days) & F.col("batch_id").isin(batch_ids)))
-    return top_per_batch(cands.select("batch_id", "id", "log_odds", "probability"), cfg.cap)
+
+def _close(rows: DataFrame, cfg: ClassifyConfig, sender, epoch: int, last: int) -> None:
+    """Write the outbox rows of finished batches and send one message for each."""
+    messages = payloads(rows)
+    outbox = rows.join(messages.select("batch_id", "payload"), "batch_id")
+    _write(outbox.select("batch_id", "id", "probability", "log_odds", "position", "payload"), f"{cfg.out}/outbox", epoch, last=last)
+    if sender is not None:
+        deliver(messages.withColumns({"epoch": F.lit(int(epoch)), "last": F.lit(last)}), sender)
 
 
 def batch_writer(model: PipelineModel, cfg: ClassifyConfig, terms: DataFrame | None, sender=None):
     """foreachBatch function implementing steps 1 to 3 for one micro-batch."""
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        epoch = F.lit(int(epoch_id)).cast("bigint")
-        flagged = flagged_posts(balanced(batch), cfg).persist()
+        closed, latest = -1, -1
+        if epoch_id > 0:
+            before = _progress(spark, cfg).where(F.col("epoch") == epoch_id - 1).first()
+            closed, latest = before.closed, before.latest
+        usable = F.coalesce(F.col("id_str") != "", F.lit(False)) & F.col("received_at").isNotNull()
+        _write(batch.where(~usable), f"{cfg.out}/quarantine", epoch_id)
+        flagged = flagged_posts(balanced(batch.where(usable)), cfg).persist()
         scored = scored_rows(flagged, model, cfg, terms).persist()
-        _write(scored.withColumn("epoch", epoch), f"{cfg.out}/scored", ["epoch"])
-        positives = scored.where(F.col("probability") > F.lit(cfg.threshold))
-        _write(batch_counts(flagged, scored, cfg).withColumn("epoch", epoch), f"{cfg.out}/counts", ["epoch"])
-        top = top_per_batch(positives, cfg.cap).withColumn("epoch", epoch)
-        top = top.persist()
-        # Distinct batch ids of one micro-batch: a few minutes of event time.
-        touched = sorted(r["batch_id"] for r in top.select("batch_id").distinct().collect())
-        _write(top.drop("position").withColumn("day", day_of(F.col("batch_id"))),
-               f"{cfg.out}/candidates", ["day", "epoch"])
-        merged = outbox_for(spark, cfg, touched).persist()
-        messages = payloads(merged)
-        outbox = merged.join(messages.select("batch_id", "payload"), "batch_id")
-        _write(outbox.select("batch_id", "id", "probability", "log_odds", "position", "payload",
-                             day_of(F.col("batch_id")).alias("day"), epoch.alias("epoch")),
-               f"{cfg.out}/outbox", ["day", "epoch"])
-        if sender is not None:
-            deliver(messages, sender)
-        merged.unpersist()
-        top.unpersist()
-        scored.unpersist()
-        flagged.unpersist()
+        _write(scored, f"{cfg.out}/scored", epoch_id)
+        counts = batch_counts(flagged, scored, cfg).persist()
+        _write(counts, f"{cfg.out}/counts", epoch_id)
+        latest = max(latest, counts.agg(F.max("batch_id")).first()[0] or -1)
+
+        rows = scored.where((F.col("probability") > F.lit(cfg.threshold)) & (F.col("batch_id") > closed)).select("batch_id", "id", "probability", "log_odds")
+        if epoch_id > 0:
+            rows = rows.unionByName(_open_rows(spark, cfg, epoch_id - 1, closed))
+        best = top_per_batch(rows, cfg.cap).persist()
+        closed = max(closed, latest - 1 - cfg.grace_batches)
+        _write(best.where(F.col("batch_id") > closed).drop("position"), f"{cfg.out}/open", epoch_id)
+        _close(best.where(F.col("batch_id") <= closed), cfg, sender, epoch_id, 0)
+        _write_progress(spark, cfg, epoch_id, closed, latest)
+        for held in (best, counts, scored, flagged):
+            held.unpersist()
     return process
 
 
+def close_batches(spark, cfg: ClassifyConfig, sender=None) -> None:
+    """Close the batches that are still open when no more posts are expected for them; a repeated call sends nothing."""
+    state = _progress(spark, cfg).agg(F.max_by(F.struct("epoch", "closed", "latest"), "epoch").alias("last")).first().last
+    if state.closed < state.latest:
+        rows = top_per_batch(_open_rows(spark, cfg, state.epoch, state.closed), cfg.cap).persist()
+        _close(rows, cfg, sender, state.epoch, 1)
+        _write_progress(spark, cfg, state.epoch, state.latest, state.latest)
+        rows.unpersist()
+
+
+def classify_available(stream: DataFrame, model: PipelineModel, cfg: ClassifyConfig, terms: DataFrame | None, sender=None) -> None:
+    """Score all input that is there now, resuming from the checkpoint, and close every batch."""
+    spark = stream.sparkSession
+    _write_progress(spark, cfg, -1, -1, -1)
+    run_available(stream, f"{cfg.out}/checkpoint", foreach_batch=batch_writer(model, cfg, terms, sender))
+    close_batches(spark, cfg, sender)
+
+
 def batch_counts(flagged: DataFrame, scored: DataFrame, cfg: ClassifyConfig) -> DataFrame:
     """Rows per batch: received, English, kept after tracking, and positive."""
     zero = F.lit(0).cast("bigint")
@@ -152,8 +185,8 @@ def read_summary(spark, out: str) -> DataFrame:
 
 
 def read_outbox(spark, out: str) -> DataFrame:
-    """The outbox: for each batch, the rows of its latest version."""
-    versions = spark.read.schema(OUTBOX_SCHEMA).parquet(f"{out}/outbox")
+    """The notified posts of every closed batch. A batch interrupted while closing counts as it was closed in the end."""
+    versions = spark.read.schema(OUTBOX_SCHEMA).parquet(f"{out}/outbox").withColumn("version", F.struct("epoch", "last"))
     latest = Window.partitionBy("batch_id")
-    return (versions.withColumn("latest", F.max("epoch").over(latest)).where(F.col("epoch") == F.col("latest"))
+    return (versions.withColumn("latest", F.max("version").over(latest)).where(F.col("version") == F.col("latest"))
             .select("batch_id", "id", "probability", "log_odds", "position", "payload"))

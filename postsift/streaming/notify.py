@@ -9,8 +9,6 @@ which fails the micro-batch so that it is retried from the checkpoint.
 
 from __future__ import annotations
 
-import json
-import os
 import sys
 import urllib.request
 
@@ -31,17 +29,14 @@ def payloads(outbox: DataFrame) -> DataFrame:
 
 
 class FileSender:
-    """Writes each message as a JSON file named by batch id (replays overwrite it)."""
+    """Writes messages as lines of JSON files to any folder that Spark can write; a replay overwrites its own."""
 
     def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
+        self.folder = folder
 
-    def __call__(self, batch_id: int, payload: str, content_type: str = CONTENT_TYPE) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        tmp = os.path.join(self.folder, f".batch-{batch_id}.json.tmp")
-        with open(tmp, "w", encoding="utf-8") as f:
-            json.dump({"batch_id": int(batch_id), "content_type": content_type, "body": payload}, f)
-        os.replace(tmp, os.path.join(self.folder, f"batch-{batch_id}.json"))
+    def write(self, messages: DataFrame) -> None:
+        (messages.select("batch_id", F.lit(CONTENT_TYPE).alias("content_type"), F.col("payload").alias("body"), "epoch", "last")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "last").json(self.folder))
 
 
 class HttpSender:
@@ -59,11 +54,16 @@ class HttpSender:
 
 
 def deliver(messages: DataFrame, sender) -> None:
-    """Send each (batch_id, payload) row from the executors.
+    """Send each message (``batch_id, payload, epoch, last``) from the executors.
+
+    A sender with a method ``write`` takes the messages of a micro-batch as a DataFrame; any other is called once for each.
 
     This module is shipped to the executors by value, so senders defined here
     work even where the package is not installed on the workers.
     """
+    if hasattr(sender, "write"):
+        sender.write(messages)
+        return
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def send_partition(rows):

@@ -50,8 +50,13 @@ def _write(folder, name, posts, minute):
 def _run(spark, src, out, model, sender=None):
     cfg = C.ClassifyConfig(out=out, threshold=0.67, cap=20, english_only=True, tracked_only=False)
     stream = spark.readStream.schema(LIVE_SCHEMA).option("maxFilesPerTrigger", 1).json(src)
-    run_available(stream, f"{out}/checkpoint",
-                  foreach_batch=C.batch_writer(model, cfg, None, sender or FileSender(f"{out}/messages")))
+    C.classify_available(stream, model, cfg, None, sender or FileSender(f"{out}/messages"))
+
+
+def _messages(spark, out):
+    if not glob.glob(f"{out}/messages/*/*/*.json"):
+        return []
+    return sorted((r.batch_id, r.body) for r in spark.read.json(f"{out}/messages").collect())
 
 
 def test_stream_cap_notify_and_restart(spark, tmp_path):
@@ -71,10 +76,9 @@ def test_stream_cap_notify_and_restart(spark, tmp_path):
     assert len(by_batch[b0 + 1]) == 20 and b0 + 2 not in by_batch
     top = sorted(by_batch[b0 + 1], key=lambda r: r.position)
     assert all(a.log_odds > b.log_odds or (a.log_odds == b.log_odds and a.id < b.id) for a, b in zip(top, top[1:]))
-    messages = sorted(glob.glob(f"{out}/messages/*.json"))
-    assert len(messages) == 2
-    body = json.load(open(f"{out}/messages/batch-{int(b0)}.json"))["body"]
-    assert body == '[{"Id":"1"},{"Id":"2"},{"Id":"3"}]'
+    messages = _messages(spark, out)
+    assert [batch for batch, _ in messages] == [b0, b0 + 1]
+    assert messages[0][1] == '[{"Id":"1"},{"Id":"2"},{"Id":"3"}]'
     before = sorted((r.batch_id, r.id) for r in outbox)
     _run(spark, src, out, model)
     assert sorted((r.batch_id, r.id) for r in C.read_outbox(spark, out).collect()) == before
@@ -82,13 +86,36 @@ def test_stream_cap_notify_and_restart(spark, tmp_path):
     _run(spark, src, out, model)
     after = sorted((r.batch_id, r.id) for r in C.read_outbox(spark, out).collect())
     assert after == sorted(before + [(b0 + 3, "q1")])
+    assert _messages(spark, out) == [*messages, (b0 + 3, '[{"Id":"q1"}]')]
+
+
+def test_a_minute_in_several_files_sends_one_message(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for k, (pid, minute) in enumerate([("1", 0), ("2", 0), ("3", 1), ("late", 0), ("4", 2), ("5", 3), ("too late", 0), ("6", 3)]):
+        _write(src, f"{k}.json", [(pid, "cluster nodes", "en")], minute)
+        os.utime(os.path.join(src, f"{k}.json"), (1_700_000_000 + k, 1_700_000_000 + k))
+    _run(spark, src, out, _model(spark))
+    b0 = T0.replace(tzinfo=datetime.timezone.utc).timestamp() // 60
+    assert _messages(spark, out) == [(b0, '[{"Id":"1"},{"Id":"2"},{"Id":"late"}]'), (b0 + 1, '[{"Id":"3"}]'),
+                                     (b0 + 2, '[{"Id":"4"}]'), (b0 + 3, '[{"Id":"5"},{"Id":"6"}]')]
+    assert spark.read.parquet(f"{out}/scored").where("id = 'too late'").count() == 1
+
+
+def test_rows_without_id_or_time_go_to_quarantine(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _write(src, "a.json", [("1", "cluster nodes", "en"), ("", "cluster nodes", "en")], 0)
+    with open(f"{src}/a.json", "a", encoding="utf-8") as f:
+        f.write(post_json("2", "cluster nodes") + "\n")
+    _run(spark, src, out, _model(spark))
+    assert [r.id for r in C.read_outbox(spark, out).collect()] == ["1"]
+    assert sorted(r.id_str for r in spark.read.parquet(f"{out}/quarantine").collect()) == ["", "2"]
 
 
 def test_stream_without_a_match_has_an_empty_outbox(spark, tmp_path):
     src, out = str(tmp_path / "in"), str(tmp_path / "out")
     _write(src, "a.json", [("1", "gin olive", "en"), ("2", "cocktail evening", "fr")], 0)
     _run(spark, src, out, _model(spark))
-    assert C.read_outbox(spark, out).count() == 0 and not glob.glob(f"{out}/messages/*.json")
+    assert C.read_outbox(spark, out).count() == 0 and not _messages(spark, out)
     assert [(r.received, r.english, r.positive, r.notified) for r in C.read_summary(spark, out).collect()] == [(2, 1, 0, 0)]
 
 
@@ -103,7 +130,7 @@ def test_failed_send_stops_the_stream_and_is_repeated(spark, tmp_path):
     with pytest.raises(Exception, match="receiver is down"):
         _run(spark, src, out, model, refuse)
     _run(spark, src, out, model)
-    assert len(glob.glob(f"{out}/messages/*.json")) == 1
+    assert len(_messages(spark, out)) == 1
     assert [r.id for r in C.read_outbox(spark, out).collect()] == ["1"]
 
 
@@ -163,6 +190,7 @@ def test_service_stops_between_batches_and_resumes(spark, tmp_path):
     query.processAllAvailable()
     stop_gracefully(query)
     assert not query.isActive
+    C.close_batches(spark, cfg)
     assert [r.id for r in C.read_outbox(spark, out).collect()] == ["1"]
     _write(src, "f2.json", [("3", "cluster replica", "en")], 1)
     _run(spark, src, out, model)
