@@ -127,7 +127,8 @@ def similarity_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     Documents whose shingle sets are at least ``percent`` % alike are linked; a component's id is its smallest ``doc_id``.
     """
-    owners = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The fewer owners, the more signatures of a set travel behind one copy of its key.
+    owners = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = links.keyed(documents)
     profiles = stored(rows.mapInArrow(_profile, links.PROFILE), "jaccard-profiles")
     sets = stored(links.distinct_sets(profiles), "jaccard-classes")
