@@ -12,12 +12,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsift.functions import text as T
 from postsift.functions.metrics import with_metrics
 from postsift.operators import evaluation as E
 from postsift.operators import models as M
 from postsift.operators import posts as P
 from postsift.operators import recipes as R
 from postsift.operators import search as X
+from postsift.operators.folds import out_of_fold_scores
 from postsift.plans import sqltext as S
 from postsift.plans.corpus import labelled_posts
 from postsift.schemas import POST_COLUMNS
@@ -295,25 +297,33 @@ def train_random_forest(spark: SparkSession, data_dir: str, max_bins: int = 10,
         "id", "label", "probability", "prediction")
 
 
+def _folded_terms(rows: DataFrame, k: int) -> DataFrame:
+    """``id, label, fold, terms`` of labelled posts."""
+    return P.with_folds(rows, k).select("id", "label", "fold", T.terms("text").alias("terms"))
+
+
 def out_of_fold_threshold(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Choose the decision threshold by pooled out-of-fold F1 of naive Bayes.
 
-    Each fold's rows are scored by a vocabulary and model fitted on the other
+    Each fold's rows are scored with the vocabulary and weights of the other
     folds; holdout rows are never used.
     """
-    train = P.with_folds(P.training_rows(labelled_posts(spark, data_dir)), k)
-    scored = None
-    for f in range(k):
-        model = train_naive_bayes_model(train.where(F.col("fold") != f))
-        part = M.score(model, train.where(F.col("fold") == f), THRESHOLD, ["id", "label"])
-        scored = part if scored is None else scored.unionByName(part)
+    scored = out_of_fold_scores(_folded_terms(P.training_rows(labelled_posts(spark, data_dir)), k), k)
     sweep = E.threshold_sweep(scored, E.threshold_grid()).select("threshold", "tp", "fp", "tn", "fn", "f1")
+    sweep = X.small_result(sweep, scored)
     best = sweep.orderBy(F.desc_nulls_last("f1"), F.asc("threshold")).select("threshold").limit(1)
     best = best.withColumn("chosen", F.lit(True))
     return (sweep.join(best, "threshold", "left")
             .select("threshold", "tp", "fp", "tn", "fn", "f1", F.coalesce("chosen", F.lit(False)).alias("chosen")))
 
 
+def suspect_labels(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Labelled posts whose label is firmly contradicted by a model that saw neither them nor a post with their id."""
+    scored = out_of_fold_scores(_folded_terms(P.labelled(labelled_posts(spark, data_dir)), k), k)
+    other = F.when(F.col("label") == 1, 1 - F.col("probability")).otherwise(F.col("probability"))
+    return scored.where(other > THRESHOLD).select("id", "label", "log_odds", "probability")
+
+
 def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fitted naive Bayes pipeline, load it back, and score live posts with the loaded copy."""
     model = naive_bayes_pipeline(spark, data_dir)
@@ -324,9 +334,10 @@ def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Out-of-fold naive Bayes in SQL: per fold f, vocabulary and weights from the
-# training rows outside f, scores for the rows inside f, pooled and swept.
-OUT_OF_FOLD_THRESHOLD_SQL = f"""WITH {S.LABELLED_CTE},
-train AS (SELECT *, bucket % 8 AS fold FROM posts WHERE split = 'train' AND label IN (0, 1)),
+# rows outside f, and scores for the rows inside f.
+def _out_of_fold_cte(rows: str) -> str:
+    return f"""{S.LABELLED_CTE},
+train AS (SELECT *, bucket % 8 AS fold FROM posts WHERE {rows}),
 folds AS (SELECT unnest(range(8)) AS f),
 fit_rows AS (SELECT fo.f, t.rid, t.label, t.text_terms FROM folds fo JOIN train t ON t.fold <> fo.f),
 fit_terms AS (SELECT f, rid, label, unnest(text_terms) AS term FROM fit_rows),
@@ -350,9 +361,12 @@ diffs AS (SELECT v.f, v.term,
 priors AS (SELECT c1.f, ln((c1.n + 1.0) / (c1.total + 2.0)) - ln((c0.n + 1.0) / (c0.total + 2.0)) AS d
            FROM class_rows c1 JOIN class_rows c0 ON c0.f = c1.f AND c0.label = 0 WHERE c1.label = 1),
 held_terms AS (SELECT rid, fold AS f, unnest(text_terms) AS term FROM train),
-scores AS (SELECT t.rid, t.label, p.d + coalesce((SELECT sum(x.d) FROM held_terms h JOIN diffs x ON x.f = h.f AND x.term = h.term
+scores AS (SELECT t.rid, t.id, t.label, p.d + coalesce((SELECT sum(x.d) FROM held_terms h JOIN diffs x ON x.f = h.f AND x.term = h.term
                                                    WHERE h.rid = t.rid), 0) AS log_odds
-           FROM train t JOIN priors p ON p.f = t.fold),
+           FROM train t JOIN priors p ON p.f = t.fold)"""
+
+
+OUT_OF_FOLD_THRESHOLD_SQL = f"""WITH {_out_of_fold_cte("split = 'train' AND label IN (0, 1)")},
 grid AS (SELECT unnest([0.5, 0.55, 0.6, 0.65, 0.7, 0.75, 0.8, 0.85]::DOUBLE[]) AS threshold),
 counts AS (SELECT threshold,
   count(*) FILTER (WHERE label = 1 AND 1 / (1 + exp(-log_odds)) > threshold) AS tp,
@@ -363,3 +377,7 @@ counts AS (SELECT threshold,
 rated AS (SELECT *, CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn)::DOUBLE END AS f1 FROM counts)
 SELECT threshold, tp, fp, tn, fn, f1,
   row_number() OVER (ORDER BY f1 DESC NULLS LAST, threshold) = 1 AS chosen FROM rated"""
+
+SUSPECT_LABELS_SQL = f"""WITH {_out_of_fold_cte("label IN (0, 1)")}
+SELECT id, label, log_odds, 1 / (1 + exp(-log_odds)) AS probability FROM scores
+WHERE CASE label WHEN 1 THEN 1 - 1 / (1 + exp(-log_odds)) ELSE 1 / (1 + exp(-log_odds)) END > 0.67"""

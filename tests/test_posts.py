@@ -58,3 +58,14 @@ def test_tracking_does_not_depend_on_the_number_of_terms(spark):
     many = {r.id: r.term_ids for r in track_matches(posts, _terms(spark).unionByName(more), ["id"]).collect()}
     assert few == many
     assert few == {"1": [1], "2": [1], "3": [1, 2], "4": [2], "5": [1], "10": [2]}
+
+
+def test_keywords_with_signs_repeated_words_and_no_letters(spark):
+    now = datetime.datetime(2026, 1, 1)
+    # Made-up terms and texts.
+    terms = spark.createDataFrame([(1, "c++ 20", "keyword", True, now), (2, "++", "keyword", True, now), (3, "É-mail", "keyword", True, now),
+                                   (4, r"a\Eb", "keyword", True, now), (5, "20", "keyword", True, now), (6, "20", "keyword", True, now)],
+                                  "term_id bigint, term string, kind string, active boolean, added_at timestamp")
+    posts = spark.createDataFrame([("1", "C++\t20!", None), ("2", "xc++ 20", []), ("3", "é-mail 201", []), ("4", r"(A\EB)", []), ("5", "é mail", [])],
+                                  "id string, text string, hashtags array<string>")
+    assert {r.id: r.term_ids for r in track_matches(posts, terms, ["id"]).collect()} == {"1": [1, 5, 6], "2": [5, 6], "3": [3], "4": [4]}
