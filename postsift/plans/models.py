@@ -101,7 +101,7 @@ prior_diff AS (SELECT max(weight) FILTER (WHERE label = 1) - max(weight) FILTER
 NAIVE_BAYES_WEIGHTS_SQL = f"WITH {NAIVE_BAYES_CTE} SELECT label::BIGINT AS label, term, weight FROM weights"
 
 
-def _nb_log_odds_sql(rows: str, terms: str) -> str:
+def nb_log_odds_sql(rows: str, terms: str) -> str:
     """log-odds of each row of ``rows`` (needs rid and the ``terms`` list column)."""
     return f"""(SELECT r.rid, (SELECT d FROM prior_diff) + coalesce(sum(wd.d), 0) AS log_odds
   FROM {rows} r LEFT JOIN (SELECT rid, unnest({terms}) AS term FROM {rows}) u ON u.rid = r.rid
@@ -118,7 +118,7 @@ LIVE_SCORES_CTE = f"""{NAIVE_BAYES_CTE},
 live AS (SELECT row_number() OVER () AS rid, id_str AS id, received_at, lang, text, {S.hashtags()} AS hashtags,
                  {S.terms("text")} AS text_terms FROM posts_live),
 live_scores AS (SELECT l.rid, l.id, l.received_at, l.lang, s.log_odds, 1.0 / (1.0 + exp(-s.log_odds)) AS probability
-                FROM live l JOIN {_nb_log_odds_sql("live", "text_terms")} s USING (rid))"""
+                FROM live l JOIN {nb_log_odds_sql("live", "text_terms")} s USING (rid))"""
 
 LIVE_SCORES_SQL = f"""WITH {LIVE_SCORES_CTE}
 SELECT id, received_at, log_odds, probability, CASE WHEN probability > 0.67 THEN 1.0 ELSE 0.0 END AS prediction
@@ -144,7 +144,7 @@ def holdout_scores(spark: SparkSession, data_dir: str, smoothing: float = 1.0) -
 HOLDOUT_SCORES_CTE = f"""{NAIVE_BAYES_CTE},
 hold AS (SELECT * FROM posts WHERE split = 'holdout' AND label IN (0, 1)),
 hold_scores AS (SELECT h.id, h.label, s.log_odds, 1.0 / (1.0 + exp(-s.log_odds)) AS probability
-                FROM hold h JOIN {_nb_log_odds_sql("hold", "text_terms")} s USING (rid))"""
+                FROM hold h JOIN {nb_log_odds_sql("hold", "text_terms")} s USING (rid))"""
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
