@@ -38,11 +38,11 @@ class Steps:
         return spark.read.schema(df.schema).parquet(path)
 
 
-def _marked(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """Add ``_among``: whether ``key`` may be among ``keys``, a single column of 64-bit numbers.
+def split(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose 64-bit ``key`` may be among ``keys``, and those whose key isn't, told apart without moving any row.
 
-    The keys become a Bloom filter with 16 bits each. It has at most ``FILTER_WORDS`` words, which
-    bounds what is broadcast; with more keys it marks more of the other rows by mistake.
+    The only column of ``keys`` becomes a Bloom filter with 16 bits a key. It has at most ``FILTER_WORDS`` words,
+    which bounds what is broadcast; with more keys, more of the other rows come with the first ones.
     """
     words = max(1, min(FILTER_WORDS, keys.count() // 4))
 
@@ -51,20 +51,20 @@ def _marked(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
         return [F.pmod(hashed, F.lit(words)).alias("_word"), F.pmod(F.shiftright(hashed, 32), F.lit(64)).cast("int").alias("_bit")]
 
     bits = keys.select(*spot(keys.columns[0])).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
-    return (rows.select("*", *spot(key)).join(F.broadcast(bits), "_word", "left")
-            .select(*rows.columns, F.coalesce(F.expr("shiftright(_bits, _bit) & 1 = 1"), F.lit(False)).alias("_among")))
+    marked = rows.select("*", *spot(key)).join(F.broadcast(bits), "_word", "left")
+    among = F.coalesce(F.expr("shiftright(_bits, _bit) & 1 = 1"), F.lit(False))
+    return marked.where(among).select(*rows.columns), marked.where(~among).select(*rows.columns)
 
 
 def narrowed(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """The rows whose ``key`` is among ``keys``, and a few others, found without moving any row."""
-    return _marked(rows, key, keys).where("_among").drop("_among")
+    return split(rows, key, keys)[0]
 
 
 def without(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """The rows whose ``key`` isn't among ``keys``; only those that may be among them are moved."""
-    marked = _marked(rows, key, keys)
-    unsure = marked.where("_among").join(keys.toDF("_gone"), F.col(key) == F.col("_gone"), "left_anti")
-    return marked.where("NOT _among").union(unsure).drop("_among")
+    unsure, others = split(rows, key, keys)
+    return others.union(unsure.join(keys.toDF("_gone"), F.col(key) == F.col("_gone"), "left_anti"))
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, sample_size: int) -> DataFrame:
