@@ -8,7 +8,8 @@ memory. A text of any length therefore needs a short window only.
 
 No piece of the vocabularies in use reaches over a word's first ``▁``, so all
 paths meet there. Each task remembers the ids of the words it has seen between
-two such boundaries and segments a repeated word once.
+two such boundaries and segments a repeated word once; it forgets them at its end,
+as Spark goes on using its Python process.
 
 A model trained by merging pairs stores merge ranks, not log-likelihoods; its
 scores are then taken from the ranks by Zipf's law. Characters without a piece
@@ -39,7 +40,7 @@ from postsift.llm.texts import ranges
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 750_000
 
 
 class Pieces:
@@ -179,11 +180,14 @@ class _Words(dict):
         self[word] = number = len(self.ends) - 2
         return number
 
+    def forget(self) -> None:
+        self.clear()
+        self.flat, self.ends = array("i"), array("q", [0])
+
     def ids(self, words: list[str]) -> np.ndarray:
         """The ids of several words, joined."""
         if len(self) > REMEMBERED_WORDS or len(self.flat) > 8 * REMEMBERED_WORDS:
-            self.clear()
-            self.flat, self.ends = array("i"), array("q", [0])
+            self.forget()
         numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         ends = np.frombuffer(self.ends, np.int64)
         found = np.frombuffer(self.flat, np.int32)[ranges(ends[numbers], ends[numbers + 1] - ends[numbers])] if self.flat else np.zeros(0, np.int32)
@@ -217,6 +221,7 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
                 part = batch.slice(low, 256)
                 lists = [None if text is None else vocabulary.encode(text) for text in part.column("text").to_pylist()]
                 yield pa.record_batch([part.column("doc_id"), pa.array(lists, pa.list_(pa.int32()))], ["doc_id", "ids"])
+        vocabulary.words.forget()
 
     rows = documents.select("doc_id", "text")
     return rows.mapInArrow(encode_batches, StructType([rows.schema["doc_id"], StructField("ids", ArrayType(IntegerType()))]))
