@@ -18,8 +18,14 @@ from postsift.llm.tables import read, stored
 TOXIC_FROM = 0.5
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 4 MB. Those of up to 64 MB, the default, take several times as much in every task."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents less likely toxic than not."""
+    limit_batches(spark)
     model = toxicity.train(docs, read(spark, sf_dir, "labels"))
     return toxicity.score(docs, model).where(f"toxicity < {TOXIC_FROM}").drop("toxicity").select(docs.columns)
 
@@ -41,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id`` and piece ids of every row."""
+    limit_batches(spark)
     return pieces.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
