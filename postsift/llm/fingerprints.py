@@ -10,7 +10,7 @@ fingerprint.
 
 Defined results: null counts as an empty text; equal texts have equal
 fingerprints; two empty fingerprints are alike (1.0), an empty and a non-empty
-one are not (0.0).
+one are not (0.0); very long texts are read whole.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -71,28 +71,3 @@ def containment(part: Column, whole: Column) -> Column:
     """Estimated share of ``part``'s shingles that ``whole`` has too."""
     a, b = F.split(part, " "), F.split(whole, " ")
     return F.size(F.array_intersect(a, b)) / F.size(a)
-
-
-def with_next_text(documents: DataFrame, ranges: int = 0) -> DataFrame:
-    """``doc_id, text, next_text``: each document beside the one that follows in ``doc_id`` order; the last has the first.
-
-    The table is cut into ranges of ``doc_id`` at approximate quantiles. Each range also gets the
-    first document of the next one, so no task ever sees the table in one piece. Rows without a
-    ``doc_id`` come first; rows with the same one follow each other in text order.
-    """
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ranges = ranges or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.agg(F.percentile_approx("doc_id", [k / ranges for k in range(1, ranges)] or [0.5], 10 * ranges)).first()[0] or []
-    place = F.lit(0)
-    for cut in sorted(set(cuts)):
-        place = place + F.coalesce((F.col("doc_id") > cut).cast("int"), F.lit(0))
-    ranged = rows.withColumn("_range", place)
-    firsts = ranged.groupBy("_range").agg(F.min(F.struct("doc_id", "text")).alias("_first")).orderBy("_range").collect()
-    if not firsts:
-        return rows.withColumn("next_text", F.lit(""))
-    follower = {row._range: firsts[(k + 1) % len(firsts)]._first for k, row in enumerate(firsts)}
-    schema = "_after int, _following string"
-    after = rows.sparkSession.createDataFrame([(k, first.text) for k, first in follower.items()], schema)
-    ordered = Window.partitionBy("_range").orderBy("doc_id", "text")
-    return (ranged.withColumn("next_text", F.lead("text").over(ordered)).join(F.broadcast(after), F.col("_range") == F.col("_after"))
-            .select("doc_id", "text", F.coalesce("next_text", "_following").alias("next_text")))

@@ -259,6 +259,16 @@ def search(index: Index, wanted: Queries, same_label: bool, count: int) -> DataF
     return _compare(index, narrowed, index.tree.reachable(wanted.vectors, lowest, wanted.highest), same_label, count)
 
 
+def whole_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
+    """``vec_id, label, vector`` of ``vec_id, label, embedding``, with components in whole ``scale``-ths, rounded down.
+
+    Rows with a null label, a null vector, or a component that is null or not finite are left out.
+    """
+    usable = F.col("label").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    return embeddings.where(usable).select("vec_id", F.col("label").cast("long").alias("label"), vector.alias("vector"))
+
+
 def hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, negatives: int = 10,
                    low_percent: int = 30, high_percent: int = 90, block: int = BLOCK) -> DataFrame:
     """``anchor_id, positive_id, rank, negative_id, positive_score, negative_score`` for the rows that ``anchors`` marks.

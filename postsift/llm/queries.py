@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.llm import exact, fingerprints, infilling, jaccard, lm_scoring, mixing, near, negatives, pieces, substrings, suffixes, toxicity, urls
+from postsift.llm import exact, infilling, jaccard, lm_scoring, mixing, near, pieces, substrings, suffixes, toxicity, urls
 from postsift.llm.tables import read
 
 TOXIC_FROM = 0.3
@@ -63,23 +63,6 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(ruled, urls.label_by_rules(ruled)).select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's fingerprint beside those of an edited copy and of the next document.
-
-    The edited copy ends with the start of the next document in place of its own last quarter.
-    """
-    length = F.length("text")
-    tail = F.floor(length / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), length - tail), F.substring("next_text", F.lit(1), tail))
-    marked = (fingerprints.with_next_text(read(spark, data_dir, "documents")).withColumn("edited", edited)
-              .select("doc_id", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                      fingerprints.fingerprint("text").alias("fingerprint"), fingerprints.fingerprint("edited").alias("edited_fingerprint"),
-                      fingerprints.fingerprint("next_text").alias("next_fingerprint")))
-    return marked.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                         fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                         fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
-
-
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that earlier documents have."""
     return suffixes.remove_repeated_strings(read(spark, data_dir, "documents")).drop("kept")
@@ -97,16 +80,6 @@ def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
 
 
-def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every hundredth embedding: rows of other labels that score 30 to 90 % of each of its five positives."""
-    usable = F.col("label").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    # A seventh of the labels is moved on by one, as wrongly labelled data would be.
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).cast("long")
-    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    rows = read(spark, data_dir, "embeddings").where(usable).select("vec_id", label.alias("label"), vector.alias("vector"))
-    return negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
-
-
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by shingle sets that are at least 80 % alike, found by a similarity join."""
     return jaccard.similarity_groups(read(spark, data_dir, "documents"), 80)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postsift.llm import negatives, queries
+from postsift.llm import negatives
 
 SCHEMA = "vec_id long, label long, vector array<long>, leaf string"
 
@@ -62,14 +62,8 @@ def test_ranges_rule_out_leaves_but_no_row_of_the_window():
     assert reachable.mean() < 0.5
 
 
-def test_the_job_prepares_labels_and_components(spark, tmp_path):
-    rng = np.random.default_rng(5)
-    given = [(k, rng.normal(0, 0.3, 8).astype(np.float32).tolist(), int(rng.integers(0, 10))) for k in range(900)]
-    given[3] = (3, None, 1)
-    given[4] = (4, [float("nan")] * 8, 1)
-    given[5] = (5, [float("-inf")] * 8, 1)
-    given[6] = (6, [None] * 8, 1)
-    given[8] = (8, [0.1] * 8, None)
-    spark.createDataFrame(given, "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
-    rows = [(k, (label + 1) % 10 if k % 7 == 0 else label, [int(np.floor(256 * x)) for x in vector]) for k, vector, label in given if k not in (3, 4, 5, 6, 8)]
-    assert {tuple(row) for row in queries.hard_negatives(spark, str(tmp_path)).collect()} == _expected(rows, lambda k: k % 100 == 0)
+def test_embeddings_become_whole_vectors(spark):
+    nan, infinite = float("nan"), float("-inf")
+    given = [(1, [0.5, -0.001], 3), (2, None, 1), (3, [nan, 1.0], 1), (4, [1.0, infinite], 1), (5, [None, 1.0], 1), (6, [1.0, 1.0], None), (7, [], 2)]
+    found = negatives.whole_vectors(spark.createDataFrame(given, "vec_id long, embedding array<float>, label int")).collect()
+    assert [tuple(row) for row in found] == [(1, 3, [128, -1]), (7, 2, [])]

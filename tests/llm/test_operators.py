@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from postsift.llm import exact, fingerprints, lm_scoring, mixing, near, pieces, queries, substrings, suffixes, toxicity, urls
 
@@ -226,9 +227,17 @@ def test_url_rules_and_trees(spark):
     assert (found[2].host, found[2].path, found[2].verdict, found[6].host, found[6].path) == ("a.b.org", "/x1", "block", "n.net", "")
 
 
-def test_fingerprints(documents):
-    marked = fingerprints.with_next_text(documents, ranges=4).withColumn("mark", fingerprints.fingerprint("text"))
-    rows = sorted(marked.collect(), key=lambda row: row.doc_id)
-    assert [row.next_text for row in rows] == [row.text for row in rows[1:] + rows[:1]]
-    assert len({(row.text, row.mark) for row in rows}) == len({row.text for row in rows})
-    assert all(bool(row.mark) == bool(WORD.findall(row.text)) for row in rows)
+def test_fingerprints_estimate_likeness_and_containment(documents, spark):
+    marked = documents.withColumn("mark", fingerprints.fingerprint("text")).collect()
+    assert len({(row.text or "", row.mark) for row in marked}) == len({row.text or "" for row in marked})
+    assert all(bool(row.mark) == bool(WORD.findall(row.text or "")) for row in marked)
+
+    rng = random.Random(6)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(8000)]
+    pairs = [(" ".join(words), " ".join(words[:share * 80]), share / 100) for share in (100, 75, 50, 10)]
+    found = (spark.createDataFrame(pairs, "whole string, part string, share double")
+             .withColumns({name: fingerprints.fingerprint(name) for name in ("whole", "part")})
+             .select("share", fingerprints.likeness(F.col("whole"), F.col("part")).alias("like"),
+                     fingerprints.containment(F.col("part"), F.col("whole")).alias("inside"), fingerprints.containment(F.col("whole"), F.col("part")).alias("covered")))
+    for row in found.collect():
+        assert row.inside == 1.0 and row["like"] == pytest.approx(row["share"], abs=0.05) and row.covered == pytest.approx(row["share"], abs=0.05)
