@@ -7,13 +7,11 @@ JSON Lines where a line may also be an array of posts) and of stream files
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.operators import posts as P
-from postsift.schemas import FEED_LINE_DDL, POST_COLUMNS
+from postsift.schemas import FEED_LINE_DDL, POST_TABLE_DDL
 from postsift.session import new_run_dir, read_table
 from postsift.sources import feed
 from postsift.streaming.ingest import flatten_stream_batch, ingest_batch_writer
@@ -85,7 +83,20 @@ def ingest_post_stream(spark: SparkSession, data_dir: str, out: str | None = Non
     out = out or new_run_dir(spark, "stream-ingest")
     lines = feed.stream_lines(feed_line_stream(spark, data_dir))
     run_available(lines, f"{out}/checkpoint", foreach_batch=ingest_batch_writer(f"{out}/posts", f"{out}/quarantine"))
-    return spark.read.parquet(f"{out}/posts").drop("epoch")
+    return spark.read.schema(f"source_file string, line_no bigint, arrived_at timestamp, {POST_TABLE_DDL}").parquet(f"{out}/posts")
+
+
+def load_corpus_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Load a labelled corpus kept as JSON files, each a top-level array of posts, into the post table.
+
+    A file that is not valid JSON, or has a field of another type, stops the job. So the posts are first written to
+    a folder of their own; only whole, they replace the table at ``out``.
+    """
+    loaded = new_run_dir(spark, "corpus")
+    P.normalize_posts(feed.read_array_files(spark, path)).write.parquet(loaded)
+    if out:
+        spark.read.schema(POST_TABLE_DDL).parquet(loaded).write.mode("overwrite").parquet(out)
+    return spark.read.schema(POST_TABLE_DDL).parquet(out or loaded)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 
 from postsift.operators import models as M
 from postsift.operators import posts as P
+from postsift.operators import recipes as R
 from postsift.operators.track import post_term_pairs, track_matches
 from postsift.plans import sqltext as S
-from postsift.plans.models import LIVE_SCORES_CTE, naive_bayes_pipeline
+from postsift.plans.corpus import labelled_posts
+from postsift.plans.ingest import feed_line_stream
+from postsift.plans.models import LIVE_SCORES_CTE, THRESHOLD, naive_bayes_pipeline, with_classifier
 from postsift.schemas import POST_COLUMNS
 from postsift.session import new_run_dir, read_table
+from postsift.sources.feed import stream_lines
 from postsift.streaming import classify as C
 from postsift.streaming.dedupe import best_deliveries, first_delivery_writer, read_first_deliveries, with_raw_counts
+from postsift.streaming.feed_scores import read_scores, score_available
 from postsift.streaming.notify import FileSender, payloads
 from postsift.streaming.runner import TRIGGER_BYTES, run_available
 
@@ -144,6 +149,29 @@ def classify_stream(spark: SparkSession, data_dir: str, model_path: str | None =
     return C.read_outbox(spark, out).select("batch_id", "id", "probability")
 
 
+def text_ngram_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """Logistic regression on the counts of words and bigrams of text and description."""
+    training = P.training_rows(labelled_posts(spark, data_dir))
+    features = R.feature_pipeline(R.ngram_text_only_recipe()).fit(training)
+    return with_classifier(features, training, M.logistic(0.4, 0.0, THRESHOLD))
+
+
+def classify_feed_stream(spark: SparkSession, data_dir: str, model_path: str | None = None, out: str | None = None) -> DataFrame:
+    """Score arriving JSON lines: each English tracked post once, by its first line; on-topic ones are notified.
+
+    ``model_path`` names any pipeline saved by a training job, which brings its threshold. Without one, a model is
+    trained and saved first. Running again with the same ``out`` scores only what has arrived since.
+    """
+    trained = f"{out or new_run_dir(spark, 'classify-feed')}/model"
+    if not model_path and not out:
+        text_ngram_model(spark, data_dir).write().save(trained)
+    out = trained.removesuffix("/model")
+    model = PipelineModel.load(model_path or trained)
+    cfg = C.ClassifyConfig(out=out, threshold=M.threshold_of(model))
+    score_available(stream_lines(feed_line_stream(spark, data_dir)), model, cfg, read_table(spark, data_dir, "tracked_terms"), FileSender(f"{out}/messages"))
+    return read_scores(spark, out)
+
+
 def cap_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most probable predicted-on-topic posts of each 60-second batch (no other filter)."""
     out = run_classifier(spark, data_dir, False, False, "cap")

@@ -17,6 +17,11 @@ POST_COLUMNS = [
     "user_followers", "user_friends_count", "user_description", "label", "lang",
 ]
 
+POST_TABLE_DDL = (
+    "id string, text string, favorite_count bigint, hashtags array<string>, urls array<string>, retweet_count bigint, "
+    "user_followers bigint, user_friends_count bigint, user_description string, label bigint, lang string"
+)
+
 FEED_LINE_DDL = "source_file string, line_no bigint, arrived_at timestamp, value string"
 
 # Label of a row that carries no class, such as a live post.

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.schemas import ENTITIES_DDL, USER_DDL
+from postsift.schemas import ENTITIES_DDL, RAW_POST_DDL, USER_DDL
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
@@ -139,6 +139,24 @@ def stream_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("source_file").startswith("stream/"))
 
 
+def read_array_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw posts from JSON files that each hold one array of posts, or a single post.
+
+    The parser would ignore what follows the first value of a file, so files are first checked to be one value; the
+    two checks read tokens only and have no size limit.
+    """
+    files = spark.read.option("wholetext", "true").format("text").load(path).select(F.col("_metadata.file_path").alias("file"), "value")
+    in_array = F.json_array_length(F.concat(F.lit("["), "value", F.lit("]")))
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), "value", F.lit("}")))
+    whole = F.coalesce((in_array == 1) & (F.size(in_object) == 1), F.lit(False))
+    seen = files.agg(F.count("*").alias("files"), F.min(F.when(~whole, F.col("file"))).alias("broken")).first()
+    if seen.broken:
+        raise ValueError(f"not one JSON value: {seen.broken}")
+    if seen.files < len(files.inputFiles()):  # Spark passes over files without bytes
+        raise ValueError(f"empty files in {path}")
+    return spark.read.schema(RAW_POST_DDL).option("multiLine", "true").option("mode", "FAILFAST").json(path)
+
+
 def read_feed_files(spark: SparkSession, path: str, layout: str = "lines", stream: bool = False) -> DataFrame:
     """Feed lines from JSON files, batch or as a stream of arriving files.
 

@@ -94,6 +94,11 @@ def _write_progress(spark, cfg: ClassifyConfig, epoch: int, closed: int, latest:
     _write(spark.createDataFrame([(closed, latest)], "closed bigint, latest bigint"), f"{cfg.out}/progress", epoch)
 
 
+def start(spark, cfg: ClassifyConfig) -> None:
+    """Make the progress table, so that it can be read before the first micro-batch."""
+    _write_progress(spark, cfg, -1, -1, -1)
+
+
 def _progress(spark, cfg: ClassifyConfig):
     return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{cfg.out}/progress")
 
@@ -113,14 +118,31 @@ def _close(rows: DataFrame, cfg: ClassifyConfig, sender, epoch: int, last: int)
         deliver(messages.withColumns({"epoch": F.lit(int(epoch)), "last": F.lit(last)}), sender)
 
 
+def advance(spark, cfg: ClassifyConfig, epoch: int, positives: DataFrame, newest: int, sender=None) -> None:
+    """Steps 2 and 3: add ``batch_id, id, probability, log_odds`` to the open batches and close those left behind.
+
+    ``newest`` is the last batch that the micro-batch has posts of, on topic or not.
+    """
+    closed, latest = -1, -1
+    if epoch > 0:
+        before = _progress(spark, cfg).where(F.col("epoch") == epoch - 1).first()
+        closed, latest = before.closed, before.latest
+    latest = max(latest, newest)
+    rows = positives.where(F.col("batch_id") > closed).select("batch_id", "id", "probability", "log_odds")
+    if epoch > 0:
+        rows = rows.unionByName(_open_rows(spark, cfg, epoch - 1, closed))
+    best = top_per_batch(rows, cfg.cap).persist()
+    closed = max(closed, latest - 1 - cfg.grace_batches)
+    _write(best.where(F.col("batch_id") > closed).drop("position"), f"{cfg.out}/open", epoch)
+    _close(best.where(F.col("batch_id") <= closed), cfg, sender, epoch, 0)
+    _write_progress(spark, cfg, epoch, closed, latest)
+    best.unpersist()
+
+
 def batch_writer(model: PipelineModel, cfg: ClassifyConfig, terms: DataFrame | None, sender=None):
     """foreachBatch function implementing steps 1 to 3 for one micro-batch."""
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        closed, latest = -1, -1
-        if epoch_id > 0:
-            before = _progress(spark, cfg).where(F.col("epoch") == epoch_id - 1).first()
-            closed, latest = before.closed, before.latest
         usable = F.coalesce(F.col("id_str") != "", F.lit(False)) & F.col("received_at").isNotNull()
         _write(batch.where(~usable), f"{cfg.out}/quarantine", epoch_id)
         flagged = flagged_posts(balanced(batch.where(usable)), cfg).persist()
@@ -128,17 +150,9 @@ def batch_writer(model: PipelineModel, cfg: ClassifyConfig, terms: DataFrame | N
         _write(scored, f"{cfg.out}/scored", epoch_id)
         counts = batch_counts(flagged, scored, cfg).persist()
         _write(counts, f"{cfg.out}/counts", epoch_id)
-        latest = max(latest, counts.agg(F.max("batch_id")).first()[0] or -1)
-
-        rows = scored.where((F.col("probability") > F.lit(cfg.threshold)) & (F.col("batch_id") > closed)).select("batch_id", "id", "probability", "log_odds")
-        if epoch_id > 0:
-            rows = rows.unionByName(_open_rows(spark, cfg, epoch_id - 1, closed))
-        best = top_per_batch(rows, cfg.cap).persist()
-        closed = max(closed, latest - 1 - cfg.grace_batches)
-        _write(best.where(F.col("batch_id") > closed).drop("position"), f"{cfg.out}/open", epoch_id)
-        _close(best.where(F.col("batch_id") <= closed), cfg, sender, epoch_id, 0)
-        _write_progress(spark, cfg, epoch_id, closed, latest)
-        for held in (best, counts, scored, flagged):
+        newest = counts.agg(F.max("batch_id")).first()[0] or -1
+        advance(spark, cfg, epoch_id, scored.where(F.col("probability") > F.lit(cfg.threshold)), newest, sender)
+        for held in (counts, scored, flagged):
             held.unpersist()
     return process
 
@@ -156,7 +170,7 @@ def close_batches(spark, cfg: ClassifyConfig, sender=None) -> None:
 def classify_available(stream: DataFrame, model: PipelineModel, cfg: ClassifyConfig, terms: DataFrame | None, sender=None) -> None:
     """Score all input that is there now, resuming from the checkpoint, and close every batch."""
     spark = stream.sparkSession
-    _write_progress(spark, cfg, -1, -1, -1)
+    start(spark, cfg)
     run_available(stream, f"{cfg.out}/checkpoint", foreach_batch=batch_writer(model, cfg, terms, sender))
     close_batches(spark, cfg, sender)
 

@@ -2,8 +2,8 @@
 
 A streaming aggregation keyed by ``id`` keeps, in the state store, the best
 delivery seen so far: the earliest ``received_at``, then the greatest
-``favorite_count`` and ``retweet_count`` as delivered (NULL lowest). It runs
-in the JVM and emits, per micro-batch, the ids that received rows.
+``favorite_count`` and ``retweet_count`` as delivered (NULL lowest), then the
+earliest ``created_at``. It runs in the JVM and emits, per micro-batch, the ids that received rows.
 
 An id is new in a micro-batch if no earlier micro-batch wrote it, however late
 or early its delivery is. Each micro-batch writes the new posts (to
@@ -23,19 +23,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Given when reading, so that a stream without posts reads as an empty table.
+POSTS_SCHEMA = ("id string, created_at timestamp, received_at timestamp, text string, lang string, hashtags array<string>, "
+                "favorite_count bigint, retweet_count bigint")
 OUTPUT_COLUMNS = ["id", "created_at", "received_at", "text", "lang", "hashtags", "favorite_count", "retweet_count"]
 
 
 def _lowest_first(c: str):
     """Order key where larger counts come first and NULL comes last."""
-    return F.coalesce(-F.col(c).cast("double"), F.lit(float("inf")))
+    return F.struct(F.col(c).isNull().alias("unknown"), F.bitwise_not(F.col(c)).alias("falling"))
 
 
 def best_deliveries(posts: DataFrame, retention: str | None = None) -> DataFrame:
     """Streaming aggregation: per (id, created_at) the best delivery."""
     rows = posts.select(*OUTPUT_COLUMNS, F.struct(
         F.col("received_at"), _lowest_first("raw_favorite_count").alias("fav"),
-        _lowest_first("raw_retweet_count").alias("ret")).alias("order_key"))
+        _lowest_first("raw_retweet_count").alias("ret"), F.col("created_at")).alias("order_key"))
     keys = ["id"]
     if retention:
         rows = rows.withWatermark("created_at", retention)
@@ -66,7 +69,7 @@ def first_delivery_writer(out: str):
 
 
 def read_first_deliveries(spark, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/posts").select(*OUTPUT_COLUMNS)
+    return spark.read.schema(POSTS_SCHEMA).parquet(f"{out}/posts")
 
 
 def with_raw_counts(raw: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ import math
 import os
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from postsift.functions import text as T
 from postsift.operators import posts as P
-from postsift.plans import features, models, search, stream
+from postsift.plans import features, ingest, models, search, stream
 from postsift.plans.corpus import labelled_posts
+from tests.fixtures import post_json
 
 
 def test_hashed_ngram_features_keep_every_term(spark, sf_small):
@@ -74,3 +76,23 @@ def test_latency_report(spark, odd_dir):
         own = sorted(lags[r.batch_id])
         assert r.late_posts == sum(lag > 60 for lag in own) and r.max_lag_s == (own[-1] if own else None)
         assert not own or r.median_lag_s == own[math.ceil(len(own) / 2) - 1]
+
+
+def test_corpus_files_load_whole_or_not_at_all(spark, tmp_path):
+    """Files of one array, of none and of a single post; a broken one stops the job and keeps the old table."""
+    folder = tmp_path / "files"
+    folder.mkdir()
+    posts = [post_json("1", 'Line\nbreak, "quote", \\ and é', label=1, tags=["Spark"]), post_json("2", "", label=0, favorite_count=2**62)]
+    (folder / "a.json").write_text("[\n" + ",\n".join(posts) + "\n]\n", encoding="utf-8")
+    (folder / "b.json").write_text("[]")
+    (folder / "c.json").write_text('{"id_str": "3",\n "text": null}')
+    out = f"{tmp_path}/table"
+    found = {row.id: row for row in ingest.load_corpus_files(spark, str(folder), out).collect()}
+    assert sorted(found) == ["1", "2", "3"]
+    assert (found["1"].text, found["1"].hashtags, found["1"].label) == ('Line\nbreak, "quote", \\ and é', ["spark"], 1)
+    assert (found["2"].text, found["2"].favorite_count) == ("", 2**62)
+    for broken in ('[{"id_str": "4"}', '[{"id_str": "4"}] [{"id_str": "5"}]', '[{"id_str": "4", "favorite_count": "many"}]', ""):
+        (folder / "d.json").write_text(broken)
+        with pytest.raises(Exception):
+            ingest.load_corpus_files(spark, str(folder), out)
+        assert spark.read.parquet(out).count() == 3

@@ -1,10 +1,17 @@
 """Plan-level stream jobs resume from their checkpoint without adding rows."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from postsift.operators import models as M
+from postsift.operators import posts as P
+from postsift.operators.track import track_matches
 from postsift.plans import ingest, stream
-from postsift.session import new_run_dir
+from postsift.schemas import FEED_LINE_DDL
+from postsift.session import new_run_dir, read_table
+from postsift.sources import feed
 from postsift.streaming import classify as C
+from postsift.streaming import feed_scores
 
 
 def test_ingest_stream_restart_adds_nothing(spark, sf_small):
@@ -49,3 +56,30 @@ def test_dedupe_matches_brute_force_on_odd_rows(spark, odd_dir):
         r = got[id_str]
         assert r.received_at == received_at.replace(tzinfo=None)
         assert r.created_at in [c.replace(tzinfo=None) for c in created]
+
+
+def test_feed_scores_are_the_same_in_any_split(spark, sf_small, tmp_path):
+    """Lines of a post that arrive in other files, in any order, and after a restart change nothing."""
+    lines = read_table(spark, sf_small, "feed_lines").where(F.col("source_file").startswith("stream/"))
+    model, terms = stream.text_ngram_model(spark, sf_small), read_table(spark, sf_small, "tracked_terms")
+    threshold = M.threshold_of(model)
+    posts = feed.good_posts(feed.classify_lines(lines, allow_arrays=False), feed_scores.LINE)
+    first = Window.partitionBy("id_str").orderBy(*feed_scores.LINE)
+    firsts = P.normalize_unlabelled(posts.withColumn("n", F.row_number().over(first)).where("n = 1"), keep=feed_scores.LINE)
+    tracked = track_matches(P.filter_language(firsts), terms, firsts.columns)
+    expected = {r.id: (r.source_file, r.line_no, round(r.probability, 9), r.prediction)
+                for r in M.score(model, tracked, threshold, ["id", "source_file", "line_no"]).collect()}
+    assert len(expected) > 10
+
+    cfg = C.ClassifyConfig(out=f"{tmp_path}/out", threshold=threshold)
+    for part in range(2):
+        rows = lines.where(F.pmod(F.xxhash64("value", "line_no"), F.lit(2)) == part)
+        rows.repartition(2).write.mode("append").parquet(f"{tmp_path}/lines")
+        arriving = spark.readStream.schema(FEED_LINE_DDL).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/lines")
+        feed_scores.score_available(arriving, model, cfg, terms)
+    found = feed_scores.read_scores(spark, cfg.out).collect()
+    assert len(found) == len(expected)
+    assert {r.id: (r.source_file, r.line_no, round(r.probability, 9), r.prediction) for r in found} == expected
+    sent = [r.id for r in C.read_outbox(spark, cfg.out).select("id").collect()]
+    assert len(sent) == len(set(sent)) and set(sent) <= {r.id for r in found}
+    assert spark.read.parquet(f"{cfg.out}/quarantine").count() == feed.bad_lines(feed.classify_lines(lines, allow_arrays=False)).count()
