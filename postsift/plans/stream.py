@@ -8,6 +8,8 @@ checkpointing under the work folder, and returns its output table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,18 +29,16 @@ from postsift.streaming import classify as C
 from postsift.streaming.dedupe import best_deliveries, first_delivery_writer, read_first_deliveries, with_raw_counts
 from postsift.streaming.feed_scores import read_scores, score_available
 from postsift.streaming.notify import FileSender, payloads
-from postsift.streaming.runner import TRIGGER_BYTES, run_available
+from postsift.streaming.runner import run_available, table_stream
 
 
 def live_post_stream(spark: SparkSession, data_dir: str, file_pattern: str = "posts_live.parquet") -> DataFrame:
-    """Live posts as a stream: each new Parquet file matching ``file_pattern`` in ``data_dir`` is an arrival.
+    """Live posts as a stream: each new Parquet file of a table matching ``file_pattern`` in ``data_dir`` is an arrival.
 
     Point ``data_dir`` at a landing folder and use ``file_pattern="*.parquet"``
     to follow files as they land; files are taken in modification-time order.
     """
-    schema = spark.read.option("pathGlobFilter", file_pattern).parquet(data_dir).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
-            .option("maxBytesPerTrigger", TRIGGER_BYTES).parquet(data_dir))
+    return table_stream(spark, data_dir, file_pattern)
 
 
 def filter_track(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +133,9 @@ def run_classifier(spark: SparkSession, data_dir: str, english_only: bool, track
         model = saved_naive_bayes(spark, data_dir, out)
     else:
         model = PipelineModel.load(model_path or f"{out}/model")
+    # A table's files are in no order of time, so every batch stays open until all of them are read.
     cfg = C.ClassifyConfig(out=out, threshold=M.threshold_of(model), cap=20, english_only=english_only,
-                           tracked_only=tracked_only)
+                           tracked_only=tracked_only, grace_batches=math.inf)
     terms = read_table(spark, data_dir, "tracked_terms") if tracked_only else None
     C.classify_available(live_post_stream(spark, data_dir), model, cfg, terms, FileSender(f"{out}/messages"))
     return out
@@ -167,7 +168,7 @@ def classify_feed_stream(spark: SparkSession, data_dir: str, model_path: str | N
         text_ngram_model(spark, data_dir).write().save(trained)
     out = trained.removesuffix("/model")
     model = PipelineModel.load(model_path or trained)
-    cfg = C.ClassifyConfig(out=out, threshold=M.threshold_of(model))
+    cfg = C.ClassifyConfig(out=out, threshold=M.threshold_of(model), grace_batches=math.inf)
     score_available(stream_lines(feed_line_stream(spark, data_dir)), model, cfg, read_table(spark, data_dir, "tracked_terms"), FileSender(f"{out}/messages"))
     return read_scores(spark, out)
 

@@ -16,7 +16,8 @@ to be cut into micro-batches. For each micro-batch (``epoch``):
 
 A run over the available input ends by closing the last batches too. A post that
 arrives for a closed batch stays in ``scored`` and is not notified: its batch has
-been sent. Raise ``grace_batches`` where exporters deliver out of order.
+been sent. Raise ``grace_batches`` where exporters deliver out of order;
+with ``math.inf``, batches close only at the end of a run.
 
 All tables are partitioned by ``epoch``: a replayed micro-batch rewrites exactly
 its own partitions from those of the one before, and never adds a row.
@@ -48,7 +49,7 @@ class ClassifyConfig:
     tracked_only: bool = True
     langs: tuple[str, ...] = ("en",)
     batch_seconds: int = 60
-    grace_batches: int = 1
+    grace_batches: float = 1
 
 
 def top_per_batch(positives: DataFrame, cap: int) -> DataFrame:

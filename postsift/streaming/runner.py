@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # A micro-batch takes files up to this size, one file at least, so that a backlog is worked off in steps.
 TRIGGER_BYTES = 1 << 30
 
+
+def table_stream(spark: SparkSession, data_dir: str, pattern: str, schema: str | StructType | None = None) -> DataFrame:
+    """The Parquet tables of ``data_dir`` that match ``pattern`` as a stream; a table is one file or a folder of files.
+
+    Files are taken in order of their modification time. Without a ``schema``, it is read from the files there are.
+    """
+    # A stream takes a single file only from a path with a pattern; braces make one of a plain name.
+    path = f"{data_dir}/{{{pattern}}}"
+    return (spark.readStream.schema(schema or spark.read.parquet(path).schema)
+            .option("maxBytesPerTrigger", TRIGGER_BYTES).parquet(path))
+
+
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
