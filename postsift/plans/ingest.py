@@ -15,7 +15,7 @@ from postsift.schemas import FEED_LINE_DDL, POST_TABLE_DDL
 from postsift.session import new_run_dir, read_table
 from postsift.sources import feed
 from postsift.streaming.ingest import flatten_stream_batch, ingest_batch_writer
-from postsift.streaming.runner import TRIGGER_BYTES, run_available
+from postsift.streaming.runner import run_available, table_stream
 
 LINE_KEYS = ["source_file", "line_no"]
 
@@ -58,8 +58,7 @@ def ingest_labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed-line table read as a stream (new files in the folder are new arrivals)."""
-    return (spark.readStream.schema(FEED_LINE_DDL).option("pathGlobFilter", "feed_lines.parquet")
-            .option("maxBytesPerTrigger", TRIGGER_BYTES).parquet(data_dir))
+    return table_stream(spark, data_dir, "feed_lines.parquet", FEED_LINE_DDL)
 
 
 def read_post_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from postsift.plans import stream
+from postsift.plans import ingest, stream
 from postsift.schemas import ENTITIES_DDL, FEED_LINE_DDL, RAW_POST_DDL, USER_DDL
 from postsift.streaming import runner
 from tests.fixtures import feed_rows, post_json
@@ -42,6 +42,7 @@ def tables(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(("job", "columns", "expected"), [
     (stream.cap_per_batch, ["batch_id", "id"], [(B0, "d"), (B0 + 5, "c"), (B0 + 9, "a")]),
+    (ingest.read_post_stream, ["id_str"], [("a",), ("a",), ("b",), ("c",), ("d",), ("e",)]),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_every_file_of_a_table_is_read(spark, tables, monkeypatch, job, columns, expected):
     monkeypatch.setattr(runner, "TRIGGER_BYTES", 1)  # one file at a time
