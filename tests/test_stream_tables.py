@@ -42,6 +42,7 @@ def tables(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(("job", "columns", "expected"), [
     (stream.cap_per_batch, ["batch_id", "id"], [(B0, "d"), (B0 + 5, "c"), (B0 + 9, "a")]),
+    (stream.dedupe_stream_posts, ["id"], [("a",), ("b",), ("c",), ("d",), ("e",)]),
     (ingest.read_post_stream, ["id_str"], [("a",), ("a",), ("b",), ("c",), ("d",), ("e",)]),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_every_file_of_a_table_is_read(spark, tables, monkeypatch, job, columns, expected):
