@@ -47,6 +47,7 @@ def tables(spark, tmp_path_factory):
     (stream.tracked_term_counts, ["batch_id", "posts", "distinct_ids"], [(B0, 1, 1), (B0 + 5, 1, 1), (B0 + 9, 2, 1)]),
     (ingest.read_post_stream, ["id_str"], [("a",), ("a",), ("b",), ("c",), ("d",), ("e",)]),
     (ingest.ingest_post_stream, ["id"], [("a",), ("a",), ("b",), ("c",), ("d",), ("e",)]),
+    (stream.classify_feed_stream, ["id"], [("a",), ("c",), ("d",)]),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_every_file_of_a_table_is_read(spark, tables, monkeypatch, job, columns, expected):
     monkeypatch.setattr(runner, "TRIGGER_BYTES", 1)  # one file at a time
