@@ -45,6 +45,7 @@ def tables(spark, tmp_path_factory):
     (stream.dedupe_stream_posts, ["id"], [("a",), ("b",), ("c",), ("d",), ("e",)]),
     (stream.classify_stream, ["batch_id", "id"], [(B0, "d"), (B0 + 5, "c"), (B0 + 9, "a")]),
     (stream.notify_sink, ["id", "payload"], [(name, f'[{{"Id":"{name}"}}]') for name in "acd"]),
+    (stream.notification_payload, ["batch_id", "n_ids"], [(B0, 1), (B0 + 5, 1), (B0 + 9, 1)]),
     (stream.stream_batch_summary, ["batch_id", "received", "notified"], [(B0, 2, 1), (B0 + 5, 1, 1), (B0 + 9, 3, 1)]),
     (stream.tracked_term_counts, ["batch_id", "posts", "distinct_ids"], [(B0, 1, 1), (B0 + 5, 1, 1), (B0 + 9, 2, 1)]),
     (ingest.read_post_stream, ["id_str"], [("a",), ("a",), ("b",), ("c",), ("d",), ("e",)]),
