@@ -129,3 +129,12 @@ def test_cross_validation_searches_features_and_its_model_scores_a_stream(spark,
     same = loaded.transform(posts).select("id", "prediction").exceptAll(M.score(model, posts, chosen, ["id"]).select("id", "prediction"))
     assert same.isEmpty()
     assert all(r.probability > chosen for r in stream.classify_stream(spark, sf_small, path).collect())
+
+
+def test_forest_rows_come_in_small_enough_tasks(spark, monkeypatch):
+    rows = spark.createDataFrame([(float(k % 2), Vectors.sparse(100, [k % 100], [1.0])) for k in range(200)], [M.CLASS_COL, "features"]).coalesce(1)
+    assert M._in_forest_tasks(rows, "features").rdd.getNumPartitions() == 1
+    monkeypatch.setattr(M, "FOREST_TASK_BYTES", 10_000)
+    spread = M._in_forest_tasks(rows, "features")
+    assert spread.rdd.getNumPartitions() == 8 and spread.count() == 200
+    assert M.fit(M.random_forest(), rows).getNumTrees == 10
