@@ -40,7 +40,7 @@ from postsift.llm.texts import ranges
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 200_000
 
 
 class Pieces:
@@ -222,6 +222,7 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
                 lists = [None if text is None else vocabulary.encode(text) for text in part.column("text").to_pylist()]
                 yield pa.record_batch([part.column("doc_id"), pa.array(lists, pa.list_(pa.int32()))], ["doc_id", "ids"])
         vocabulary.words.forget()
+        pa.default_memory_pool().release_unused()
 
     rows = documents.select("doc_id", "text")
     return rows.mapInArrow(encode_batches, StructType([rows.schema["doc_id"], StructField("ids", ArrayType(IntegerType()))]))

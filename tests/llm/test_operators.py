@@ -241,3 +241,10 @@ def test_fingerprints_estimate_likeness_and_containment(documents, spark):
                      fingerprints.containment(F.col("part"), F.col("whole")).alias("inside"), fingerprints.containment(F.col("whole"), F.col("part")).alias("covered")))
     for row in found.collect():
         assert row.inside == 1.0 and row["like"] == pytest.approx(row["share"], abs=0.05) and row.covered == pytest.approx(row["share"], abs=0.05)
+
+
+def test_remembered_words_are_bounded():
+    vocabulary = pieces.Pieces([("a", -1.0), ("▁", -1.0)], list(range(2, 258)))
+    for low in range(0, 400_000, 50_000):
+        vocabulary.encode(" ".join(map(str, range(low, low + 50_000))))
+    assert len(vocabulary.words) <= 250_001
