@@ -13,16 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postsift.llm import exact, mixing, near, pieces, toxicity
 from postsift.llm.queries import PIECE_MODEL
-from postsift.llm.tables import read, stored
+from postsift.llm.tables import limit_batches, read, stored
 
 TOXIC_FROM = 0.5
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Hand texts to Python in batches of 4 MB. Those of up to 64 MB, the default, take several times as much in every task."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents less likely toxic than not."""
     limit_batches(spark)

@@ -33,6 +33,7 @@ WORDS = 50_000
 PAIRS = 500_000
 PAIR_WEIGHT = 0.6
 LOSS_UNITS = 1_000_000
+COUNTED_KEYS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -81,24 +82,32 @@ def _pair_ids(found: texts.Words, vocabulary: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _counts(owners: int, vocabulary: np.ndarray | None = None):
-    """Each batch's counts of words, or of word pairs if a vocabulary is given, packed by owner."""
+    """Counts of words, or of word pairs if a vocabulary is given, packed by owner; a task hands on ``COUNTED_KEYS`` or a few more at once."""
+    def packed(counted: list) -> pa.RecordBatch:
+        key, (n, n_target) = _summed(counted)
+        owner = (key % key.dtype.type(owners)).astype(np.int64)
+        order = np.argsort(owner, kind="stable")
+        cuts = np.searchsorted(owner[order], np.arange(owners + 1))
+        parts = [order[low:high] for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
+        return pa.record_batch([pa.array(np.arange(owners, dtype=np.int32))]
+                               + [pa.array([values[part].tobytes() for part in parts], pa.binary())
+                                  for values in (key, n.astype(np.uint32), n_target.astype(np.uint32))], ["owner", "keys", "n", "n_target"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted, waiting = [], 0
         for batch in batches:
-            counted = []
             for piece in texts.pieces(batch, "text"):
                 found = texts.words(piece.column("text"), lower=True)
                 target = np.repeat(piece.column("is_target").to_numpy(zero_copy_only=False), np.diff(found.bounds))
                 keys = found.hashes if vocabulary is None else _pair_ids(found, vocabulary)[1].astype(np.uint32)
                 key, place = np.unique(keys, return_inverse=True)
-                counted.append((key, np.bincount(place, minlength=len(key)), np.bincount(place[target], minlength=len(key))))
-            key, (n, n_target) = _summed(counted)
-            owner = (key % key.dtype.type(owners)).astype(np.int64)
-            order = np.argsort(owner, kind="stable")
-            cuts = np.searchsorted(owner[order], np.arange(owners + 1))
-            parts = [order[low:high] for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.record_batch([pa.array(np.arange(owners, dtype=np.int32))]
-                                  + [pa.array([values[part].tobytes() for part in parts], pa.binary())
-                                     for values in (key, n.astype(np.uint32), n_target.astype(np.uint32))], ["owner", "keys", "n", "n_target"])
+                counted.append((key, *(np.bincount(of, minlength=len(key)).astype(np.uint32) for of in (place, place[target]))))
+                waiting += len(key)
+                if waiting > COUNTED_KEYS:
+                    yield packed(counted)
+                    counted, waiting = [], 0
+        if counted:
+            yield packed(counted)
     return count
 
 

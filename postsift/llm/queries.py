@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.llm import exact, infilling, jaccard, lm_scoring, mixing, near, pieces, substrings, suffixes, toxicity, urls
-from postsift.llm.tables import read
+from postsift.llm.tables import limit_batches, read
 
 TOXIC_FROM = 0.3
 IDS_IN_MEMORY = 2_000_000
@@ -41,6 +41,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better a model of good documents predicts each document than a model of all documents."""
+    limit_batches(spark)
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
     good = read(spark, data_dir, "labels").where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
     # Ids go to the texts as long as they fit in memory; beyond that the texts move.

@@ -9,6 +9,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -243,6 +245,14 @@ def test_fingerprints_estimate_likeness_and_containment(documents, spark):
         assert row.inside == 1.0 and row["like"] == pytest.approx(row["share"], abs=0.05) and row.covered == pytest.approx(row["share"], abs=0.05)
 
 
+def test_small_batches_are_counted_together():
+    batch = pa.record_batch([pa.array(["one two", "two three"]), pa.array([True, False])], ["text", "is_target"])
+    packed = list(lm_scoring._counts(2)(iter([batch] * 3)))
+    assert len(packed) == 1
+    n, n_target = (np.concatenate([np.frombuffer(value, np.uint32) for value in packed[0].column(name).to_pylist()]) for name in ("n", "n_target"))
+    assert sorted(zip(n.tolist(), n_target.tolist(), strict=True)) == [(3, 0), (3, 3), (6, 3)]
+
+
 def test_remembered_words_are_bounded():
     vocabulary = pieces.Pieces([("a", -1.0), ("▁", -1.0)], list(range(2, 258)))
     for low in range(0, 400_000, 50_000):
