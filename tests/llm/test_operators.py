@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from postsift.llm import exact, fingerprints, lm_scoring, mixing, near, pieces, queries, substrings, suffixes, toxicity, urls
+from postsift.llm import exact, fingerprints, lm_scoring, mixing, near, owners, pieces, queries, substrings, suffixes, toxicity, urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, _id string, label int"
@@ -258,3 +258,12 @@ def test_remembered_words_are_bounded():
     for low in range(0, 400_000, 50_000):
         vocabulary.encode(" ".join(map(str, range(low, low + 50_000))))
     assert len(vocabulary.words) <= 250_001
+
+
+def test_sorted_minimisers_are_packed_tightly():
+    minimisers = np.sort(np.random.default_rng(3).integers(0, 1 << 40, 100_000, dtype=np.uint64))
+    owner = np.arange(len(minimisers)) % 4
+    batch = owners.packed(owner, 4, {"minimisers": minimisers, "ids": np.arange(len(minimisers))})
+    assert sum(len(part) for part in batch.column("minimisers").to_pylist()) < 4 * len(minimisers)
+    for k, share in enumerate(owners.by_owner(iter([batch]))):
+        assert (share["minimisers"] == minimisers[owner == k]).all() and (share["ids"] % 4 == k).all()
