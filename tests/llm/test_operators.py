@@ -74,6 +74,28 @@ def test_repeated_strings_match_brute_force(documents):
         assert row.n_spans == sum(removed and (k == 0 or not out[k - 1]) for k, removed in enumerate(out))
 
 
+def _rows_from_python(plan) -> list[int]:
+    """How many rows each Python step of an executed plan gave."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _rows_from_python(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _rows_from_python(plan.plan())
+    own = [plan.metrics().apply("pythonNumRowsReceived").value()] if kind == "MapInArrowExec" else []
+    return own + [rows for k in range(plan.children().size()) for rows in _rows_from_python(plan.children().apply(k))]
+
+
+def test_repeated_strings_need_no_row_for_each_document_and_owner(spark):
+    # Made up for this test: every text holds ten of 400 passages, whose minimisers have many owners.
+    draw = random.Random(5)
+    passages = ["".join(draw.choices("abcdefghijklmnop ", k=80)) for _ in range(400)]
+    rows = [(k, "".join(draw.sample(passages, 10))) for k in range(2000)]
+    found = suffixes.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert len(found.collect()) == len(rows)
+    steps = _rows_from_python(found._jdf.queryExecution().executedPlan())
+    assert len(steps) >= 4 and max(steps) <= len(rows)
+
+
 def test_exact_groups_keep_the_largest_id(documents):
     rows = {row.doc_id: row.text or "" for row in documents.collect()}
     for row in exact.duplicate_groups(documents, capacity=5).collect():
