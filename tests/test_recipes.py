@@ -2,6 +2,7 @@ import math
 import os
 
 from pyspark.ml.feature import IDF, Word2Vec
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from postsift.operators import models as M
@@ -56,6 +57,17 @@ def test_word_vectors_read_their_own_field():
     assert len({s.getOutputCol() for s in idf}) == 2
 
 
+def test_word_vectors_become_rows_without_json(spark):
+    recipe = R.Recipe([R.Block("text", R.TEXT, "word2vec", 3), R.Block("description", R.DESCRIPTION, "word2vec", 2)])
+    rows = [("a", Vectors.dense([0.1, 0.0, -2.5]), Vectors.dense([1e-300, 3.0])),
+            ("b", Vectors.sparse(3, []), Vectors.dense([0.0, float("inf")]))]
+    featured = spark.createDataFrame(rows, ["id", *(b.output for b in recipe.blocks)])
+    entries = R.recipe_entries(featured, recipe, [3, 2], ["id"])
+    assert sorted(map(tuple, entries.collect())) == [
+        ("a", 0, 0.1), ("a", 2, -2.5), ("a", 3, 1e-300), ("a", 4, 3.0), ("b", 4, float("inf"))]
+    assert "to_json" not in entries._jdf.queryExecution().toString()
+
+
 def test_forest_threshold_means_p1_above_t():
     forest = M.random_forest(threshold=0.67)
     assert forest.getThresholds() == [1 - 0.67, 0.67]
