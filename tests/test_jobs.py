@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+import threading
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from postsift.functions import text as T
+from postsift.operators import models as M
 from postsift.operators import posts as P
 from postsift.plans import features, ingest, models, search, stream
 from postsift.plans.corpus import labelled_posts
@@ -62,6 +64,22 @@ def test_forest_search_numbers_every_candidate(spark, sf_small):
     assert rows[0].tp >= rows[2].tp and rows[1].tp >= rows[3].tp
 
 
+def test_forests_fitted_at_the_same_time_equal_single_ones(spark, sf_small, monkeypatch):
+    def counts(depths):
+        rows = search.search_random_forest(spark, sf_small, [0.5], [10], depths, [3]).collect()
+        return {r.max_depth: (r.tp, r.fp, r.tn, r.fn) for r in rows}
+
+    single = counts([2]) | counts([6])
+    fit, both = M.fit, threading.Barrier(2, timeout=60)
+
+    def fit_with_another(*args):
+        both.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(M, "fit", fit_with_another)
+    assert counts([2, 6]) == single and single[2] != single[6]
+
+
 def test_latency_report(spark, odd_dir):
     lags, posts = defaultdict(list), defaultdict(int)
     for r in spark.read.parquet(os.path.join(odd_dir, "posts_live.parquet")).select(
