ngrams: clean each text once before forming bigrams

Symptom: Bigrams of 240,000 short posts took 29 s of task time, many times what cleaning the texts takes.
Evidence: The plan held ten copies of the cleaning expression for two text columns, because a bigram column reads its terms five times and the terms were written into it.
Fix: Terms are a step of their own, and bigrams are formed from the finished terms.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 613 -> 220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 54 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2819 -> 840 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 132 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 588 -> 228 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 50 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -119,8 +119,11 @@ TERMS_SQL = (f"SELECT id_str AS id, {S.terms('text')} AS text_terms, "
 def ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word bigrams of the terms (a bigram may bridge a removed stop word)."""
     raw = read_table(spark, data_dir, "posts_labelled")
-    return raw.select(F.col("id_str").alias("id"), T.ngrams(T.terms("text"), 2).alias("text_bigrams"),
-                      T.ngrams(T.terms(F.col("user.description")), 2).alias("description_bigrams"))
+    # Bigrams read their terms several times, so the terms are a step of their own: each text is cleaned once.
+    terms = raw.select(F.col("id_str").alias("id"), T.terms("text").alias("text_terms"),
+                       T.terms(F.col("user.description")).alias("description_terms"))
+    return terms.select("id", T.ngrams("text_terms", 2).alias("text_bigrams"),
+                        T.ngrams("description_terms", 2).alias("description_bigrams"))
 
 
 BIGRAMS_SQL = (f"WITH t AS MATERIALIZED (SELECT id_str AS id, {S.terms('text')} AS tt, "

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from postsift.operators import posts as P
 from postsift.operators.track import track_matches
+from postsift.plans import corpus
 from postsift.schemas import RAW_POST_DDL
 from tests.fixtures import RAW_LINES
 
@@ -24,6 +25,24 @@ def test_normalize_defaults(spark):
     assert rows["6"].label == -1
 
 
+def test_bigrams_read_terms_that_are_cleaned_once(spark, tmp_path):
+    raw = raw_posts(spark)
+    # Made-up posts: one comes twice, one has neither text nor user.
+    rows = raw.unionByName(raw.where("id_str = '4'")).unionByName(
+        spark.createDataFrame([("8",)], "id_str string"), allowMissingColumns=True)
+    rows.write.parquet(str(tmp_path / "posts_labelled.parquet"))
+    found = corpus.ngrams(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [
+        ("1", ["rt tuning", "tuning cluster", "cluster nodes", "nodes spark"], ["data engineer"]),
+        ("2", ["cluster nodes", "nodes cluster", "cluster logs", "logs spark", "spark bigdata"],
+         ["data engineer", "engineer runner"]),
+        ("3", ["dont miss", "miss plug", "plug sale", "sale spark"], []),
+        ("4", ["plug sale"], []), ("4", ["plug sale"], []),
+        ("5", ["une tincelle", "tincelle spark"], []), ("6", [], []), ("8", [], [])]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 2
+
+
 def test_unlabelled_rows_never_train(spark):
     posts = P.with_split(P.normalize_posts(raw_posts(spark)))
     assert {r.label for r in P.labelled(posts).collect()} <= {0, 1}
