@@ -1,7 +1,10 @@
 import struct
 
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from postsift.functions.vectors import vector_entries
 from postsift.operators import recipes as R
 from postsift.operators.vocabulary import fit_vocabulary
 
@@ -42,6 +45,16 @@ def test_counts_recipe_offsets_and_empty_block(spark):
     assert by_id["2"] == {0: 2.0, 1: 1.0, 2: 1.0}
 
 
+def test_vector_entries_are_read_from_the_stored_fields(spark):
+    rows = [("stored zero", Vectors.sparse(5, [1, 4], [0.0, 1e-300])), ("dense", Vectors.dense([0.0, 2.5, float("inf")])),
+            ("empty", Vectors.sparse(3, [])), (None, None)]
+    df = spark.createDataFrame(rows, StructType().add("id", StringType()).add("v", VectorUDT()))
+    found = df.select("id", vector_entries("v").alias("e"))
+    assert {r.id: r.e and [tuple(e) for e in r.e] for r in found.collect()} == {
+        "stored zero": [(1, 0.0), (4, 1e-300)], "dense": [(1, 2.5), (2, float("inf"))], "empty": [], None: None}
+    assert "json" not in found._jdf.queryExecution().toString()
+
+
 def murmur3_32(data: bytes, seed: int = 42) -> int:
     """Plain-Python MurmurHash3 x86_32, written out for the check."""
     c1, c2, h = 0xCC9E2D51, 0x1B873593, seed
