@@ -16,31 +16,32 @@ arbitrarily).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsift.session import work_dir
 
 
-def _tagger(block: str, occ: int, doc: int):
-    def tag(t):
-        return F.struct(F.lit(block).alias("block"), t.alias("term"), F.lit(occ).alias("occ"),
-                        F.lit(doc).alias("doc"))
-    return tag
-
-
 def term_stats(df: DataFrame, blocks: dict[str, Column | str], by: list[str] | None = None) -> DataFrame:
-    """(by..., block, term, occurrences, doc_freq) over all rows of ``df``; NULL terms ignored."""
+    """(by..., block, term, occurrences, doc_freq) over all rows of ``df``; NULL terms ignored.
+
+    A row in which one of the lists is NULL adds nothing.
+    """
     by = by or []
-    parts = []
-    for name, c in blocks.items():
-        arr = F.filter(F.col(c) if isinstance(c, str) else c, lambda t: t.isNotNull())
-        parts.append(F.transform(arr, _tagger(name, 1, 0)))
-        parts.append(F.transform(F.array_distinct(arr), _tagger(name, 0, 1)))
-    exploded = df.select(*by, F.explode(F.concat(*parts)).alias("e")).select(*by, "e.*")
-    return (exploded.groupBy(*by, "block", "term")
-            .agg(F.sum("occ").cast("bigint").alias("occurrences"),
-                 F.sum("doc").cast("bigint").alias("doc_freq")))
+    columns = {name: F.col(c) if isinstance(c, str) else c for name, c in blocks.items()}
+    lists = []
+    for name, c in columns.items():
+        for distinct, terms in ((False, c), (True, F.array_distinct(c))):
+            lists.append(F.struct(F.lit(name).alias("block"), F.lit(distinct).alias("distinct"), terms.alias("terms")))
+    complete = reduce(and_, [c.isNotNull() for c in columns.values()])
+    # Lists become rows first and their terms second: a struct for every single term would cost more than counting it.
+    listed = df.select(*by, F.explode(F.when(complete, F.array(*lists))).alias("list"))
+    terms = listed.select(*by, "list.block", "list.distinct", F.explode("list.terms").alias("term"))
+    return (terms.where(F.col("term").isNotNull()).groupBy(*by, "block", "term")
+            .agg(F.count_if(~F.col("distinct")).alias("occurrences"), F.count_if("distinct").alias("doc_freq")))
 
 
 def top_terms(stats: DataFrame, sizes: dict[str, int], min_df: int = 2, by: list[str] | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructType
 
 from postsift.functions.vectors import vector_entries
 from postsift.operators import recipes as R
-from postsift.operators.vocabulary import fit_vocabulary
+from postsift.operators.vocabulary import fit_vocabulary, term_stats
 
 # Term lists of four made-up posts after cleaning and stop-word removal.
 TOKENS = [("1", ["rt", "tuning", "cluster", "nodes", "spark"]),
@@ -23,6 +23,19 @@ def test_vocabulary_order_and_tie_break(spark):
     assert fit_vocabulary(df, {"text": "t"}, {"text": 10}, min_df=4).count() == 0
 
 
+def test_term_statistics_of_odd_lists(spark):
+    # Made-up lists: repeated rows and terms, NULL terms, an empty list, a NULL list.
+    rows = [(1, ["a", "b", "a", None, None], ["a"]), (1, ["a", "b", "a", None, None], ["a"]), (0, [], ["", "a"]),
+            (None, ["b"], []), (1, None, ["lost"])]
+    df = spark.createDataFrame(rows, "label int, t array<string>, u array<string>")
+    stats = term_stats(df, {"text": "t", "other": "u"}, by=["label"])
+    assert set(map(tuple, stats.collect())) == {
+        (1, "text", "a", 4, 2), (1, "text", "b", 2, 2), (1, "other", "a", 2, 2), (0, "other", "", 1, 1),
+        (0, "other", "a", 1, 1), (None, "text", "b", 1, 1)}
+    # Terms are counted as plain strings; none is wrapped in a struct by a lambda.
+    assert "lambda" not in stats._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_vocabulary_is_partition_independent(spark):
     words = spark.range(0, 5000).select(F.array((F.col("id") % 37).cast("string"),
                                                 (F.col("id") % 11).cast("string")).alias("t"))
