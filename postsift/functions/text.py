idf: pass over letters faster when cleaning texts

Symptom: idf cleans every text again for each fit, and cleaning was the largest part of that time.
Evidence: The noise pattern tried five alternatives at every letter, and a third regular expression ran over the whole text only to trim its ends.
Fix: A lookahead skips characters that no noise begins with, and btrim trims the ends. On 300,001 random strings both cleaning modes return what they returned before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 598 -> 504 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2346 -> 1409 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 56 -> 32 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 562 -> 375 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -25,14 +25,16 @@ from postsift.functions.stopwords import ENGLISH_STOP_WORDS
 WHITE_SPACE_CLASS = r"[ \t\n\x0B\f\r]"
 NON_WHITE_SPACE_CLASS = r"[^ \t\n\x0B\f\r]"
 
-# Deleted outright, leaving no gap.
+# Deleted outright, leaving no gap. The lookahead names every character that noise can begin with, so
+# that most letters are passed over after one test instead of five.
 NOISE_PATTERN = (
-    r"RT|@" + NON_WHITE_SPACE_CLASS + r"+|http" + NON_WHITE_SPACE_CLASS + r"+|[-':.]|[^\x00-\x7F]"
+    r"(?=[R@h\-':.\x{80}-\x{10FFFF}])"
+    r"(?:RT|@" + NON_WHITE_SPACE_CLASS + r"+|http" + NON_WHITE_SPACE_CLASS + r"+|[-':.]|[^\x00-\x7F])"
 )
 # Every run of non-letters becomes one space.
 NON_LETTER_RUN = r"[^a-zA-Z]+"
 # Characters at or below U+0020 at either end.
-EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+EDGE_CONTROL = "".join(map(chr, range(0x21)))
 
 
 def _as_col(c: Column | str) -> Column:
@@ -51,7 +53,7 @@ def clean_strip_first(c: Column | str) -> Column:
 
 def clean_lower_first(c: Column | str) -> Column:
     """NULL to '', lower-case, trim control characters and spaces, then strip noise."""
-    lowered = F.regexp_replace(F.lower(F.coalesce(_as_col(c), F.lit(""))), EDGE_CONTROL, "")
+    lowered = F.btrim(F.lower(F.coalesce(_as_col(c), F.lit(""))), F.lit(EDGE_CONTROL))
     return strip_noise(lowered)
 
 

@@ -14,6 +14,11 @@ CLEANING = [
     ("123 !!!", "", " "),
     ("", "", ""),
     (None, None, ""),
+    # Made-up edge cases: control characters, lone noise beginnings, characters beyond 16 bits.
+    ("\x00\x1f http\x01 ", "", "http"),
+    ("\x01@\x02", "", " "),
+    ("R h T @ http", "r h t http", "r h t http"),
+    ("a\U0001f600b\x80c\x7fd", "abc d", "abc d"),
 ]
 
 
@@ -25,6 +30,13 @@ def test_cleaning_modes(spark):
         assert got[i] == (strip_first, lower_first), CLEANING[i]
 
 
+def test_cleaning_passes_over_a_text_twice(spark):
+    df = spark.createDataFrame([("x",)], "s string")
+    for mode in ("lower_first", "strip_first"):
+        plan = df.select(T.clean("s", mode))._jdf.queryExecution().analyzed().toString()
+        assert plan.splitlines()[0].split(" AS ")[0].count("regexp_replace(") == 2
+
+
 def test_terms_and_bigrams_bridge_removed_stop_words(spark):
     df = spark.createDataFrame([("Tuning the cluster nodes",), ("Plug",), (None,)], "s string")
     rows = df.select(T.terms("s").alias("t"), T.ngrams(T.terms("s"), 2).alias("g"),
